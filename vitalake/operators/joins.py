@@ -1,0 +1,28 @@
+"""Joins with a small side whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension may hold and still be broadcast to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | Sequence[str] | Column,
+    how: str = "inner",
+    row_limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join ``big`` with a dimension table, broadcasting it only when small.
+
+    The dimension is counted first; above ``row_limit`` rows it is joined by
+    shuffle instead, where adaptive execution splits skewed keys.
+    """
+    if small.count() <= row_limit:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
