@@ -6,9 +6,6 @@ whole-stage code generation and never calls out to Python.
 
 from __future__ import annotations
 
-import re
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,11 +21,6 @@ _SLUG_DELETED = "()<>%"
 # Java type suffixes such as 1d) is not a number.
 NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
-# En dash, em dash and minus sign, all read as a hyphen-minus in label
-# normal forms.
-_DASHES = str.maketrans({"\u2013": "-", "\u2014": "-", "\u2212": "-"})
-_WHITESPACE_RUN = re.compile(r"\s+")
-
 _INT_MIN = -(2**31)
 _INT_MAX = 2**31 - 1
 
@@ -93,22 +85,30 @@ def lower_trimmed_or_null(c: Column | str) -> Column:
     return F.when(t != "", t)
 
 
-def _normal_label_text(value: str | None) -> str | None:
-    if value is None:
-        return None
-    text = unicodedata.normalize("NFKC", value)
-    text = text.translate(_DASHES)
-    text = _WHITESPACE_RUN.sub(" ", text).strip(" ")
-    return text.lower()
-
-
-@F.pandas_udf("string")
-def normal_label(labels: pd.Series) -> pd.Series:
+def normal_label(c: Column | str) -> Column:
     """Normal form of a label for grouping spelling variants.
 
     Unicode NFKC; en dash, em dash and minus sign read as ``-``; each run of
     whitespace (no-break space included) becomes one space; surrounding
     spaces go; Unicode lower case.  Spark has no NFKC expression, so this is
     an Arrow-batched pandas UDF; callers apply it to distinct labels only.
+    The function body is nested so it ships to executors by value.
     """
-    return labels.map(_normal_label_text)
+    dashes = {"\u2013": "-", "\u2014": "-", "\u2212": "-"}
+
+    def normalize(labels: pd.Series) -> pd.Series:
+        import re
+        import unicodedata
+
+        table = str.maketrans(dashes)
+        run = re.compile(r"\s+")
+
+        def one(value):
+            if value is None:
+                return None
+            text = unicodedata.normalize("NFKC", value).translate(table)
+            return run.sub(" ", text).strip(" ").lower()
+
+        return labels.map(one)
+
+    return F.pandas_udf(normalize, "string")(_col(c))
