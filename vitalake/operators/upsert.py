@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampType
 
 
 class VersionedTable:
@@ -134,11 +134,19 @@ class VersionedTable:
     ) -> int:
         """Split ``source`` into ``batches`` consecutive ranges of ``batch_col`` and merge them in order.
 
-        Range bounds come from approximate quantiles (a few numbers reach the
-        driver); each batch is a pushed-down range filter over ``source``.
+        Range bounds come from approximate quantiles of a numeric column, or
+        from the distinct values of a date or timestamp column (bounded by the
+        calendar); only those bounds reach the driver.  Each batch is a
+        pushed-down range filter over ``source``.
         """
-        probs = [i / batches for i in range(1, batches)]
-        cuts = sorted(set(source.approxQuantile(batch_col, probs, 0.001)))
+        dtype = source.schema[batch_col].dataType
+        if isinstance(dtype, (DateType, TimestampType, TimestampNTZType)):
+            values = [r[0] for r in source.select(batch_col).distinct().orderBy(batch_col).collect()]
+            step = max(1, -(-len(values) // batches))
+            cuts = [values[i - 1] for i in range(step, len(values), step)]
+        else:
+            probs = [i / batches for i in range(1, batches)]
+            cuts = sorted(set(source.approxQuantile(batch_col, probs, 0.001)))
         edges = [None, *cuts, None]
         pairs = []
         for lo, hi in zip(edges[:-1], edges[1:]):

@@ -6,10 +6,11 @@ from vitalake.sources.readers import (
     read_dataset,
     read_partition,
     read_snapshot,
+    read_snapshots,
     infer_schema,
     schema_rows,
 )
-from vitalake.sources.writers import write_dataset, write_snapshot
+from vitalake.sources.writers import write_dataset, write_snapshot, write_snapshots
 from vitalake.sources.lake import Lake, snapshot_path
 
 __all__ = [
@@ -18,10 +19,12 @@ __all__ = [
     "read_dataset",
     "read_partition",
     "read_snapshot",
+    "read_snapshots",
     "infer_schema",
     "schema_rows",
     "write_dataset",
     "write_snapshot",
+    "write_snapshots",
     "Lake",
     "snapshot_path",
 ]

@@ -1,10 +1,12 @@
 """Layer roots and dated snapshot names.
 
 A lake has one root per layer: incoming, bronze, silver and gold.  On a
-cluster each is a Hadoop-compatible URI (object store or HDFS).  Dated
-snapshots are folders named ``<prefix>_<YYYY-MM-DD>``; the date lives in the
-name, not in the rows.  Readers and writers both build names here, so a
-writer and its reader can never disagree on a spelling.
+cluster each is a Hadoop-compatible URI (object store or HDFS).  A dated
+snapshot is the folder ``<dataset>/snapshot_date=<YYYY-MM-DD>``: the date is
+in the folder name, not in the rows.  Using Spark's partition folder form
+lets one job write or replace many dates (dynamic partition overwrite) and
+lets a reader of one date prune every other folder.  Readers and writers
+both build names here, so they can never disagree on a spelling.
 """
 
 from __future__ import annotations
@@ -33,15 +35,22 @@ class Lake:
         return "/".join([base.rstrip("/"), *parts])
 
 
-def snapshot_name(prefix: str, run_date: dt.date) -> str:
-    """Folder name of the snapshot of ``run_date``: ``<prefix>_<YYYY-MM-DD>``."""
-    if isinstance(run_date, dt.datetime):
-        run_date = run_date.date()
-    if not isinstance(run_date, dt.date):
-        run_date = dt.date.fromisoformat(str(run_date))
-    return f"{prefix}_{run_date.isoformat()}"
+SNAPSHOT_COLUMN = "snapshot_date"
 
 
-def snapshot_path(root: str, prefix: str, run_date: dt.date) -> str:
-    """Full path of a dated snapshot below ``root``."""
-    return f"{root.rstrip('/')}/{snapshot_name(prefix, run_date)}"
+def as_date(value) -> dt.date:
+    if isinstance(value, dt.datetime):
+        return value.date()
+    if isinstance(value, dt.date):
+        return value
+    return dt.date.fromisoformat(str(value))
+
+
+def snapshot_name(run_date: dt.date) -> str:
+    """Folder name of the snapshot of ``run_date``: ``snapshot_date=<YYYY-MM-DD>``."""
+    return f"{SNAPSHOT_COLUMN}={as_date(run_date).isoformat()}"
+
+
+def snapshot_path(dataset: str, run_date: dt.date) -> str:
+    """Full path of the snapshot of ``run_date`` in a dated dataset."""
+    return f"{dataset.rstrip('/')}/{snapshot_name(run_date)}"

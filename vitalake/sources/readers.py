@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vitalake.sources.lake import snapshot_path
+from vitalake.sources.lake import SNAPSHOT_COLUMN, as_date, snapshot_path
 
 
 class MissingDatasetError(FileNotFoundError):
@@ -88,9 +88,21 @@ def read_partition(spark: SparkSession, root: str, key: str, value: str, schema=
     return part.drop(key)
 
 
-def read_snapshot(spark: SparkSession, root: str, prefix: str, run_date: dt.date) -> DataFrame:
-    """Read the dated snapshot of ``run_date`` and no other."""
-    return read_dataset(spark, snapshot_path(root, prefix, run_date))
+def read_snapshot(spark: SparkSession, dataset: str, run_date: dt.date) -> DataFrame:
+    """Read the snapshot of ``run_date`` and no other; the date is not a column.
+
+    The dataset root is read with a filter on the date, so Catalyst prunes
+    every other date's folder.  A missing snapshot is an error.
+    """
+    if not _exists(spark, snapshot_path(dataset, run_date)):
+        raise MissingDatasetError(f"snapshot not found: {snapshot_path(dataset, run_date)}")
+    df = spark.read.parquet(dataset)
+    return df.where(F.col(SNAPSHOT_COLUMN) == F.lit(as_date(run_date))).drop(SNAPSHOT_COLUMN)
+
+
+def read_snapshots(spark: SparkSession, dataset: str) -> DataFrame:
+    """Every snapshot of a dated dataset, with its date as ``snapshot_date``."""
+    return read_dataset(spark, dataset)
 
 
 def schema_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from vitalake.sources.lake import snapshot_path
+from pyspark.sql import functions as F
+
+from vitalake.sources.lake import SNAPSHOT_COLUMN, as_date, snapshot_path
 
 
 def write_dataset(
@@ -40,11 +42,26 @@ def write_dataset(
     writer.format(fmt).save(path)
 
 
-def write_snapshot(df: DataFrame, root: str, prefix: str, run_date: dt.date, mode: str = "overwrite") -> str:
-    """Write ``df`` to the dated snapshot ``<root>/<prefix>_<YYYY-MM-DD>``.
+def write_snapshots(df: DataFrame, dataset: str, date_col: str, mode: str = "overwrite") -> None:
+    """Write rows into the dated snapshots named by ``date_col``, in one job.
+
+    ``overwrite`` replaces exactly the dates present in ``df`` (dynamic
+    partition overwrite) and leaves other dates untouched; ``append`` adds
+    rows to those dates.  ``date_col`` is stored only in folder names.
+    """
+    out = df.withColumnRenamed(date_col, SNAPSHOT_COLUMN).hint("rebalance", SNAPSHOT_COLUMN)
+    (
+        out.write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(SNAPSHOT_COLUMN)
+        .parquet(dataset)
+    )
+
+
+def write_snapshot(df: DataFrame, dataset: str, run_date: dt.date, mode: str = "overwrite") -> str:
+    """Write ``df`` as the snapshot of ``run_date``; other dates are untouched.
 
-    Other dates are untouched.  Returns the snapshot path.
+    Returns the snapshot's folder.
     """
-    path = snapshot_path(root, prefix, run_date)
-    write_dataset(df, path, mode=mode)
-    return path
+    write_snapshots(df.withColumn("_vl_date", F.lit(as_date(run_date))), dataset, "_vl_date", mode=mode)
+    return snapshot_path(dataset, run_date)
