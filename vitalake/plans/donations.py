@@ -495,3 +495,6 @@ DEFERRAL_BY_AGE_SQL = f"""
 SELECT CAST(floor(age_at_donation / 10) * 10 AS INTEGER) AS age_band, donation_type, count(*) AS donations,
        count(*) FILTER (WHERE deferred) AS deferred, count(*) FILTER (WHERE deferred) / count(*) AS rate
 FROM ({DEDUP_SQL}) d WHERE age_at_donation BETWEEN 16 AND 75 GROUP BY 1, 2"""
+
+STREAM_DAILY_COUNTS_SQL = f"""
+SELECT facility_id, day, donations, deferrals FROM ({DAILY_FACILITY_SQL}) d"""

@@ -34,9 +34,10 @@ from vitalake.operators import (
 )
 from vitalake.plans import sql_text as q
 from vitalake.session import new_workspace, read_table
-from vitalake.sources import read_dataset, read_headerless, write_dataset
+from vitalake.operators.upsert import VersionedTable
+from vitalake.sources import read_dataset, read_headerless, read_partition, write_dataset
 from vitalake.sources.lake import Lake
-from vitalake.sources.readers import MissingDatasetError
+from vitalake.sources.readers import MissingDatasetError, path_exists
 
 FEED_TABLE = "indicator_feed"
 
@@ -751,6 +752,77 @@ def missing_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grid.join(reported, ["country", "Immunization_Type", "year"], "left_anti")
 
 
+def merge_files_in_arrival_order(
+    spark: SparkSession, feed: DataFrame, root: str, merges: int = 8, stop_after: int | None = None
+) -> DataFrame:
+    """Keep a stored current indicator table up to date, file by file, in arrival order.
+
+    Files not yet merged (an anti-join against the merged-file list) are
+    ranked by (arrived_at, feed_file) and grouped into ``merges`` consecutive
+    batches.  Each merge keeps, per observation key, the line greatest in
+    (exported_at, feed_file, line_no) among the stored row and the batch, so
+    a late file with older exports changes nothing.  Because that rule is a
+    maximum, merging a batch of files at once equals merging them one by
+    one.  The merged-file list is written before the version is committed
+    and read only up to the last committed version, so after a stop no file
+    is applied twice or skipped.  File names never pass through the driver.
+    """
+    table = VersionedTable(spark, root)
+    merged_path = f"{root}/_merged_files"
+    keyed = keyed_lines(feed).where(
+        F.col("observation").isNotNull() & F.col("country").isNotNull() & F.col("year").isNotNull()
+    ).select(*OBSERVATION_KEY, "value", "feed_file", "exported_at", "line_no")
+    schema = keyed.schema
+    files = _file_times(feed).select("feed_file", "arrived_at")
+    entries = table.commits()
+    if entries and path_exists(spark, merged_path):
+        done = spark.read.parquet(merged_path).where(F.col("version") <= entries[-1]["version"])
+        files = files.join(done.select("feed_file"), "feed_file", "left_anti")
+    ranked = number_rows(files, ["arrived_at", "feed_file"], name="arrival_rank")
+    pending = ranked.count()
+    if pending:
+        per = -(-pending // max(1, merges))
+        ranked = ranked.withColumn("merge_no", ((F.col("arrival_rank") - 1) / per).cast("int"))
+        count = 0
+        for k in range(-(-pending // per)):
+            if stop_after is not None and count >= stop_after:
+                break
+            batch_files = ranked.where(F.col("merge_no") == k).select("feed_file")
+            version = (table.commits()[-1]["version"] if table.commits() else 0) + 1
+            batch_files.withColumn("version", F.lit(version)).write.mode("append").parquet(merged_path)
+            batch = join_small(keyed, batch_files, "feed_file", how="left_semi")
+            stored = table.current(schema)
+            table.commit(latest_per_key(stored.unionByName(batch), OBSERVATION_KEY, NEWEST_ORDER), f"files-{version}")
+            count += 1
+    current = table.current(schema)
+    return current.select(*OBSERVATION_KEY, "value", "feed_file", "exported_at")
+
+
+def current_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current indicator table built by merging landed files in arrival order."""
+    return merge_files_in_arrival_order(spark, _feed(spark, tables_dir), new_workspace(spark, "indicator-current"))
+
+
+def gold_by_union(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold built the step-by-step way: three partition reads, tags, union, year filter.
+
+    Gives the same rows as ``build_gold``; Catalyst still prunes each read to
+    its partition and pushes the year range into every union branch.
+    """
+    _, silver = _silver_in_workspace(spark, tables_dir, "gold-union")
+    parts = [
+        read_partition(spark, silver, "OBSERVATION", key, schema=SILVER_SCHEMA).withColumn(
+            "Immunization_Type", F.lit(label)
+        )
+        for key, label in GOLD_SERIES.items()
+    ]
+    combined = parts[0]
+    for part in parts[1:]:
+        combined = combined.union(part)
+    lo, hi = GOLD_YEARS
+    return combined.where((F.col("YEAR") >= lo) & (F.col("YEAR") <= hi))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB check queries over the landed tables (views named as the tables).
 
