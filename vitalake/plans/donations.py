@@ -364,10 +364,17 @@ def deferral_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # DuckDB check queries over the landed tables.
 
+# First receipt; ties broken like the Spark side (smallest remaining columns, NULL lowest).
 DEDUP_SQL = """
 SELECT donation_id, donor_id, facility_id, donated_at, recorded_at, blood_group, rhesus, donation_type,
        deferred, volume_ml, hemoglobin_g_dl, age_at_donation, first_time
-FROM (SELECT *, row_number() OVER (PARTITION BY donation_id ORDER BY recorded_at) AS rn FROM donations) d
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY donation_id
+        ORDER BY recorded_at, donor_id NULLS FIRST, facility_id NULLS FIRST, donated_at NULLS FIRST,
+                 blood_group NULLS FIRST, rhesus NULLS FIRST, donation_type NULLS FIRST, deferred NULLS FIRST,
+                 volume_ml NULLS FIRST, hemoglobin_g_dl NULLS FIRST, age_at_donation NULLS FIRST,
+                 first_time NULLS FIRST) AS rn
+      FROM donations) d
 WHERE rn = 1"""
 
 DAILY_FACILITY_SQL = f"""

@@ -398,14 +398,19 @@ SILVER_PROMOTE_SQL = BRONZE_SNAPSHOT_SQL
 
 BACKFILL_SQL = f"SELECT delivery_date AS snapshot_date, {_FEED_COLUMNS} FROM marketing_feed"
 
-CURRENT_SQL = """
+# Newest first; ties broken like the Spark side (greatest remaining columns, NULL lowest).
+_NEWEST_SQL = "extracted_at DESC, delivery_date DESC, " + ", ".join(
+    f"{c} DESC NULLS LAST" for c in _FEED_COLUMNS.split(", ") if c not in ("customer_id", "extracted_at")
+)
+
+CURRENT_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY extracted_at DESC, delivery_date DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY {_NEWEST_SQL}) AS rn
   FROM marketing_feed) r WHERE rn = 1"""
 
-STATE_AS_OF_SQL = """
+STATE_AS_OF_SQL = f"""
 SELECT customer_id, delivery_date, extracted_at, education, marital_status, income, recency_days, responded
-FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY extracted_at DESC, delivery_date DESC) AS rn
+FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY {_NEWEST_SQL}) AS rn
       FROM marketing_feed WHERE delivery_date <= DATE '2023-12-31') r WHERE rn = 1"""
 
 _SCD_ORDER = (
