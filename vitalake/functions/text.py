@@ -10,9 +10,9 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whitespace in the sense of the slug rule: space, tab, line feed, carriage
-# return, form feed and vertical tab (Java's \s), plus the hyphen-minus.
-_SLUG_SEPARATORS = r"[\s-]"
+# Whitespace in the sense of the slug rule and of trimming: space, tab, line
+# feed, vertical tab, form feed and carriage return (Java's \s class).
+WHITESPACE = " \t\n\x0b\f\r"
 # Characters the slug rule deletes.
 _SLUG_DELETED = "()<>%"
 
@@ -34,16 +34,17 @@ def label_slug(c: Column | str) -> Column:
 
     Whitespace and hyphens become ``_``; then ``( ) < > %`` are deleted; then
     each run of ``_`` becomes one ``_``.  Case, other punctuation, no-break
-    spaces and en dashes stay; nothing is trimmed.  NULL stays NULL.
+    spaces and en dashes stay; nothing is trimmed.  NULL stays NULL.  The
+    first two steps touch disjoint characters, so one ``translate`` does
+    both; only the run collapse needs a regular expression.
     """
-    separated = F.regexp_replace(_col(c), _SLUG_SEPARATORS, "_")
-    deleted = F.translate(separated, _SLUG_DELETED, "")
-    return F.regexp_replace(deleted, "_+", "_")
+    mapped = F.translate(_col(c), WHITESPACE + "-" + _SLUG_DELETED, "_" * (len(WHITESPACE) + 1))
+    return F.regexp_replace(mapped, "_{2,}", "_")
 
 
 def trim_space(c: Column | str) -> Column:
-    """Drop surrounding whitespace (Java ``\\s`` class)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Drop surrounding whitespace (space, tab, line breaks, form feed)."""
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def is_blank(c: Column | str) -> Column:
@@ -51,14 +52,18 @@ def is_blank(c: Column | str) -> Column:
     return _col(c).isNotNull() & (trim_space(c) == "")
 
 
+def _number_text(c: Column | str) -> tuple[Column, Column]:
+    t = trim_space(c)
+    return t.rlike(NUMBER_PATTERN), t.try_cast("double")
+
+
 def parse_number(c: Column | str) -> Column:
     """Read text as a decimal number; NULL for anything that is not one.
 
     Surrounding whitespace is dropped first.  Infinite results are NULL.
     """
-    t = trim_space(c)
-    d = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    ok, d = _number_text(c)
+    return F.when(ok & (F.abs(d) < F.lit(float("inf"))), d)
 
 
 def to_int(c: Column | str) -> Column:
@@ -66,12 +71,12 @@ def to_int(c: Column | str) -> Column:
 
     ``'98.7'`` gives 98, ``'-1.9'`` gives -1, ``' 42 '`` 42 and ``'1e3'``
     1000.  Junk, NaN, infinities and values outside the 32-bit range give
-    NULL; the expression never raises, with ANSI mode on or off.
+    NULL; the expression never raises, with ANSI mode on or off (an
+    in-range double casts to int by truncation toward zero).
     """
-    d = parse_number(c)
-    truncated = F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))
+    ok, d = _number_text(c)
     in_range = (d > F.lit(_INT_MIN - 1)) & (d < F.lit(_INT_MAX + 1))
-    return F.when(in_range, truncated.cast("int"))
+    return F.when(ok & in_range, d.cast("int"))
 
 
 def upper_trimmed(c: Column | str) -> Column:

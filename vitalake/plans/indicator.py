@@ -16,6 +16,8 @@ Layers:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
@@ -759,48 +761,56 @@ def merge_files_in_arrival_order(
 
     Files not yet merged (an anti-join against the merged-file list) are
     ranked by (arrived_at, feed_file) and grouped into ``merges`` consecutive
-    batches.  Each merge keeps, per observation key, the line greatest in
-    (exported_at, feed_file, line_no) among the stored row and the batch, so
-    a late file with older exports changes nothing.  Because that rule is a
-    maximum, merging a batch of files at once equals merging them one by
-    one.  The merged-file list is written before the version is committed
-    and read only up to the last committed version, so after a stop no file
-    is applied twice or skipped.  File names never pass through the driver.
+    batches.  Their keyed lines are parsed once and landed partitioned by
+    batch number, so each merge reads only its own batch.  A merge keeps,
+    per observation key, the line greatest in (exported_at, feed_file,
+    line_no) among the stored row and the batch, so a late file with older
+    exports changes nothing; because that rule is a maximum, merging a batch
+    of files at once equals merging them one by one.  The merged-file list
+    is written before the version is committed and read only up to the last
+    committed version, so after a stop no file is applied twice or skipped.
+    File names never pass through the driver.
     """
     table = VersionedTable(spark, root)
     merged_path = f"{root}/_merged_files"
-    keyed = keyed_lines(feed).where(
-        F.col("observation").isNotNull() & F.col("country").isNotNull() & F.col("year").isNotNull()
-    ).select(*OBSERVATION_KEY, "value", "feed_file", "exported_at", "line_no")
-    schema = keyed.schema
-    files = _file_times(feed).select("feed_file", "arrived_at")
     entries = table.commits()
+    files = _file_times(feed).select("feed_file", "arrived_at")
     if entries and path_exists(spark, merged_path):
         done = spark.read.parquet(merged_path).where(F.col("version") <= entries[-1]["version"])
         files = files.join(done.select("feed_file"), "feed_file", "left_anti")
     ranked = number_rows(files, ["arrived_at", "feed_file"], name="arrival_rank")
     pending = ranked.count()
+    keyed = keyed_lines(feed).select(*OBSERVATION_KEY, "value", "feed_file", "exported_at", "line_no")
+    schema = keyed.schema
     if pending:
         per = -(-pending // max(1, merges))
-        ranked = ranked.withColumn("merge_no", ((F.col("arrival_rank") - 1) / per).cast("int"))
+        batches = ranked.select("feed_file", ((F.col("arrival_rank") - 1) / per).cast("int").alias("merge_no"))
+        staged = f"{root}/_batches-{uuid.uuid4().hex[:8]}"
+        write_dataset(join_small(keyed, batches, "feed_file"), staged, partition_by=["merge_no"])
+        lines = spark.read.parquet(staged)
         count = 0
         for k in range(-(-pending // per)):
             if stop_after is not None and count >= stop_after:
                 break
-            batch_files = ranked.where(F.col("merge_no") == k).select("feed_file")
-            version = (table.commits()[-1]["version"] if table.commits() else 0) + 1
-            batch_files.withColumn("version", F.lit(version)).write.mode("append").parquet(merged_path)
-            batch = join_small(keyed, batch_files, "feed_file", how="left_semi")
+            version = (entries[-1]["version"] if entries else 0) + 1
+            batch_files = batches.where(F.col("merge_no") == k).select("feed_file", F.lit(version).alias("version"))
+            batch_files.write.mode("append").parquet(merged_path)
+            batch = lines.where(F.col("merge_no") == k).drop("merge_no")
             stored = table.current(schema)
             table.commit(latest_per_key(stored.unionByName(batch), OBSERVATION_KEY, NEWEST_ORDER), f"files-{version}")
+            entries = table.commits()
             count += 1
-    current = table.current(schema)
+    current = table.current(schema).where(
+        F.col("observation").isNotNull() & F.col("country").isNotNull() & F.col("year").isNotNull()
+    )
     return current.select(*OBSERVATION_KEY, "value", "feed_file", "exported_at")
 
 
 def current_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current indicator table built by merging landed files in arrival order."""
-    return merge_files_in_arrival_order(spark, _feed(spark, tables_dir), new_workspace(spark, "indicator-current"))
+    return merge_files_in_arrival_order(
+        spark, _feed(spark, tables_dir), new_workspace(spark, "indicator-current"), merges=4
+    )
 
 
 def gold_by_union(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Models trained with Spark MLlib on features derived from the feeds.
 
 Feature tables are built with DataFrame aggregations and windows over
-aggregated series; training and scoring run distributed in MLlib.  Each
+aggregated series; training and scoring run distributed in MLlib.  Feature
+tables are persisted because training passes over them several times; a
+lost cached block is recomputed from its lineage.  Each
 model is trained on a deterministic split (by a hash of the entity key), so
 held-out quality can be measured and reruns give the same split.
 """
@@ -84,7 +86,7 @@ COVERAGE_FEATURES = ["mean_value", "lag1", "lag2", "gap", *[f"is_{v}" for v in i
 
 def train_coverage_model(series: DataFrame):
     """Linear model of next-year coverage from the last two yearly means."""
-    feats = _coverage_features(series)
+    feats = _coverage_features(series).persist()
     train = feats.where((F.col("next_year") == F.col("year") + 1) & ~_holdout(["country", "Immunization_Type"]))
     pipeline = Pipeline(
         stages=[
@@ -155,7 +157,7 @@ def _customer_stages(prefix: str) -> list:
 
 def kmeans_segments(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Behavioural segments of current customers by k-means on scaled features."""
-    feats = customer_features(mk._current(spark, tables_dir))
+    feats = customer_features(mk._current(spark, tables_dir)).persist()
     pipeline = Pipeline(stages=[*_customer_stages("seg"), KMeans(k=k, seed=SEED, maxIter=30, featuresCol="features")])
     model = pipeline.fit(feats)
     return model.transform(feats).select("customer_id", F.col("prediction").cast("int").alias("segment"))
@@ -174,7 +176,7 @@ def train_response_model(feats: DataFrame):
 
 def response_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each current customer accepts the last offer."""
-    feats = customer_features(mk._current(spark, tables_dir))
+    feats = customer_features(mk._current(spark, tables_dir)).persist()
     model = train_response_model(feats)
     scored = model.transform(feats.withColumn("label", F.col("responded").cast("double")))
     return scored.select(
@@ -228,7 +230,7 @@ def donor_lapse_features(donations: DataFrame) -> DataFrame:
 
 def donor_lapse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each donor gives again within 180 days of the cutoff."""
-    feats = donor_lapse_features(read_table(spark, tables_dir, "donations"))
+    feats = donor_lapse_features(read_table(spark, tables_dir, "donations")).persist()
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=LAPSE_FEATURES, outputCol="raw"),
@@ -298,8 +300,8 @@ def volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     every past day whose target is known and applied at each series' last
     day.
     """
-    daily = daily_volume(spark, tables_dir)
-    feats = _volume_features(daily)
+    daily = daily_volume(spark, tables_dir).persist()
+    feats = _volume_features(daily).persist()
     actual = daily.select("state", "blood_group", F.col("day").alias("target_day"), F.col("volume").alias("label"))
     train = feats.join(actual, ["state", "blood_group", "target_day"])
     pipeline = Pipeline(
