@@ -14,6 +14,7 @@ from vitalake.plans import indicator as i
 from vitalake.plans import marketing as m
 
 CASES = [
+    (i.bronze_landing, i.BRONZE_SQL),
     (i.label_slugs, i.LABEL_SLUG_SQL),
     (i.value_casts, i.VALUE_CAST_SQL),
     (i.silver_build, i.SILVER_SQL),

@@ -270,6 +270,14 @@ def _layers(spark: SparkSession, tables_dir: str, name: str) -> tuple[Lake, Data
     return lake, _feed(spark, tables_dir)
 
 
+def bronze_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every feed line, tag records and repeats included, as bronze; read it back."""
+    lake, feed = _layers(spark, tables_dir, "indicator-bronze")
+    bronze = lake.path("bronze", "indicator_observations")
+    land_bronze(feed, bronze)
+    return read_dataset(spark, bronze)
+
+
 def silver_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land bronze, rebuild silver, return silver as read back."""
     lake, feed = _layers(spark, tables_dir, "indicator-silver")
@@ -845,6 +853,8 @@ _KEYED_SQL = f"""
          {q.number('numeric')} AS value
   FROM indicator_feed WHERE row_index > 0"""
 
+BRONZE_SQL = "SELECT * FROM indicator_feed"
+
 LABEL_SLUG_SQL = f"""
 SELECT label, {q.slug('label')} AS slug
 FROM (SELECT DISTINCT indicator_display AS label FROM indicator_feed
