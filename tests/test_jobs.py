@@ -170,3 +170,28 @@ def test_registry_applies_deletes_and_reinserts(spark):
 def test_read_dataset_missing(spark, workdir):
     with pytest.raises(MissingDatasetError):
         read_dataset(spark, f"{workdir}/nothing")
+
+
+def test_late_files_counts_overtaking_exports_exactly(spark):
+    import random
+
+    rnd = random.Random(17)
+    files = []
+    for n in range(60):
+        e = T0 + dt.timedelta(hours=rnd.randint(0, 24 * 40))
+        # Most files arrive within hours, some weeks late, a few before their export.
+        kind = rnd.random()
+        if kind < 0.2:
+            a = e + dt.timedelta(hours=rnd.randint(25, 24 * 30))
+        elif kind < 0.3:
+            a = e - dt.timedelta(hours=rnd.randint(1, 24 * 20))
+        else:
+            a = e + dt.timedelta(hours=rnd.randint(0, 23))
+        files.append((f"f{n:03d}.csv", e, a))
+    rows = [_line(f, 1, 1, BCG, "2012", "1", exported=e, arrived=a) for f, e, a in files]
+    got = {r["feed_file"]: r["overtaken_by"] for r in indicator.late_file_rows(_feed(spark, rows)).collect()}
+    want = {}
+    for f, e, a in files:
+        if (a - e).total_seconds() > 24 * 3600:
+            want[f] = sum(1 for g, e2, a2 in files if g != f and e2 > e and a2 < a)
+    assert got == want

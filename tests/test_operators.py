@@ -141,3 +141,22 @@ def test_versioned_table_resumes_without_reapplying(spark, workdir):
     assert table.merge_in_order(src, "seq", merge, src.schema, batches=4) == 0
     got = sorted(tuple(r) for r in table.current().collect())
     assert got == sorted(tuple(r) for r in latest_per_key(src, ["key"], ["seq"]).collect())
+
+
+@pytest.mark.parametrize("strict", [True, False])
+def test_count_before_matches_brute_force(spark, strict):
+    rnd = random.Random(11)
+    points = [(f"p{i}", rnd.choice([None, *range(20)])) for i in range(40)]
+    events = [(rnd.choice([None, *range(20)]),) for _ in range(60)]
+    p = spark.createDataFrame(points, "k string, t int")
+    e = spark.createDataFrame(events, "t int")
+    from vitalake.operators.ordering import count_before
+
+    got = {r["k"]: r["n"] for r in count_before(p, "k", "t", e, "t", strict=strict, name="n").collect()}
+    want = {}
+    for k, t in points:
+        if t is None:
+            want[k] = None
+        else:
+            want[k] = sum(1 for (x,) in events if x is not None and (x < t if strict else x <= t))
+    assert got == want

@@ -95,3 +95,37 @@ def with_neighbors(
             out = out.withColumn(f"{direction}_{c}", F.when(F.col(flag), F.col(f"{direction}_{c}")))
         out = out.drop("_vl_hit", *[f"_vl_{direction}_g{i}" for i in range(len(group_by))])
     return out
+
+
+def count_before(
+    points: DataFrame,
+    point_key: str,
+    point_time: str,
+    events: DataFrame,
+    event_time: str,
+    strict: bool = True,
+    name: str = "events_before",
+) -> DataFrame:
+    """For each point, how many events come before it in time.
+
+    Counts events with time ``<`` the point's (``strict``) or ``<=``.  Points
+    and events are numbered together in time order (points placed before
+    events of equal time when ``strict``, after them otherwise); a point's
+    number minus its number among points alone is the count of events ahead
+    of it.  Two global numberings, no range join and no group in one task.
+    Returns ``point_key`` and ``name``; points with a NULL time get NULL.
+    """
+    tie_point, tie_event = (0, 1) if strict else (1, 0)
+    p = points.where(F.col(point_time).isNotNull()).select(
+        F.col(point_key).alias("_vl_key"), F.col(point_time).alias("_vl_t"), F.lit(tie_point).alias("_vl_tie")
+    )
+    e = events.where(F.col(event_time).isNotNull()).select(
+        F.lit(None).cast(p.schema["_vl_key"].dataType).alias("_vl_key"),
+        F.col(event_time).alias("_vl_t"),
+        F.lit(tie_event).alias("_vl_tie"),
+    )
+    both = number_rows(p.unionByName(e), ["_vl_t", "_vl_tie", "_vl_key"], name="_vl_all")
+    only = number_rows(p, ["_vl_t", "_vl_tie", "_vl_key"], name="_vl_pts")
+    joined = both.where(F.col("_vl_tie") == tie_point).join(only.select("_vl_key", "_vl_pts"), "_vl_key")
+    counted = joined.select(F.col("_vl_key").alias(point_key), (F.col("_vl_all") - F.col("_vl_pts")).alias(name))
+    return points.select(point_key).join(counted, point_key, "left")

@@ -36,6 +36,7 @@ from vitalake.operators import (
 )
 from vitalake.plans import sql_text as q
 from vitalake.session import new_workspace, read_table
+from vitalake.operators.ordering import count_before
 from vitalake.operators.upsert import VersionedTable
 from vitalake.sources import read_dataset, read_headerless, read_partition, write_dataset
 from vitalake.sources.lake import Lake
@@ -494,16 +495,27 @@ def _hours_between(start: str, end: str) -> Column:
 
 
 def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Files landing more than a day after export, and how many later exports overtook them.
-
-    A file j overtakes a late file i when it was exported later and arrived
-    earlier.  For files that arrive after their export, such a j was
-    exported inside i's delay window, so candidates are found by an
-    equi-join on export day over the days of that window (a bucketed range
-    join) instead of comparing every pair of files.  Files recorded as
-    arriving before their export are few and compared directly.
+    """Files landing more than a day after export, and how many later exports overtook them."""
+    return late_file_rows(_feed(spark, tables_dir))
+
+
+def late_file_rows(feed: DataFrame) -> DataFrame:
+    """Late files of a feed and how many later exports overtook each.
+
+    A file j overtakes a late file i when e_j > e_i and a_j < a_i (e export,
+    a arrival).  Split the candidates by where e_j falls:
+
+    * e_j <= a_i: j was exported inside i's delay window, so candidates come
+      from an equi-join on export day over the days of that window (a
+      bucketed range join bounded by the delay), then an exact filter;
+    * e_j > a_i: then a_j < a_i < e_j, so j was recorded as arriving before
+      its export, and the count is #{a_j < a_i} - #{e_j <= a_i} over such
+      files, two one-dimensional counts from global numberings.
+
+    No pair of files is compared outside a delay window.  The second part
+    runs only when such files exist (a one-row probe).
     """
-    files = _file_times(_feed(spark, tables_dir))
+    files = _file_times(feed)
     delay = _hours_between("exported_at", "arrived_at")
     late = files.withColumn("delay_hours", delay).where(F.col("delay_hours") > 24)
     windows = late.select(
@@ -512,28 +524,26 @@ def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("arrived_at").alias("_vl_ia"),
         F.explode(F.sequence(F.to_date("exported_at"), F.to_date("arrived_at"))).alias("_vl_day"),
     )
-    ordered = files.where(F.col("arrived_at") >= F.col("exported_at")).withColumn("_vl_day", F.to_date("exported_at"))
-    hits = windows.join(ordered, "_vl_day").where(
-        (F.col("exported_at") > F.col("_vl_ie")) & (F.col("arrived_at") < F.col("_vl_ia"))
-    )
-    reversed_files = files.where(F.col("arrived_at") < F.col("exported_at"))
-    odd_hits = late.select(
-        F.col("feed_file").alias("_vl_i"), F.col("exported_at").alias("_vl_ie"), F.col("arrived_at").alias("_vl_ia")
-    ).join(
-        reversed_files,
-        (F.col("exported_at") > F.col("_vl_ie")) & (F.col("arrived_at") < F.col("_vl_ia")),
-    )
-    counts = (
-        hits.select("_vl_i", "feed_file")
-        .unionByName(odd_hits.select("_vl_i", "feed_file"))
-        .where(F.col("_vl_i") != F.col("feed_file"))
+    candidates = files.withColumn("_vl_day", F.to_date("exported_at"))
+    inside = (
+        windows.join(candidates, "_vl_day")
+        .where(
+            (F.col("exported_at") > F.col("_vl_ie"))
+            & (F.col("exported_at") <= F.col("_vl_ia"))
+            & (F.col("arrived_at") < F.col("_vl_ia"))
+        )
         .groupBy("_vl_i")
-        .agg(F.count(F.lit(1)).alias("overtaken_by"))
-    )
-    out = late.join(counts, late["feed_file"] == counts["_vl_i"], "left")
-    return out.select(
-        "feed_file", "exported_at", "arrived_at", "delay_hours", F.coalesce("overtaken_by", F.lit(0)).alias("overtaken_by")
+        .agg(F.count(F.lit(1)).alias("_vl_inside"))
     )
+    out = late.join(inside, late["feed_file"] == inside["_vl_i"], "left")
+    overtaken = F.coalesce("_vl_inside", F.lit(0))
+    reversed_files = files.where(F.col("arrived_at") < F.col("exported_at"))
+    if reversed_files.limit(1).count() > 0:
+        arrived_before = count_before(late, "feed_file", "arrived_at", reversed_files, "arrived_at", strict=True, name="_vl_a")
+        exported_by = count_before(late, "feed_file", "arrived_at", reversed_files, "exported_at", strict=False, name="_vl_e")
+        out = out.join(arrived_before, "feed_file", "left").join(exported_by, "feed_file", "left")
+        overtaken = overtaken + F.coalesce("_vl_a", F.lit(0)) - F.coalesce("_vl_e", F.lit(0))
+    return out.select("feed_file", "exported_at", "arrived_at", "delay_hours", overtaken.cast("long").alias("overtaken_by"))
 
 
 def file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
