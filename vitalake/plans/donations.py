@@ -15,7 +15,7 @@ from vitalake.functions import blood_group_norm, rhesus_norm
 from vitalake.operators import first_per_key, gap_sessions, join_small, latest_per_key, with_neighbors
 from vitalake.operators.sessions import micros_between
 from vitalake.operators.upsert import VersionedTable
-from vitalake.session import new_workspace, read_table
+from vitalake.session import new_workspace, read_table, table_path
 
 DONOR_ATTRIBUTES = ["birth_date", "sex", "blood_group", "rhesus", "home_state", "postcode", "sms_consent"]
 
@@ -54,8 +54,12 @@ def donations_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    """At most ``n`` donation rows as landed; which rows is left open."""
-    return _donations(spark, tables_dir).limit(n)
+    """At most ``n`` donation rows as landed; which rows is left open.
+
+    The limit applies straight to the scan, so only the first rows of the
+    first split are read.
+    """
+    return spark.read.parquet(table_path(tables_dir, "donations")).limit(n)
 
 
 def daily_facility_rows(donations: DataFrame) -> DataFrame:

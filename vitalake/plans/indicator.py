@@ -288,11 +288,14 @@ def silver_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _silver_in_workspace(spark: SparkSession, tables_dir: str, name: str) -> tuple[Lake, str]:
+    """Silver for a report, written straight from the landed lines.
+
+    Bronze is an unchanged copy of the landed lines, so silver built from
+    them directly holds the same rows; the reports skip that copy.
+    """
     lake, feed = _layers(spark, tables_dir, name)
-    bronze = lake.path("bronze", "indicator_observations")
     silver = lake.path("silver", "indicator_observations")
-    land_bronze(feed, bronze)
-    build_silver(spark, bronze, silver)
+    write_dataset(silver_rows(feed), silver, mode="overwrite", partition_by=["OBSERVATION"])
     return lake, silver
 
 
