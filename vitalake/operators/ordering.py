@@ -42,7 +42,7 @@ def number_rows(
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or target_partitions(spark)
+    n = partitions or target_partitions(spark, df)
     order = _cols(order_by)
     ranged = (
         df.repartitionByRange(n, *order)

@@ -76,11 +76,13 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def target_partitions(spark: SparkSession, rows_hint: int | None = None) -> int:
-    """Partition count for range-partitioned scans.
+def target_partitions(spark: SparkSession, df: DataFrame | None = None) -> int:
+    """Partition count for range-partitioned work.
 
-    Uses the session's shuffle partition setting; the value only sizes tasks
-    and never changes results.
+    The larger of the session's shuffle partition setting and the input's
+    own split count, so partitions stay near the input split size however
+    large the input grows.  The value only sizes tasks, never results.
     """
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, configured)
+    splits = df.rdd.getNumPartitions() if df is not None else 1
+    return max(1, configured, splits)
