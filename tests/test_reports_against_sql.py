@@ -75,6 +75,8 @@ CASES = [
     (d.late_arrivals, d.LATE_ARRIVALS_SQL),
     (d.day_anomalies, d.DAY_ANOMALIES_SQL),
     (d.deferral_by_age, d.DEFERRAL_BY_AGE_SQL),
+    (d.first_time_check, d.FIRST_TIME_CHECK_SQL),
+    (d.utilisation_monthly, d.UTILISATION_SQL),
 ]
 
 

@@ -365,6 +365,52 @@ def deferral_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("rate", F.col("deferred") / F.col("donations"))
 
 
+def first_time_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Donations recorded as a donor's first although the donor gave before.
+
+    The earlier donation is the donor's preceding one by (donated_at,
+    donation_id), deferred ones included, found through row neighbours.
+    """
+    first = dedup_donations(_donations(spark, tables_dir)).where(F.col("donor_id").isNotNull())
+    nb = with_neighbors(
+        first.select("donation_id", "donor_id", "donated_at", "first_time"),
+        ["donor_id"],
+        ["donated_at", "donation_id"],
+        ["donation_id", "donated_at"],
+    )
+    flagged = nb.where(F.col("first_time") & F.col("has_prev"))
+    return flagged.select(
+        "donation_id",
+        "donor_id",
+        "donated_at",
+        F.col("prev_donation_id").alias("previous_donation_id"),
+        F.col("prev_donated_at").alias("previous_donated_at"),
+    )
+
+
+def utilisation_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly donations per facility against planned capacity for that month.
+
+    capacity_month = daily_capacity x days of the month; utilisation =
+    donations / capacity_month, NULL when the capacity is unknown or 0.
+    """
+    first = dedup_donations(_donations(spark, tables_dir))
+    counts = first.groupBy("facility_id", _month("donated_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("donations")
+    )
+    capacity = _facilities(spark, tables_dir).select("facility_id", "daily_capacity")
+    joined = join_small(counts, capacity, "facility_id")
+    days = F.dayofmonth(F.last_day("month"))
+    cap = (F.col("daily_capacity") * days).cast("long")
+    return joined.select(
+        "facility_id",
+        "month",
+        "donations",
+        cap.alias("capacity_month"),
+        F.when(cap > 0, F.col("donations") / cap).alias("utilisation"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # DuckDB check queries over the landed tables.
 
@@ -509,3 +555,19 @@ FROM ({DEDUP_SQL}) d WHERE age_at_donation BETWEEN 16 AND 75 GROUP BY 1, 2"""
 
 STREAM_DAILY_COUNTS_SQL = f"""
 SELECT facility_id, day, donations, deferrals FROM ({DAILY_FACILITY_SQL}) d"""
+
+FIRST_TIME_CHECK_SQL = f"""
+SELECT donation_id, donor_id, donated_at, previous_donation_id, previous_donated_at FROM (
+  SELECT donation_id, donor_id, donated_at, first_time,
+         lag(donation_id) OVER w AS previous_donation_id, lag(donated_at) OVER w AS previous_donated_at
+  FROM ({DEDUP_SQL}) d WHERE donor_id IS NOT NULL
+  WINDOW w AS (PARTITION BY donor_id ORDER BY donated_at, donation_id)) x
+WHERE first_time AND previous_donation_id IS NOT NULL"""
+
+UTILISATION_SQL = f"""
+SELECT c.facility_id, c.month, c.donations,
+       CAST(f.daily_capacity * day(last_day(c.month)) AS BIGINT) AS capacity_month,
+       CASE WHEN f.daily_capacity * day(last_day(c.month)) > 0
+            THEN c.donations / (f.daily_capacity * day(last_day(c.month))) END AS utilisation
+FROM (SELECT facility_id, CAST(date_trunc('month', donated_at) AS DATE) AS month, count(*) AS donations
+      FROM ({DEDUP_SQL}) d GROUP BY 1, 2) c JOIN facilities f USING (facility_id)"""
