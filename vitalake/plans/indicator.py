@@ -140,13 +140,14 @@ def land_delimited_files(spark: SparkSession, source: str, bronze_path: str, sep
     write_dataset(read_delimited(spark, source, sep=sep), bronze_path, mode="overwrite")
 
 
-def silver_rows(bronze: DataFrame) -> DataFrame:
-    """The silver treatment of bronze lines (not yet written)."""
+def silver_rows(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The silver treatment of bronze lines (not yet written), plus ``keep`` columns."""
     lines = positive_index(with_record_names(bronze))
     return lines.select(
         label_slug("indicator_display").alias("OBSERVATION"),
         to_int("year_display").alias("YEAR"),
         to_int("numeric").alias("VALUE"),
+        *keep,
     )
 
 
@@ -1087,7 +1088,7 @@ COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
 )
 
 SLUG_COLLISION_SQL = f"""
-SELECT slug, list_sort(list(label)) AS labels, sum(lines) AS lines
+SELECT slug, list_sort(list(label)) AS labels, sum(lines)::BIGINT AS lines
 FROM (SELECT indicator_display AS label, {q.slug('indicator_display')} AS slug, count(*) AS lines
       FROM indicator_feed WHERE row_index > 0 AND indicator_display IS NOT NULL GROUP BY 1, 2) l
 GROUP BY slug HAVING count(*) >= 2"""
