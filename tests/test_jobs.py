@@ -195,3 +195,50 @@ def test_late_files_counts_overtaking_exports_exactly(spark):
         if (a - e).total_seconds() > 24 * 3600:
             want[f] = sum(1 for g, e2, a2 in files if g != f and e2 > e and a2 < a)
     assert got == want
+
+
+def _write_feed_files(folder, files):
+    os.makedirs(folder, exist_ok=True)
+    header = "index,GHO (DISPLAY),GHO (URL),YEAR (DISPLAY),COUNTRY (DISPLAY),SEX (DISPLAY),Numeric,Low,High\n"
+    for name, lines in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(header + "".join(lines))
+
+
+def _feed_files():
+    tag = "0,#indicator,#url,#year,#country,#sex,#value,#low,#high\n"
+    big = [tag] + [f'{k},"{BCG}",u,{2009 + k % 12},Ruritania,Male,{90 + k % 7}.5,,\n' for k in range(1, 400)]
+    small = [f'1,"{HEPB}",u,2012,Ruritania,Female,80,,\n', f'2,"{DTP}",u,2013,Ruritania,,70.9,60,75\n']
+    return {"b_large.csv": big, "a_small.csv": small}
+
+
+@pytest.mark.parametrize("split_bytes", [None, 2048])
+def test_delimited_lines_are_numbered_per_file_whatever_the_splits(spark, workdir, split_bytes):
+    from vitalake.sources import read_delimited_lines
+
+    _write_feed_files(f"{workdir}/in", _feed_files())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        if split_bytes:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+        df = read_delimited_lines(spark, f"{workdir}/in")
+        got = {(r["feed_file"], r["line_no"]): r["index"] for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got[("b_large.csv", 1)] == 0 and got[("b_large.csv", 400)] == 399 and got[("a_small.csv", 2)] == 2
+    assert sorted(k[1] for k in got if k[0] == "b_large.csv") == list(range(1, 401))
+
+
+def test_refresh_from_delimited_files(spark, workdir):
+    _write_feed_files(f"{workdir}/incoming", _feed_files())
+    lake = Lake.under(workdir)
+    gold = indicator.refresh_lake(spark, f"{workdir}/incoming", lake, source_format="csv")
+    got = sorted((r["Immunization_Type"], r["YEAR"], r["VALUE"]) for r in gold.collect())
+    want = sorted(
+        [("BCG", 2009 + k % 12, 90 + k % 7) for k in range(1, 400) if 2010 <= 2009 + k % 12 <= 2018]
+        + [("HepB", 2012, 80), ("DTaP", 2013, 70)]
+    )
+    assert got == want
+    wide = indicator.build_wide_bronze(spark, spark.read.parquet(lake.path("bronze", "indicator_observations")), f"{workdir}/wide")
+    assert wide.count() == 400 - 1 + 2 - 1
+    assert wide.where(F.col("OBSERVATION") == "#indicator").count() == 0

@@ -38,7 +38,7 @@ from vitalake.plans import sql_text as q
 from vitalake.session import new_workspace, read_table
 from vitalake.operators.ordering import count_before
 from vitalake.operators.upsert import VersionedTable
-from vitalake.sources import read_dataset, read_headerless, read_partition, write_dataset
+from vitalake.sources import read_dataset, read_delimited_lines, read_headerless, read_partition, write_dataset
 from vitalake.sources.lake import Lake
 from vitalake.sources.readers import MissingDatasetError, path_exists
 
@@ -134,10 +134,12 @@ def land_bronze(feed: DataFrame, bronze_path: str) -> None:
 
 
 def land_delimited_files(spark: SparkSession, source: str, bronze_path: str, sep: str = ",") -> None:
-    """Land delimited files with a header and inferred types as Parquet bronze."""
-    from vitalake.sources import read_delimited
+    """Land delimited files with a header and inferred types as Parquet bronze.
 
-    write_dataset(read_delimited(spark, source, sep=sep), bronze_path, mode="overwrite")
+    Every record is kept, tag records included, with its file name and
+    position (``feed_file``, ``line_no``) and the header's columns.
+    """
+    write_dataset(read_delimited_lines(spark, source, sep=sep), bronze_path, mode="overwrite")
 
 
 def silver_rows(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -216,25 +218,29 @@ def read_series(spark: SparkSession, silver_path: str, observation: str) -> Data
     return silver.where(F.col("OBSERVATION") == observation).select("YEAR", "VALUE")
 
 
-def refresh_lake(spark: SparkSession, feed_source: str, lake: Lake) -> DataFrame:
+def refresh_lake(spark: SparkSession, feed_source: str, lake: Lake, source_format: str = "parquet") -> DataFrame:
     """Run landing, silver and gold in order; return gold as read back.
 
-    Each stage reads what the previous one wrote.  A failing stage raises,
-    so later stages do not run and keep their layers' previous content.
-    Every stage overwrites, so a rerun over the same files gives the same
-    layers.
+    ``feed_source`` is the landed line table (``parquet``) or the delimited
+    files themselves (``csv``).  Each stage reads what the previous one
+    wrote.  A failing stage raises, so later stages do not run and keep
+    their layers' previous content.  Every stage overwrites, so a rerun over
+    the same files gives the same layers.
     """
     bronze_path = lake.path("bronze", "indicator_observations")
     silver_path = lake.path("silver", "indicator_observations")
     gold_path = lake.path("gold", "immunization_coverage")
-    land_bronze(spark.read.parquet(feed_source), bronze_path)
+    if source_format == "csv":
+        land_delimited_files(spark, feed_source, bronze_path)
+    else:
+        land_bronze(spark.read.parquet(feed_source), bronze_path)
     build_silver(spark, bronze_path, silver_path)
     return build_gold(spark, silver_path, gold_path)
 
 
 def wide_rows(feed: DataFrame) -> DataFrame:
     """Each file without its first line; eight raw columns under wide names."""
-    body = skip_leading_rows(feed, "feed_file", "line_no", n=1)
+    body = skip_leading_rows(with_record_names(feed), "feed_file", "line_no", n=1)
     return body.select(
         F.col("indicator_display").alias("OBSERVATION"),
         F.col("indicator_url").alias("OBSERVATION(URL)"),

@@ -2,6 +2,7 @@
 
 from vitalake.sources.readers import (
     read_delimited,
+    read_delimited_lines,
     read_headerless,
     read_dataset,
     read_partition,
@@ -15,6 +16,7 @@ from vitalake.sources.lake import Lake, snapshot_path
 
 __all__ = [
     "read_delimited",
+    "read_delimited_lines",
     "read_headerless",
     "read_dataset",
     "read_partition",

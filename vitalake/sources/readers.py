@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vitalake.operators.joins import join_small
+from vitalake.operators.ordering import number_rows
 from vitalake.sources.lake import SNAPSHOT_COLUMN, as_date, snapshot_path
 
 
@@ -53,6 +55,38 @@ def read_delimited(
     return reader.csv(path)
 
 
+def read_delimited_lines(
+    spark: SparkSession,
+    path: str,
+    sep: str = ",",
+    schema: StructType | str | None = None,
+    file_col: str = "feed_file",
+    line_col: str = "line_no",
+) -> DataFrame:
+    """Read delimited files with a header, adding each record's file and position.
+
+    ``file_col`` is the file name and ``line_col`` the 1-based position of the
+    record after the header in its file.  Positions come from the scan
+    itself: file path, split start and a read-order id, numbered globally
+    with range partitioning and rebased per file, so they do not depend on
+    how files are split and no file is gathered in one task.
+    """
+    df = read_delimited(spark, path, sep=sep, header=True, schema=schema)
+    fields = df.columns
+    located = df.select(
+        *fields,
+        F.col("_metadata.file_path").alias("_vl_path"),
+        F.col("_metadata.file_name").alias(file_col),
+        F.col("_metadata.file_block_start").alias("_vl_block"),
+        F.monotonically_increasing_id().alias("_vl_seq"),
+    )
+    numbered = number_rows(located, ["_vl_path", "_vl_block", "_vl_seq"], name="_vl_row")
+    firsts = numbered.groupBy("_vl_path").agg(F.min("_vl_row").alias("_vl_first"))
+    joined = join_small(numbered, firsts, "_vl_path")
+    line = (F.col("_vl_row") - F.col("_vl_first") + 1).alias(line_col)
+    return joined.select(file_col, line, *fields)
+
+
 def read_headerless(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a headerless (possibly partitioned) CSV dataset.
 
