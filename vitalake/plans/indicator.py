@@ -391,15 +391,22 @@ def exact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("feed_file", "first_line", *RECORD_FIELDS, "copies")
 
 
+def _key_present() -> Column:
+    return F.col("observation").isNotNull() & F.col("country").isNotNull() & F.col("year").isNotNull()
+
+
 def latest_rows(feed: DataFrame) -> DataFrame:
-    """Current indicator table: newest line per observation key."""
-    keyed = keyed_lines(feed).where(
-        F.col("observation").isNotNull() & F.col("country").isNotNull() & F.col("year").isNotNull()
-    )
+    """Current indicator table: newest line per observation key.
+
+    Keys with a NULL part form their own groups and are dropped after the
+    aggregate, which gives the same rows as dropping their lines first and
+    keeps the parsing after the input is spread.
+    """
+    keyed = keyed_lines(feed)
     newest = latest_per_key(
         keyed.select(*OBSERVATION_KEY, *NEWEST_ORDER, "value"), OBSERVATION_KEY, NEWEST_ORDER
     )
-    return newest.select(*OBSERVATION_KEY, "value", "feed_file", "exported_at")
+    return newest.where(_key_present()).select(*OBSERVATION_KEY, "value", "feed_file", "exported_at")
 
 
 def latest_observation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -409,9 +416,7 @@ def latest_observation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revision_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per observation key: files, lines, distinct values, first and last value."""
-    keyed = keyed_lines(_feed(spark, tables_dir)).where(
-        F.col("observation").isNotNull() & F.col("country").isNotNull() & F.col("year").isNotNull()
-    )
+    keyed = keyed_lines(_feed(spark, tables_dir))
     order = F.struct(*NEWEST_ORDER)
     out = keyed.groupBy(*OBSERVATION_KEY).agg(
         F.countDistinct("feed_file").alias("files"),
@@ -420,34 +425,32 @@ def revision_log(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min_by("value", order).alias("first_value"),
         F.max_by("value", order).alias("last_value"),
     )
+    out = out.where(_key_present())
     return out.withColumn("changed", ~F.col("first_value").eqNullSafe(F.col("last_value")))
 
 
 def sex_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Male and female means of each indicator by country and year, and the gap."""
-    keyed = keyed_lines(_feed(spark, tables_dir)).where(
-        F.col("observation").isNotNull() & F.col("country").isNotNull() & F.col("year").isNotNull()
-    )
+    keyed = keyed_lines(_feed(spark, tables_dir))
     out = keyed.groupBy("observation", "country", "year").agg(
         F.avg(F.when(F.col("sex") == "male", F.col("value"))).alias("male_mean"),
         F.avg(F.when(F.col("sex") == "female", F.col("value"))).alias("female_mean"),
     )
-    out = out.where(F.col("male_mean").isNotNull() & F.col("female_mean").isNotNull())
+    out = out.where(_key_present() & F.col("male_mean").isNotNull() & F.col("female_mean").isNotNull())
     return out.withColumn("gap", F.col("male_mean") - F.col("female_mean"))
 
 
 def coverage_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per indicator and country: lines, years with a value, first and last such year."""
-    keyed = keyed_lines(_feed(spark, tables_dir)).where(
-        F.col("observation").isNotNull() & F.col("country").isNotNull()
-    )
+    keyed = keyed_lines(_feed(spark, tables_dir))
     valued_year = F.when(F.col("value").isNotNull(), F.col("year"))
-    return keyed.groupBy("observation", "country").agg(
+    out = keyed.groupBy("observation", "country").agg(
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct(valued_year).alias("years"),
         F.min(valued_year).alias("first_year"),
         F.max(valued_year).alias("last_year"),
     )
+    return out.where(F.col("observation").isNotNull() & F.col("country").isNotNull())
 
 
 def outlier_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -457,13 +460,13 @@ def outlier_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     that does not grow with the feed) joined back with a checked broadcast,
     so no indicator-country group is gathered in one task.
     """
-    keyed = keyed_lines(_feed(spark, tables_dir)).where(
-        F.col("observation").isNotNull() & F.col("country").isNotNull() & F.col("value").isNotNull()
-    )
+    keyed = keyed_lines(_feed(spark, tables_dir))
     stats = keyed.groupBy("observation", "country").agg(
         F.avg("value").alias("_vl_mean"), F.stddev_samp("value").alias("_vl_sd")
     )
-    stats = stats.where(F.col("_vl_sd").isNotNull() & (F.col("_vl_sd") > 0))
+    stats = stats.where(
+        F.col("observation").isNotNull() & F.col("country").isNotNull() & F.col("_vl_sd").isNotNull() & (F.col("_vl_sd") > 0)
+    )
     joined = join_small(keyed, stats, ["observation", "country"])
     z = (F.col("value") - F.col("_vl_mean")) / F.col("_vl_sd")
     return joined.withColumn("z", z).where(F.abs(F.col("z")) > 3).select(
@@ -473,11 +476,10 @@ def outlier_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def value_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile of each indicator's values."""
-    keyed = keyed_lines(_feed(spark, tables_dir)).where(
-        F.col("observation").isNotNull() & F.col("value").isNotNull()
-    )
+    keyed = keyed_lines(_feed(spark, tables_dir))
     pct = F.percentile_approx("value", [0.1, 0.5, 0.9], 10000)
-    out = keyed.groupBy("observation").agg(F.count(F.lit(1)).alias("n"), pct.alias("_vl_p"))
+    out = keyed.groupBy("observation").agg(F.count("value").alias("n"), pct.alias("_vl_p"))
+    out = out.where(F.col("observation").isNotNull() & (F.col("n") > 0))
     return out.select(
         "observation", "n", *[F.col("_vl_p")[i].alias(name) for i, name in enumerate(["p10", "p50", "p90"])]
     )
@@ -485,13 +487,14 @@ def value_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate countries and country-year-sex keys per indicator (HyperLogLog++)."""
-    keyed = keyed_lines(_feed(spark, tables_dir)).where(
-        F.col("observation").isNotNull() & F.col("country").isNotNull() & F.col("year").isNotNull()
-    )
-    return keyed.groupBy("observation").agg(
-        F.approx_count_distinct("country", 0.01).alias("countries_approx"),
-        F.approx_count_distinct(F.struct("country", "year", "sex"), 0.01).alias("keys_approx"),
+    keyed = keyed_lines(_feed(spark, tables_dir))
+    ok = _key_present()
+    out = keyed.groupBy("observation").agg(
+        F.approx_count_distinct(F.when(ok, F.col("country")), 0.01).alias("countries_approx"),
+        F.approx_count_distinct(F.when(ok, F.struct("country", "year", "sex")), 0.01).alias("keys_approx"),
+        F.count(F.when(ok, 1)).alias("_vl_lines"),
     )
+    return out.where(F.col("_vl_lines") > 0).drop("_vl_lines")
 
 
 def _file_times(feed: DataFrame) -> DataFrame:
