@@ -96,6 +96,13 @@ class VersionedTable:
         entry = {"version": version, "path": path, "label": label}
         self._write_text(f"{self.log_dir}/{version:08d}.json", json.dumps(entry))
 
+    def record(self, label: str) -> None:
+        """Record ``label`` as done without a new data version (a progress marker)."""
+        entries = self.commits()
+        version = entries[-1]["version"] + 1 if entries else 1
+        entry = {"version": version, "path": entries[-1]["path"] if entries else "", "label": label}
+        self._write_text(f"{self.log_dir}/{version:08d}.json", json.dumps(entry))
+
     # -- merging ----------------------------------------------------------------
 
     def merge_batches(

@@ -102,11 +102,7 @@ class DateLog:
         return out
 
     def record(self, dates: list[dt.date]) -> None:
-        entries = self.table.commits()
-        version = entries[-1]["version"] + 1 if entries else 1
-        label = json.dumps([d.isoformat() for d in dates])
-        entry = {"version": version, "path": "", "label": label}
-        self.table._write_text(f"{self.table.log_dir}/{version:08d}.json", json.dumps(entry))
+        self.table.record(json.dumps([d.isoformat() for d in dates]))
 
 
 def daily_backfill(
