@@ -21,8 +21,12 @@ def join_small(
     """Join ``big`` with a dimension table, broadcasting it only when small.
 
     The dimension is counted first; above ``row_limit`` rows it is joined by
-    shuffle instead, where adaptive execution splits skewed keys.
+    shuffle instead, where adaptive execution splits skewed keys.  The small
+    side is often an aggregate over the big input (per-file minima, group
+    statistics); it is persisted before counting so the count and the join
+    share one computation instead of scanning the input twice.
     """
+    small = small.persist()
     if small.count() <= row_limit:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
