@@ -242,3 +242,31 @@ def test_refresh_from_delimited_files(spark, workdir):
     wide = indicator.build_wide_bronze(spark, spark.read.parquet(lake.path("bronze", "indicator_observations")), f"{workdir}/wide")
     assert wide.count() == 400 - 1 + 2 - 1
     assert wide.where(F.col("OBSERVATION") == "#indicator").count() == 0
+
+
+def test_versioned_table_ignores_uncommitted_versions(spark, workdir):
+    from vitalake.operators.upsert import VersionedTable
+
+    table = VersionedTable(spark, f"{workdir}/t")
+    one = spark.createDataFrame([(1, "a")], "k int, v string")
+    table.commit(one, "first")
+    # A crash after writing a version's data but before its commit entry.
+    spark.createDataFrame([(9, "orphan")], "k int, v string").write.parquet(f"{workdir}/t/v00000002-crashed")
+    assert [tuple(r) for r in table.current().collect()] == [(1, "a")]
+    table.commit(spark.createDataFrame([(2, "b")], "k int, v string"), "second")
+    assert [tuple(r) for r in table.current().collect()] == [(2, "b")]
+    assert [e["label"] for e in table.commits()] == ["first", "second"]
+
+
+def test_upsert_redoes_files_recorded_for_an_uncommitted_merge(spark, workdir):
+    rows = [
+        _line("x.csv", 1, 1, BCG, "2012", "90", exported=T0, arrived=T0),
+        _line("y.csv", 1, 1, BCG, "2013", "80", exported=T0, arrived=T0 + dt.timedelta(days=1)),
+    ]
+    feed = _feed(spark, rows)
+    root = f"{workdir}/current"
+    indicator.merge_files_in_arrival_order(spark, feed, root, merges=2, stop_after=1)
+    # A crash after listing y.csv as merged by version 2, before version 2 committed.
+    spark.createDataFrame([("y.csv", 2)], "feed_file string, version int").write.mode("append").parquet(f"{root}/_merged_files")
+    out = indicator.merge_files_in_arrival_order(spark, feed, root, merges=2)
+    assert sorted((r["year"], r["value"]) for r in out.collect()) == [(2012, 90.0), (2013, 80.0)]
