@@ -270,3 +270,21 @@ def test_upsert_redoes_files_recorded_for_an_uncommitted_merge(spark, workdir):
     spark.createDataFrame([("y.csv", 2)], "feed_file string, version int").write.mode("append").parquet(f"{root}/_merged_files")
     out = indicator.merge_files_in_arrival_order(spark, feed, root, merges=2)
     assert sorted((r["year"], r["value"]) for r in out.collect()) == [(2012, 90.0), (2013, 80.0)]
+
+
+def test_refresh_rerun_leaves_the_same_layers(spark, workdir):
+    src = f"{workdir}/incoming/feed"
+    _feed(spark, _rows()).write.parquet(src)
+    lake = Lake.under(workdir)
+
+    def layers():
+        return [
+            sorted((tuple(r) for r in spark.read.parquet(lake.path(layer, name)).collect()), key=repr)
+            for layer, name in (("bronze", "indicator_observations"), ("silver", "indicator_observations"), ("gold", "immunization_coverage"))
+        ]
+
+    indicator.refresh_lake(spark, src, lake)
+    first = layers()
+    indicator.refresh_lake(spark, src, lake)
+    assert layers() == first
+    assert len(first[2]) == 4
