@@ -59,3 +59,13 @@ def test_silver_stream_equals_batch_silver(spark, workdir):
     got = sorted(tuple(r) for r in out.collect())
     assert got == [("A_", 2012, 98), ("A_", 2012, 98), ("A_", 2013, None)]
     assert out.where(F.col("OBSERVATION").isNull()).count() == 0
+
+
+def test_daily_counts_keep_the_earliest_copy_within_a_batch(spark, workdir):
+    src, table, ck = f"{workdir}/in", f"{workdir}/counts", f"{workdir}/ck"
+    later = T0 + dt.timedelta(hours=5)
+    # Two copies of donation 5 in one file: the later one names another facility.
+    _land(spark, [(5, 9, T0, later, False), (5, 7, T0, T0, True), (6, 7, T0, T0, False)], src, DONATION_SCHEMA)
+    schema = spark.read.parquet(src).schema
+    out = run_daily_counts(spark, src, schema, table, ck, files_per_trigger=1)
+    assert sorted(tuple(r) for r in out.collect()) == [(7, T0.date(), 2, 1)]
