@@ -37,19 +37,23 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_ro
     if label in counts.applied():
         return
     receipts_path = f"{table_root}/_receipts"
-    firsts = first_per_key(batch, ["donation_id"], ["recorded_at"])
+    firsts = first_per_key(batch, ["donation_id"], ["recorded_at"]).select(
+        "donation_id", "facility_id", "donated_at", "deferred"
+    )
+    firsts = firsts.persist()
+    new = firsts
     if path_exists(spark, receipts_path):
         earlier = spark.read.parquet(receipts_path).where(F.col("batch_id") < batch_id).select("donation_id")
         seen = join_small(earlier, firsts.select("donation_id"), "donation_id", how="left_semi")
-        firsts = firsts.join(seen, "donation_id", "left_anti")
-    new = firsts.select("donation_id", "facility_id", "donated_at", "deferred", F.lit(batch_id).alias("batch_id"))
+        new = firsts.join(seen, "donation_id", "left_anti")
+    new = new.withColumn("batch_id", F.lit(batch_id)).persist()
     (
         new.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .parquet(receipts_path)
     )
-    added = _count_rows(spark.read.parquet(receipts_path).where(F.col("batch_id") == batch_id))
+    added = _count_rows(new)
     merged = (
         counts.current(added.schema)
         .unionByName(added)
@@ -57,6 +61,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_ro
         .agg(F.sum("donations").cast("long").alias("donations"), F.sum("deferrals").cast("long").alias("deferrals"))
     )
     counts.commit(merged, label)
+    new.unpersist()
+    firsts.unpersist()
 
 
 def start_daily_counts(
