@@ -40,7 +40,7 @@ from vitalake.operators.ordering import count_before
 from vitalake.operators.upsert import VersionedTable
 from vitalake.sources import read_dataset, read_delimited_lines, read_headerless, read_partition, write_dataset
 from vitalake.sources.lake import Lake
-from vitalake.sources.readers import MissingDatasetError, path_exists
+from vitalake.sources.readers import MissingDatasetError, partition_exists, path_exists
 
 FEED_TABLE = "indicator_feed"
 
@@ -170,17 +170,12 @@ def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
     return read_dataset(spark, silver_path, schema=SILVER_SCHEMA).select("OBSERVATION", "YEAR", "VALUE")
 
 
-def check_series_present(silver: DataFrame, series: dict[str, str]) -> None:
+def check_series_present(spark: SparkSession, silver_path: str, series: dict[str, str]) -> None:
     """Raise naming every requested silver partition that does not exist.
 
-    Only the requested partition values are read (partition pruning); the
-    distinct list reaching the driver is bounded by ``series``.
+    Only folder metadata is read; no data is scanned.
     """
-    present = {
-        r[0]
-        for r in silver.where(F.col("OBSERVATION").isin(list(series))).select("OBSERVATION").distinct().collect()
-    }
-    missing = [s for s in series if s not in present]
+    missing = [s for s in series if not partition_exists(spark, silver_path, "OBSERVATION", s)]
     if missing:
         raise MissingDatasetError("silver series partition not found: " + ", ".join(f"OBSERVATION={m}" for m in missing))
 
@@ -205,16 +200,16 @@ def build_gold(
     range to Parquet.  A missing series fails the job before anything is
     written.
     """
+    check_series_present(spark, silver_path, series)
     silver = read_silver(spark, silver_path)
-    check_series_present(silver, series)
     write_dataset(gold_rows(silver, series, years), gold_path, mode="overwrite")
     return read_dataset(spark, gold_path, schema=GOLD_SCHEMA)
 
 
 def read_series(spark: SparkSession, silver_path: str, observation: str) -> DataFrame:
     """YEAR and VALUE of one silver partition; a missing partition is an error."""
+    check_series_present(spark, silver_path, {observation: observation})
     silver = read_silver(spark, silver_path)
-    check_series_present(silver, {observation: observation})
     return silver.where(F.col("OBSERVATION") == observation).select("YEAR", "VALUE")
 
 
@@ -328,8 +323,8 @@ def sorted_series(spark: SparkSession, tables_dir: str, observation: str = next(
 def gold_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three labelled series from silver, all years, by label then year."""
     _, silver_path = _silver_in_workspace(spark, tables_dir, "gold-sorted")
+    check_series_present(spark, silver_path, GOLD_SERIES)
     silver = read_silver(spark, silver_path)
-    check_series_present(silver, GOLD_SERIES)
     rows = silver.where(F.col("OBSERVATION").isin(list(GOLD_SERIES))).select(
         "YEAR", "VALUE", _series_label(F.col("OBSERVATION"), GOLD_SERIES).alias("Immunization_Type")
     )

@@ -109,17 +109,27 @@ def read_dataset(spark: SparkSession, path: str, schema: StructType | str | None
     return reader.parquet(path)
 
 
+def partition_exists(spark: SparkSession, root: str, key: str, value: str) -> bool:
+    """True when the folder of partition ``key=value`` exists under ``root``.
+
+    The folder name is escaped exactly as Spark escapes it on write, and only
+    file-system metadata is read.
+    """
+    utils = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    folder = f"{utils.escapePathName(key)}={utils.escapePathName(value)}"
+    return _exists(spark, f"{root.rstrip('/')}/{folder}")
+
+
 def read_partition(spark: SparkSession, root: str, key: str, value: str, schema=None) -> DataFrame:
     """Rows of one partition of a partitioned dataset, without the key column.
 
     The partition is selected by filtering the root, so Catalyst prunes the
     other folders.  A missing partition is an error naming it.
     """
-    df = read_dataset(spark, root, schema)
-    part = df.where(F.col(key) == F.lit(value))
-    if part.select(F.lit(1)).limit(1).count() == 0:
+    if not partition_exists(spark, root, key, value):
         raise MissingDatasetError(f"partition {key}={value} not found under {root}")
-    return part.drop(key)
+    df = read_dataset(spark, root, schema)
+    return df.where(F.col(key) == F.lit(value)).drop(key)
 
 
 def read_snapshot(spark: SparkSession, dataset: str, run_date: dt.date) -> DataFrame:
