@@ -33,9 +33,10 @@ def gap_sessions(
     gathering a group's rows in one task.
     """
     base = df.select(*group_by, time_col, *tiebreak)
+    # Starts and ends both derive from the neighbour joins; compute them once.
     nb = with_neighbors(
         base, group_by, [time_col, *tiebreak], [time_col], previous=True, following=True, row_num="_vl_row"
-    )
+    ).persist()
     limit = F.lit(int(max_gap_seconds) * 1_000_000)
     gap_before = micros_between(f"prev_{time_col}", time_col)
     gap_after = micros_between(time_col, f"next_{time_col}")

@@ -523,7 +523,7 @@ def late_file_rows(feed: DataFrame) -> DataFrame:
     No pair of files is compared outside a delay window.  The second part
     runs only when such files exist (a one-row probe).
     """
-    files = _file_times(feed)
+    files = _file_times(feed).persist()
     delay = _hours_between("exported_at", "arrived_at")
     late = files.withColumn("delay_hours", delay).where(F.col("delay_hours") > 24)
     windows = late.select(

@@ -288,14 +288,15 @@ def rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Positions come from global row numbers over each ordering (range
     partitioned, no single-task window); the three scores are joined on the
-    unique customer id.
+    unique customer id.  The current-customer aggregate is persisted so the
+    count and the three numberings compute it once.
     """
     current = _current(spark, tables_dir).select(
         "customer_id",
         "recency_days",
         _total(PURCHASE_COLUMNS).cast("int").alias("frequency"),
         _total(SPEND_COLUMNS).cast("long").alias("monetary"),
-    )
+    ).persist()
     n = current.count()
 
     def score(order: list[Column], name: str) -> DataFrame:
