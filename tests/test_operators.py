@@ -160,3 +160,19 @@ def test_count_before_matches_brute_force(spark, strict):
         else:
             want[k] = sum(1 for (x,) in events if x is not None and (x < t if strict else x <= t))
     assert got == want
+
+
+def test_join_small_broadcasts_only_under_its_limits(spark):
+    from vitalake.operators.joins import join_small
+
+    big = spark.range(0, 1000).withColumnRenamed("id", "k")
+    small = spark.range(0, 10).withColumnRenamed("id", "k")
+
+    def hinted(df):
+        # Whether the join forced a broadcast (Spark may still pick one itself by statistics).
+        return "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString()
+
+    assert hinted(join_small(big, small, "k"))
+    assert not hinted(join_small(big, small, "k", row_limit=5))
+    assert not hinted(join_small(big, small, "k", byte_limit=16))
+    assert join_small(big, small, "k", row_limit=5).count() == 10

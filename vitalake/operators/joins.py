@@ -9,6 +9,18 @@ from pyspark.sql import functions as F
 
 # Rows a dimension may hold and still be broadcast to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
+# Estimated bytes a broadcast side may take (rows x per-row size estimate).
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame, rows: int) -> int:
+    """Rows times Spark's default size estimate of one row of ``df``'s schema."""
+    return rows * max(1, int(df._jdf.schema().defaultSize()))
+
+
+def _broadcast_disabled(df: DataFrame) -> bool:
+    value = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b")
+    return value.strip().startswith("-")
 
 
 def join_small(
@@ -17,16 +29,20 @@ def join_small(
     on: str | Sequence[str] | Column,
     how: str = "inner",
     row_limit: int = BROADCAST_ROW_LIMIT,
+    byte_limit: int = BROADCAST_BYTE_LIMIT,
 ) -> DataFrame:
     """Join ``big`` with a dimension table, broadcasting it only when small.
 
-    The dimension is counted first; above ``row_limit`` rows it is joined by
-    shuffle instead, where adaptive execution splits skewed keys.  The small
-    side is often an aggregate over the big input (per-file minima, group
-    statistics); it is persisted before counting so the count and the join
-    share one computation instead of scanning the input twice.
+    The dimension is counted first and its size estimated from its schema;
+    above ``row_limit`` rows or ``byte_limit`` bytes, or when the session
+    disables broadcast joins, it is joined by shuffle instead, where adaptive
+    execution splits skewed keys.  The small side is often an aggregate over
+    the big input (per-file minima, group statistics); it is persisted
+    before counting so the count and the join share one computation instead
+    of scanning the input twice.
     """
     small = small.persist()
-    if small.count() <= row_limit:
+    rows = small.count()
+    if rows <= row_limit and estimated_bytes(small, rows) <= byte_limit and not _broadcast_disabled(small):
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
