@@ -70,3 +70,16 @@ def test_size_checked_broadcast_of_facilities(spark, small_tables):
 
     df = donations.state_group_monthly(spark, small_tables)
     assert "BroadcastHashJoin" in _plan(df)
+
+
+def test_spread_leaves_wide_inputs_alone(spark, workdir):
+    from vitalake.session import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(0, 10000).repartition(cores * 2).write.parquet(f"{workdir}/wide")
+    spark.range(0, 10).coalesce(1).write.parquet(f"{workdir}/narrow")
+    wide = spark.read.parquet(f"{workdir}/wide")
+    narrow = spark.read.parquet(f"{workdir}/narrow")
+    assert "RoundRobinPartitioning" not in _plan(spread(wide)) or wide.rdd.getNumPartitions() < cores
+    assert "RoundRobinPartitioning" in _plan(spread(narrow))
+    assert spread(narrow).count() == 10
