@@ -27,6 +27,7 @@ SAMPLE_ROWS = 20_000  # labelled documents that the model is fitted on, at most
 LEAST_DOCS = 8  # sampled documents that a feature must occur in
 LEAST_SIGNAL = 5.0  # standard errors by which the mean grade of its documents must be lower
 TOP_GRADE = 2
+LEAST_TOP_CHANCE = 0.8  # probability of the top grade that a document needs to stay
 STEM = 4  # characters of a word's beginning
 MARKS = punctuation + "«»„“”‘’–—…¡¿"
 
@@ -164,7 +165,7 @@ def _score(model):
     return run
 
 
-def grade_documents(docs: DataFrame, model: OrdinalModel | None, least: float = 0.5) -> DataFrame:
+def grade_documents(docs: DataFrame, model: OrdinalModel | None, least: float = LEAST_TOP_CHANCE) -> DataFrame:
     """Grade every whole text: doc_id, expected_grade (0 to 2), p_top_grade, keep.
 
     ``keep`` says that the top grade (good and not toxic) has a probability
