@@ -17,6 +17,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -25,6 +26,7 @@ SPACE = "▁"
 WORDS_HELD = 400_000  # words whose ids a task keeps
 LONG_WORD = 256  # characters from which a heap finds the next pair to join
 NO_PIECE = float("inf")
+NO_IDS = np.empty(0, "int32")
 
 _UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # A byte that is part of no character becomes one replacement character.
@@ -116,15 +118,18 @@ def _codec(model: bytes) -> PieceCodec:
 
 
 def _encode(model):
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, held = _codec(model.value), {}
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                rows.append(None if text is None else codec.encode(text, held))
+            texts, found = batch.column("text"), []
+            for text in texts.to_pylist():
+                found.append(NO_IDS if text is None else codec.encode(text, held))
                 if len(held) > WORDS_HELD:
                     held = {}
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": pd.Series(rows, dtype="object")})
+            # Ids go to Spark as one flat array, not number by number.
+            ends = np.cumsum([0, *map(len, found)]).astype("int32")
+            ids = pa.ListArray.from_arrays(ends, np.concatenate([NO_IDS, *found]), mask=texts.is_null())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], names=["doc_id", "ids"])
 
     return run
 
@@ -147,7 +152,8 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     Only ``doc_id`` and ``text`` are read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.select("doc_id", "text").mapInPandas(_encode(shared), "doc_id long, ids array<int>")
+    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return ids.mapInArrow(_encode(shared), "doc_id long, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
