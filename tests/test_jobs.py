@@ -266,8 +266,8 @@ def test_upsert_redoes_files_recorded_for_an_uncommitted_merge(spark, workdir):
     feed = _feed(spark, rows)
     root = f"{workdir}/current"
     indicator.merge_files_in_arrival_order(spark, feed, root, merges=2, stop_after=1)
-    # A crash after listing y.csv as merged by version 2, before version 2 committed.
-    spark.createDataFrame([("y.csv", 2)], "feed_file string, version int").write.mode("append").parquet(f"{root}/_merged_files")
+    # A crash after listing y.csv as merged, before that merge committed.
+    spark.createDataFrame([("y.csv", "lost")], "feed_file string, merge_id string").write.mode("append").parquet(f"{root}/_merged_files")
     out = indicator.merge_files_in_arrival_order(spark, feed, root, merges=2)
     assert sorted((r["year"], r["value"]) for r in out.collect()) == [(2012, 90.0), (2013, 80.0)]
 

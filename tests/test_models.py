@@ -51,3 +51,15 @@ def test_volume_forecast_covers_28_days_per_series(spark, tables):
     per = out.groupBy("state", "blood_group").agg(F.count(F.lit(1)).alias("n"), F.min("forecast_volume_ml").alias("lo"))
     assert per.where(F.col("n") != models.FORECAST_DAYS).count() == 0
     assert per.where(F.col("lo") < 0).count() == 0
+    donations = spark.read.parquet(os.path.join(tables, "donations.parquet"))
+    last = donations.agg(F.max(F.to_date("donated_at"))).first()[0]
+    spans = out.groupBy("state", "blood_group").agg(F.min("day"), F.max("day")).collect()
+    assert {(r[2] - last).days for r in spans} == {1} and {(r[3] - last).days for r in spans} == {models.FORECAST_DAYS}
+
+
+def test_a_deferred_visit_is_no_return(spark, tables):
+    donations = spark.read.parquet(os.path.join(tables, "donations.parquet"))
+    changes = spark.read.parquet(os.path.join(tables, "donor_changes.parquet"))
+    turned_away = donations.withColumn("deferred", F.lit(True))
+    assert models.donor_lapse_features(turned_away, changes).where("label = 1").count() == 0
+    assert models.donor_lapse_features(donations, changes).where("label = 1").count() > 0

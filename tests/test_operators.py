@@ -131,13 +131,17 @@ def test_versioned_table_resumes_without_reapplying(spark, workdir):
     rows = [(k % 7, k, f"v{k}") for k in range(60)]
     src = spark.createDataFrame(rows, "key int, seq int, val string")
 
+    merged = []
+
     def merge(stored, batch):
+        merged.extend(r["seq"] for r in batch.collect())
         return latest_per_key(stored.unionByName(batch), ["key"], ["seq"])
 
     table = VersionedTable(spark, f"{workdir}/t")
     assert table.merge_in_order(src, "seq", merge, src.schema, batches=4, stop_after=2) == 2
     assert len(table.commits()) == 2
-    assert table.merge_in_order(src, "seq", merge, src.schema, batches=4) == 2
+    assert table.merge_in_order(src, "seq", merge, src.schema, batches=4) == 4  # what is left, in new ranges
+    assert merged == list(range(60))  # every row once, in order
     assert table.merge_in_order(src, "seq", merge, src.schema, batches=4) == 0
     got = sorted(tuple(r) for r in table.current().collect())
     assert got == sorted(tuple(r) for r in latest_per_key(src, ["key"], ["seq"]).collect())
@@ -160,19 +164,3 @@ def test_count_before_matches_brute_force(spark, strict):
         else:
             want[k] = sum(1 for (x,) in events if x is not None and (x < t if strict else x <= t))
     assert got == want
-
-
-def test_join_small_broadcasts_only_under_its_limits(spark):
-    from vitalake.operators.joins import join_small
-
-    big = spark.range(0, 1000).withColumnRenamed("id", "k")
-    small = spark.range(0, 10).withColumnRenamed("id", "k")
-
-    def hinted(df):
-        # Whether the join forced a broadcast (Spark may still pick one itself by statistics).
-        return "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString()
-
-    assert hinted(join_small(big, small, "k"))
-    assert not hinted(join_small(big, small, "k", row_limit=5))
-    assert not hinted(join_small(big, small, "k", byte_limit=16))
-    assert join_small(big, small, "k", row_limit=5).count() == 10

@@ -72,14 +72,10 @@ def test_size_checked_broadcast_of_facilities(spark, small_tables):
     assert "BroadcastHashJoin" in _plan(df)
 
 
-def test_spread_leaves_wide_inputs_alone(spark, workdir):
-    from vitalake.session import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    spark.range(0, 10000).repartition(cores * 2).write.parquet(f"{workdir}/wide")
-    spark.range(0, 10).coalesce(1).write.parquet(f"{workdir}/narrow")
-    wide = spark.read.parquet(f"{workdir}/wide")
-    narrow = spark.read.parquet(f"{workdir}/narrow")
-    assert "RoundRobinPartitioning" not in _plan(spread(wide)) or wide.rdd.getNumPartitions() < cores
-    assert "RoundRobinPartitioning" in _plan(spread(narrow))
-    assert spread(narrow).count() == 10
+def test_sorted_reports_are_in_order(spark, small_tables):
+    from vitalake.plans import indicator
+
+    years = [r["YEAR"] for r in indicator.sorted_series(spark, small_tables).collect()]
+    assert len(set(years)) > 1 and years == sorted(years, key=lambda y: (y is not None, y))
+    keys = [(r["Immunization_Type"], r["YEAR"]) for r in indicator.gold_sorted(spark, small_tables).collect()]
+    assert len(set(keys)) > 3 and keys == sorted(keys, key=lambda k: (k[0], k[1] is not None, k[1]))

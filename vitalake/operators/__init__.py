@@ -9,7 +9,6 @@ large share of the rows still spreads over many tasks.
 from vitalake.operators.ordering import number_rows, with_neighbors
 from vitalake.operators.latest import first_per_key, latest_per_key
 from vitalake.operators.dedup import collapse_repeats
-from vitalake.operators.joins import join_small
 from vitalake.operators.sessions import gap_sessions
 from vitalake.operators.series import series_points, series_band, series_change, skip_leading_rows
 
@@ -19,7 +18,6 @@ __all__ = [
     "first_per_key",
     "latest_per_key",
     "collapse_repeats",
-    "join_small",
     "gap_sessions",
     "series_points",
     "series_band",

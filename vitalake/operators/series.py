@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalake.operators.joins import join_small
 from vitalake.operators.ordering import number_rows
 
 # Two-sided 95% quantile of the standard normal distribution.
@@ -63,7 +62,7 @@ def skip_leading_rows(df: DataFrame, file_col: str, position_col: str, n: int =
     """Drop the ``n`` lines with the smallest positions in each file.
 
     For one line, the per-file minimum is an aggregate (combined map-side,
-    one row per file) joined back with a size-checked broadcast.  For more,
+    one row per file) joined back.  For more,
     rows are numbered globally in (file, position) order and each file's
     first number is subtracted, which never puts a whole file in one task.
     """
@@ -71,9 +70,9 @@ def skip_leading_rows(df: DataFrame, file_col: str, position_col: str, n: int =
         return df
     if n == 1:
         firsts = df.groupBy(file_col).agg(F.min(position_col).alias("_vl_first"))
-        joined = join_small(df, firsts, file_col)
+        joined = df.join(firsts, file_col)
         return joined.where(F.col(position_col) > F.col("_vl_first")).drop("_vl_first")
     numbered = number_rows(df, [file_col, position_col], name="_vl_row")
     starts = numbered.groupBy(file_col).agg(F.min("_vl_row").alias("_vl_first"))
-    joined = join_small(numbered, starts, file_col)
+    joined = numbered.join(starts, file_col)
     return joined.where(F.col("_vl_row") - F.col("_vl_first") >= n).drop("_vl_row", "_vl_first")

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalake.operators.joins import join_small
 from vitalake.operators.ordering import number_rows, with_neighbors
 
 
@@ -50,7 +49,7 @@ def gap_sessions(
     ends = number_rows(ends, ["_vl_end_row"], name="_vl_k")
     sessions = starts.join(ends, "_vl_k")
     firsts = starts.groupBy(*group_by).agg(F.min("_vl_k").alias("_vl_k0"))
-    sessions = join_small(sessions, firsts, list(group_by))
+    sessions = sessions.join(firsts, list(group_by))
     return sessions.select(
         *group_by,
         (F.col("_vl_k") - F.col("_vl_k0") + 1).cast("int").alias("session_no"),

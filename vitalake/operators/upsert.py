@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, StructType
 
 
 class VersionedTable:
@@ -139,30 +139,38 @@ class VersionedTable:
         batches: int = 4,
         stop_after: int | None = None,
     ) -> int:
-        """Split ``source`` into ``batches`` consecutive ranges of ``batch_col`` and merge them in order.
+        """Merge the rows of ``source`` that no earlier call merged, in order of ``batch_col``.
 
-        Range bounds come from approximate quantiles of a numeric column, or
-        from the distinct values of a date or timestamp column (bounded by the
-        calendar); only those bounds reach the driver.  Each batch is a
-        pushed-down range filter over ``source``.
+        A date column is tracked date by date: every date not yet merged is
+        pending, also one that arrives after later dates.  A numeric column is
+        a sequence: rows above the highest value merged are pending.  Pending
+        rows are merged in up to ``batches`` consecutive ranges, and what a
+        merge covers is committed with it.  Rows without a value are not merged.
         """
-        dtype = source.schema[batch_col].dataType
-        if isinstance(dtype, (DateType, TimestampType, TimestampNTZType)):
-            values = [r[0] for r in source.select(batch_col).distinct().orderBy(batch_col).collect()]
-            step = max(1, -(-len(values) // batches))
-            cuts = [values[i - 1] for i in range(step, len(values), step)]
+        done = [json.loads(label) for label in self.applied()]
+        column = F.col(batch_col)
+        if isinstance(source.schema[batch_col].dataType, DateType):
+            merged_dates = {day for entry in done for day in entry["dates"]}
+            # One row for each date reaches the driver.
+            found = source.where(column.isNotNull()).select(column.cast("string")).distinct().collect()
+            pending = sorted({r[0] for r in found} - merged_dates)
+            step = max(1, -(-len(pending) // batches))
+            spans = [pending[i : i + step] for i in range(0, len(pending), step)]
+            pairs = [
+                (json.dumps({"dates": span}), source.where(column.isin([F.lit(day).cast("date") for day in span])))
+                for span in spans
+            ]
         else:
-            probs = [i / batches for i in range(1, batches)]
-            cuts = sorted(set(source.approxQuantile(batch_col, probs, 0.001)))
-        edges = [None, *cuts, None]
-        pairs = []
-        for lo, hi in zip(edges[:-1], edges[1:]):
-            cond = None
-            if lo is not None:
-                cond = F.col(batch_col) > F.lit(lo)
-            if hi is not None:
-                upper = F.col(batch_col) <= F.lit(hi)
-                cond = upper if cond is None else cond & upper
-            batch = source if cond is None else source.where(cond)
-            pairs.append((f"{batch_col}:{lo}..{hi}", batch))
+            low = max((entry["through"] for entry in done), default=None)
+            rows = source.where(column.isNotNull() if low is None else column > low)
+            last = rows.agg(F.max(column)).first()[0]
+            if last is None:
+                return 0
+            shares = [i / batches for i in range(1, batches)]
+            cuts = sorted({*map(int, rows.approxQuantile(batch_col, shares, 0.001)), last})
+            pairs = []
+            for high in cuts:
+                batch = source.where(column <= high)
+                pairs.append((json.dumps({"through": high}), batch if low is None else batch.where(column > low)))
+                low = high
         return self.merge_batches(pairs, merge, empty_schema, stop_after=stop_after)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalake.functions import blood_group_norm, rhesus_norm
-from vitalake.operators import first_per_key, gap_sessions, join_small, latest_per_key, with_neighbors
+from vitalake.operators import first_per_key, gap_sessions, latest_per_key, with_neighbors
 from vitalake.operators.sessions import micros_between
 from vitalake.operators.upsert import VersionedTable
 from vitalake.session import new_workspace, read_table, table_path
@@ -79,7 +79,7 @@ def daily_facility(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _with_facilities(donations: DataFrame, facilities: DataFrame) -> DataFrame:
     # The facility list is a dimension; its size is checked before broadcast.
-    return join_small(donations, facilities, "facility_id")
+    return donations.join(facilities, "facility_id")
 
 
 def state_group_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,8 +118,12 @@ def current_registry(changes: DataFrame) -> DataFrame:
 
 def donor_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current donor registry from the change log."""
-    changes = _changes(spark, tables_dir)
-    table = VersionedTable(spark, new_workspace(spark, "donor-registry"))
+    return merge_donor_changes(spark, _changes(spark, tables_dir), new_workspace(spark, "donor-registry"))
+
+
+def merge_donor_changes(spark: SparkSession, changes: DataFrame, root: str) -> DataFrame:
+    """Merge the changes above the highest ``change_seq`` merged so far into the stored registry."""
+    table = VersionedTable(spark, root)
     table.merge_in_order(
         changes,
         batch_col="change_seq",
@@ -129,7 +133,7 @@ def donor_current(spark: SparkSession, tables_dir: str) -> DataFrame:
         empty_schema=current_registry(changes).schema,
         batches=4,
     )
-    return table.current()
+    return table.current(current_registry(changes).schema)
 
 
 def donor_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,7 +274,7 @@ def capacity_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
     capacity = _facilities(spark, tables_dir).select("facility_id", "daily_capacity").where(
         F.col("daily_capacity").isNotNull()
     )
-    joined = join_small(daily, capacity, "facility_id")
+    joined = daily.join(capacity, "facility_id")
     out = joined.where(F.col("donations") > F.col("daily_capacity"))
     return out.select(
         "facility_id",
@@ -285,13 +289,50 @@ def mobile_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mobile-unit donations split into drives separated by gaps over three hours."""
     first = dedup_donations(_donations(spark, tables_dir))
     mobile = _facilities(spark, tables_dir).where(F.col("facility_type") == "mobile_unit").select("facility_id")
-    rows = join_small(first, mobile, "facility_id", how="left_semi")
+    rows = first.join(mobile, "facility_id", how="left_semi")
     sessions = gap_sessions(rows, ["facility_id"], "donated_at", ["donation_id"], DRIVE_GAP_SECONDS)
     return sessions.select(
         "facility_id", "session_no", "session_start", "session_end", F.col("rows").alias("donations")
     )
 
 
+def drive_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Donations and collected volume per hour of each mobile-unit drive."""
+    return drive_yield_rows(mobile_sessions(spark, tables_dir), dedup_donations(_donations(spark, tables_dir)))
+
+
+def drive_yield_rows(drives: DataFrame, donations: DataFrame) -> DataFrame:
+    """Yield of the given drives from de-duplicated donations.
+
+    A donation finds its drive by facility and day, then by time; drives of a
+    facility do not overlap.  Rates are NULL for a drive without duration.
+    """
+    days = F.sequence(F.to_date("session_start"), F.to_date("session_end"))
+    hours = F.expr("timestampdiff(MICROSECOND, session_start, session_end)") / F.lit(3_600_000_000.0)
+    collected = donations.where(~F.col("deferred")).select(
+        "facility_id", F.to_date("donated_at").alias("_day"), "donated_at", "volume_ml"
+    )
+    given = (
+        drives.withColumn("_day", F.explode(days))
+        .join(collected, ["facility_id", "_day"])
+        .where(F.col("donated_at").between(F.col("session_start"), F.col("session_end")))
+        .groupBy("facility_id", "session_no")
+        .agg(F.count(F.lit(1)).alias("collected"), F.sum("volume_ml").alias("volume_ml"))
+    )
+    none = F.lit(0).cast("long")
+    out = drives.join(given, ["facility_id", "session_no"], "left").select(
+        "facility_id",
+        "session_no",
+        hours.alias("hours"),
+        F.coalesce("collected", none).alias("collected"),
+        F.coalesce("volume_ml", none).alias("volume_ml"),
+    )
+    duration = F.when(F.col("hours") > 0, F.col("hours"))
+    return out.withColumn("donations_per_hour", F.col("collected") / duration).withColumn(
+        "volume_ml_per_hour", F.col("volume_ml") / duration
+    )
+
+
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per facility and month: records reaching the lake more than two days late."""
     first = dedup_donations(_donations(spark, tables_dir))
@@ -399,7 +440,7 @@ def utilisation_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("donations")
     )
     capacity = _facilities(spark, tables_dir).select("facility_id", "daily_capacity")
-    joined = join_small(counts, capacity, "facility_id")
+    joined = counts.join(capacity, "facility_id")
     days = F.dayofmonth(F.last_day("month"))
     cap = (F.col("daily_capacity") * days).cast("long")
     return joined.select(

@@ -26,7 +26,6 @@ from vitalake.functions import label_slug, lower_trimmed_or_null, parse_number,
 from vitalake.functions.text import is_blank, normal_label
 from vitalake.operators import (
     collapse_repeats,
-    join_small,
     latest_per_key,
     number_rows,
     series_band,
@@ -411,14 +410,17 @@ def latest_observation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revision_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per observation key: files, lines, distinct values, first and last value."""
-    keyed = keyed_lines(_feed(spark, tables_dir))
     order = F.struct(*NEWEST_ORDER)
+    # Distinct counts run over one row per file and value, not over every line.
+    keyed = keyed_lines(_feed(spark, tables_dir)).groupBy(*OBSERVATION_KEY, "feed_file", "value").agg(
+        F.count(F.lit(1)).alias("lines"), F.min(order).alias("_first"), F.max(order).alias("_last")
+    )
     out = keyed.groupBy(*OBSERVATION_KEY).agg(
         F.countDistinct("feed_file").alias("files"),
-        F.count(F.lit(1)).alias("lines"),
+        F.sum("lines").alias("lines"),
         F.countDistinct("value").alias("distinct_values"),
-        F.min_by("value", order).alias("first_value"),
-        F.max_by("value", order).alias("last_value"),
+        F.min_by("value", "_first").alias("first_value"),
+        F.max_by("value", "_last").alias("last_value"),
     )
     out = out.where(_key_present())
     return out.withColumn("changed", ~F.col("first_value").eqNullSafe(F.col("last_value")))
@@ -452,7 +454,7 @@ def outlier_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Values more than three sample deviations from their country-indicator mean.
 
     Statistics are an aggregate (one row per indicator and country, a set
-    that does not grow with the feed) joined back with a checked broadcast,
+    that does not grow with the feed) joined back,
     so no indicator-country group is gathered in one task.
     """
     keyed = keyed_lines(_feed(spark, tables_dir))
@@ -462,7 +464,7 @@ def outlier_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     stats = stats.where(
         F.col("observation").isNotNull() & F.col("country").isNotNull() & F.col("_vl_sd").isNotNull() & (F.col("_vl_sd") > 0)
     )
-    joined = join_small(keyed, stats, ["observation", "country"])
+    joined = keyed.join(stats, ["observation", "country"])
     z = (F.col("value") - F.col("_vl_mean")) / F.col("_vl_sd")
     return joined.withColumn("z", z).where(F.abs(F.col("z")) > 3).select(
         "feed_file", "line_no", "observation", "country", "value", "z"
@@ -619,6 +621,47 @@ def label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labels.select("label", "norm_label", "lines", canonical.alias("canonical"))
 
 
+def country_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of all indicators that have a numeric value, per country and year."""
+    return completeness_rows(_feed(spark, tables_dir))
+
+
+def completeness_rows(feed: DataFrame) -> DataFrame:
+    """Completeness of a feed; spelling variants of a label are one indicator.
+
+    Every country has a row for every year that occurs in the feed.  Lines
+    are first reduced to one row per label, country and year.
+    """
+    lines = (
+        positive_index(feed)
+        .select(
+            F.col("indicator_display").alias("label"),
+            F.upper(trim_space("country_display")).alias("country"),
+            to_int("year_display").alias("year"),
+            parse_number("numeric").isNotNull().alias("has_value"),
+        )
+        .where("label is not null and country is not null and year is not null")
+        .groupBy("label", "country", "year")
+        .agg(F.max("has_value").alias("has_value"))
+        .persist()
+    )
+    labels = lines.select("label").distinct().withColumn("indicator", normal_label("label"))
+    indicators = labels.agg(F.countDistinct("indicator")).first()[0]
+    years = lines.agg(F.collect_set("year")).first()[0]
+    reported = (
+        lines.where("has_value")
+        .join(labels, "label")
+        .groupBy("country", "year")
+        .agg(F.countDistinct("indicator").alias("reported"))
+    )
+    every_year = F.explode(F.array(*map(F.lit, years)).cast("array<int>"))
+    grid = lines.select("country").distinct().select("country", every_year.alias("year"))
+    out = grid.join(reported, ["country", "year"], "left").select(
+        "country", "year", F.coalesce("reported", F.lit(0).cast("long")).alias("reported"), F.lit(indicators).cast("long").alias("indicators")
+    )
+    return out.withColumn("share", F.col("reported") / F.col("indicators"))
+
+
 def slug_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Slugs produced by two or more distinct labels, which silver merges."""
     labels = _label_lines(_feed(spark, tables_dir)).withColumn("slug", label_slug("label"))
@@ -793,8 +836,9 @@ def merge_files_in_arrival_order(
     line_no) among the stored row and the batch, so a late file with older
     exports changes nothing; because that rule is a maximum, merging a batch
     of files at once equals merging them one by one.  The merged-file list
-    is written before the version is committed and read only up to the last
-    committed version, so after a stop no file is applied twice or skipped.
+    is written before the version is committed, under an id that the commit
+    repeats, and a list without a commit does not count.  So after a stop no
+    file is applied twice or skipped.
     File names never pass through the driver.
     """
     table = VersionedTable(spark, root)
@@ -802,7 +846,8 @@ def merge_files_in_arrival_order(
     entries = table.commits()
     files = _file_times(feed).select("feed_file", "arrived_at")
     if entries and path_exists(spark, merged_path):
-        done = spark.read.parquet(merged_path).where(F.col("version") <= entries[-1]["version"])
+        committed = spark.createDataFrame([(entry["label"],) for entry in entries], "merge_id string")
+        done = spark.read.parquet(merged_path).join(committed, "merge_id", "left_semi")
         files = files.join(done.select("feed_file"), "feed_file", "left_anti")
     ranked = number_rows(files, ["arrived_at", "feed_file"], name="arrival_rank")
     pending = ranked.count()
@@ -812,19 +857,18 @@ def merge_files_in_arrival_order(
         per = -(-pending // max(1, merges))
         batches = ranked.select("feed_file", ((F.col("arrival_rank") - 1) / per).cast("int").alias("merge_no"))
         staged = f"{root}/_batches-{uuid.uuid4().hex[:8]}"
-        write_dataset(join_small(keyed, batches, "feed_file"), staged, partition_by=["merge_no"])
+        write_dataset(keyed.join(batches, "feed_file"), staged, partition_by=["merge_no"])
         lines = spark.read.parquet(staged)
         count = 0
         for k in range(-(-pending // per)):
             if stop_after is not None and count >= stop_after:
                 break
-            version = (entries[-1]["version"] if entries else 0) + 1
-            batch_files = batches.where(F.col("merge_no") == k).select("feed_file", F.lit(version).alias("version"))
+            merge_id = uuid.uuid4().hex
+            batch_files = batches.where(F.col("merge_no") == k).select("feed_file", F.lit(merge_id).alias("merge_id"))
             batch_files.write.mode("append").parquet(merged_path)
             batch = lines.where(F.col("merge_no") == k).drop("merge_no")
             stored = table.current(schema)
-            table.commit(latest_per_key(stored.unionByName(batch), OBSERVATION_KEY, NEWEST_ORDER), f"files-{version}")
-            entries = table.commits()
+            table.commit(latest_per_key(stored.unionByName(batch), OBSERVATION_KEY, NEWEST_ORDER), merge_id)
             count += 1
     current = table.current(schema).where(
         F.col("observation").isNotNull() & F.col("country").isNotNull() & F.col("year").isNotNull()

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,9 +20,9 @@ from vitalake.functions import trim_space
 from vitalake.operators import latest_per_key, number_rows, with_neighbors
 from vitalake.operators.upsert import VersionedTable
 from vitalake.session import new_workspace, read_table
-from vitalake.sources import read_dataset, read_snapshot, write_dataset, write_snapshot, write_snapshots
+from vitalake.sources import read_dataset, read_delimited, read_snapshot, write_dataset, write_snapshot, write_snapshots
 from vitalake.sources.lake import SNAPSHOT_COLUMN, Lake, as_date
-from vitalake.sources.readers import MissingDatasetError
+from vitalake.sources.readers import MissingDatasetError, read_dates, read_snapshots
 
 FEED_TABLE = "marketing_feed"
 DATASET = "marketing_campaign"
@@ -79,13 +80,25 @@ def bronze_snapshot(spark: SparkSession, feed: DataFrame, lake: Lake, run_date:
     return read_snapshot(spark, dataset, run_date)
 
 
+def land_delivery_file(spark: SparkSession, path: str, lake: Lake, run_date: dt.date, schema=None) -> DataFrame:
+    """Land a tab-delimited delivery as the bronze snapshot of ``run_date``; read it back.
+
+    The file has a header; types are inferred unless a schema is given.  Only
+    that date is overwritten.
+    """
+    dataset = lake.path("bronze", DATASET)
+    write_snapshot(read_delimited(spark, path, sep="\t", schema=schema), dataset, run_date, mode="overwrite")
+    return read_snapshot(spark, dataset, run_date)
+
+
 def silver_promote(spark: SparkSession, lake: Lake, run_date: dt.date) -> DataFrame:
     """Append the bronze snapshot of ``run_date``, unchanged, to its silver snapshot.
 
+    Each call adds a folder of its own to the date.
     Fails, leaving silver unchanged, when the bronze snapshot is missing.
     """
     bronze = read_snapshot(spark, lake.path("bronze", DATASET), run_date)
-    write_snapshot(bronze, lake.path("silver", DATASET), run_date, mode="append")
+    write_snapshot(bronze, lake.path("silver", DATASET), run_date, mode="append", run_id=f"promote-{uuid.uuid4().hex}")
     return read_snapshot(spark, lake.path("silver", DATASET), run_date)
 
 
@@ -117,9 +130,9 @@ def daily_backfill(
     Dates are processed in runs of ``dates_per_run`` consecutive dates; each
     run writes all its bronze snapshots in one job and promotes them to
     silver in a second, then records its dates.  A restarted backfill skips
-    recorded dates.  Silver snapshots of a run's dates are replaced rather
-    than appended, so a run interrupted after writing but before recording
-    is redone without duplicating rows.  Returns every silver snapshot,
+    recorded dates.  Rows are appended to silver in the backfill's own folder
+    of each date, so a run interrupted after writing but before recording is
+    redone without repeating its rows, and earlier promotions stay.  Returns every silver snapshot,
     with its date as ``snapshot_date``.
     """
     log = DateLog(spark, lake.path("silver", "_backfill_progress"))
@@ -136,11 +149,10 @@ def daily_backfill(
         bronze = lake.path("bronze", DATASET)
         silver = lake.path("silver", DATASET)
         write_snapshots(rows, bronze, "delivery_date", mode="overwrite")
-        promoted = spark.read.parquet(bronze).where(F.col(SNAPSHOT_COLUMN).isin(chunk))
-        write_snapshots(promoted, silver, SNAPSHOT_COLUMN, mode="overwrite")
+        write_snapshots(read_dates(spark, bronze, chunk), silver, SNAPSHOT_COLUMN, mode="overwrite", run_id="backfill")
         log.record(chunk)
         runs += 1
-    silver_rows = read_dataset(spark, lake.path("silver", DATASET))
+    silver_rows = read_snapshots(spark, lake.path("silver", DATASET))
     columns = [c for c in feed.columns if c != "delivery_date"]
     return silver_rows.select(SNAPSHOT_COLUMN, *columns)
 

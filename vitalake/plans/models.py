@@ -191,14 +191,26 @@ def response_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Donation models
 
-LAPSE_FEATURES = ["donations", "deferrals", "days_since_last", "tenure_days", "whole_blood_share", "mean_gap_days"]
+REGISTRY_FEATURES = ["registry_changes", "registered", "reminders"]
+LAPSE_FEATURES = [
+    "donations",
+    "deferrals",
+    "days_since_last",
+    "tenure_days",
+    "whole_blood_share",
+    "mean_gap_days",
+    *REGISTRY_FEATURES,
+]
 
 
-def donor_lapse_features(donations: DataFrame) -> DataFrame:
+def donor_lapse_features(donations: DataFrame, changes: DataFrame) -> DataFrame:
     """Per donor: history up to a cutoff ``LAPSE_DAYS`` before the last donation, and the label.
 
-    label = 1 when the donor gave again within ``LAPSE_DAYS`` after the
-    cutoff.  All features are aggregates per donor.
+    label = 1 when blood was collected from the donor within ``LAPSE_DAYS``
+    after the cutoff; a visit on which the donor was turned away does not
+    count.  The registry adds whether the donor was registered and had agreed
+    to reminders by the cutoff, and how often the record had changed.  All
+    features are aggregates per donor.
     """
     first = don.dedup_donations(donations).where(F.col("donor_id").isNotNull())
     last_day = first.agg(F.max(F.to_date("donated_at"))).first()[0]
@@ -211,9 +223,24 @@ def donor_lapse_features(donations: DataFrame) -> DataFrame:
         F.max(F.when(before, day)).alias("_last"),
         F.min(F.when(before, day)).alias("_first"),
         F.count(F.when(before & (F.col("donation_type") == "whole_blood"), 1)).alias("_whole"),
-        F.count(F.when(~before, 1)).alias("_after"),
+        F.count(F.when(~before & ~F.col("deferred"), 1)).alias("_after"),
+    )
+    known = (
+        changes.where(F.to_date("updated_at") <= cutoff)
+        .groupBy("donor_id")
+        .agg(
+            F.countDistinct("change_seq").cast("double").alias("registry_changes"),
+            F.max_by("op", "change_seq").alias("_op"),
+            F.max_by("sms_consent", "change_seq").alias("_sms"),
+        )
+        .select(
+            "donor_id",
+            "registry_changes",
+            (F.col("_op") != "D").cast("double").alias("registered"),
+            F.coalesce(F.col("_sms").cast("double"), F.lit(0.0)).alias("reminders"),
+        )
     )
-    per = per.where(F.col("donations") > 0)
+    per = per.where(F.col("donations") > 0).join(known, "donor_id", "left")
     return per.select(
         "donor_id",
         F.col("donations").cast("double").alias("donations"),
@@ -224,13 +251,16 @@ def donor_lapse_features(donations: DataFrame) -> DataFrame:
         (F.datediff("_last", "_first") / F.greatest(F.col("donations") - 1, F.lit(1))).cast("double").alias(
             "mean_gap_days"
         ),
+        *[F.coalesce(c, F.lit(0.0)).alias(c) for c in REGISTRY_FEATURES],
         (F.col("_after") > 0).cast("double").alias("label"),
     )
 
 
 def donor_lapse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each donor gives again within 180 days of the cutoff."""
-    feats = donor_lapse_features(read_table(spark, tables_dir, "donations")).persist()
+    feats = donor_lapse_features(
+        read_table(spark, tables_dir, "donations"), read_table(spark, tables_dir, "donor_changes")
+    ).persist()
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=LAPSE_FEATURES, outputCol="raw"),
@@ -249,15 +279,20 @@ def donor_lapse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Collected volume per state, blood group and day, missing days filled with 0."""
-    first = don.dedup_donations(read_table(spark, tables_dir, "donations")).where(~F.col("deferred"))
+    """Collected volume per state, blood group and day, missing days filled with 0.
+
+    Every series runs to the last day of the whole table.
+    """
+    donations = read_table(spark, tables_dir, "donations")
+    last_day = donations.agg(F.max(F.to_date("donated_at"))).first()[0]
+    first = don.dedup_donations(donations).where(~F.col("deferred"))
     fac = read_table(spark, tables_dir, "facilities").select("facility_id", "state")
-    rows = don.join_small(first, fac, "facility_id").select(
+    rows = first.join(fac, "facility_id").select(
         "state", don.blood_group_norm("blood_group").alias("blood_group"), F.to_date("donated_at").alias("day"), "volume_ml"
     ).where(F.col("blood_group").isNotNull())
     daily = rows.groupBy("state", "blood_group", "day").agg(F.coalesce(F.sum("volume_ml"), F.lit(0)).alias("volume"))
-    bounds = daily.groupBy("state", "blood_group").agg(F.min("day").alias("_a"), F.max("day").alias("_b"))
-    days = bounds.select("state", "blood_group", F.explode(F.sequence("_a", "_b")).alias("day"))
+    bounds = daily.groupBy("state", "blood_group").agg(F.min("day").alias("_a"))
+    days = bounds.select("state", "blood_group", F.explode(F.sequence("_a", F.lit(last_day))).alias("day"))
     return days.join(daily, ["state", "blood_group", "day"], "left").withColumn(
         "volume", F.coalesce("volume", F.lit(0)).cast("double")
     )

@@ -56,33 +56,10 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a Parquet table by name from a folder of tables.
-
-    A table stored as a few large row groups scans in as few tasks, which
-    would leave the per-row parsing before the first shuffle on one core.
-    Such a narrow scan is spread over the cluster's default parallelism; a
-    scan that already has that many splits (any large table) is left as it
-    is.  Filters and column pruning still reach the Parquet scan below the
-    spread.
-    """
-    return spread(spark.read.parquet(table_path(tables_dir, name)))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a narrow DataFrame over the default parallelism."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Read a Parquet table by name from a folder of tables."""
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
-def target_partitions(spark: SparkSession, df: DataFrame | None = None) -> int:
-    """Partition count for range-partitioned work.
-
-    The larger of the session's shuffle partition setting and the input's
-    own split count, so partitions stay near the input split size however
-    large the input grows.  The value only sizes tasks, never results.
-    """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    splits = df.rdd.getNumPartitions() if df is not None else 1
-    return max(1, configured, splits)
+def target_partitions(spark: SparkSession) -> int:
+    """Partition count for range-partitioned work: the session's shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -36,6 +36,8 @@ class Lake:
 
 
 SNAPSHOT_COLUMN = "snapshot_date"
+# Appends that can be redone each have a folder of this key inside their snapshot.
+RUN_COLUMN = "run_id"
 
 
 def as_date(value) -> dt.date:

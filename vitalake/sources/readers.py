@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vitalake.operators.joins import join_small
 from vitalake.operators.ordering import number_rows
-from vitalake.sources.lake import SNAPSHOT_COLUMN, as_date, snapshot_path
+from vitalake.sources.lake import RUN_COLUMN, SNAPSHOT_COLUMN, snapshot_path
 
 
 class MissingDatasetError(FileNotFoundError):
@@ -82,7 +81,7 @@ def read_delimited_lines(
     )
     numbered = number_rows(located, ["_vl_path", "_vl_block", "_vl_seq"], name="_vl_row")
     firsts = numbered.groupBy("_vl_path").agg(F.min("_vl_row").alias("_vl_first"))
-    joined = join_small(numbered, firsts, "_vl_path")
+    joined = numbered.join(firsts, "_vl_path")
     line = (F.col("_vl_row") - F.col("_vl_first") + 1).alias(line_col)
     return joined.select(file_col, line, *fields)
 
@@ -135,18 +134,22 @@ def read_partition(spark: SparkSession, root: str, key: str, value: str, schema=
 def read_snapshot(spark: SparkSession, dataset: str, run_date: dt.date) -> DataFrame:
     """Read the snapshot of ``run_date`` and no other; the date is not a column.
 
-    The dataset root is read with a filter on the date, so Catalyst prunes
-    every other date's folder.  A missing snapshot is an error.
+    Only that date's folder is listed.  A missing snapshot is an error.
     """
     if not _exists(spark, snapshot_path(dataset, run_date)):
         raise MissingDatasetError(f"snapshot not found: {snapshot_path(dataset, run_date)}")
-    df = spark.read.parquet(dataset)
-    return df.where(F.col(SNAPSHOT_COLUMN) == F.lit(as_date(run_date))).drop(SNAPSHOT_COLUMN)
+    return read_dates(spark, dataset, [run_date]).drop(SNAPSHOT_COLUMN)
+
+
+def read_dates(spark: SparkSession, dataset: str, dates: list[dt.date]) -> DataFrame:
+    """The snapshots of the given dates, listing no other folder, with their date as ``snapshot_date``."""
+    folders = [snapshot_path(dataset, day) for day in dates]
+    return spark.read.option("basePath", dataset).parquet(*folders).drop(RUN_COLUMN)
 
 
 def read_snapshots(spark: SparkSession, dataset: str) -> DataFrame:
     """Every snapshot of a dated dataset, with its date as ``snapshot_date``."""
-    return read_dataset(spark, dataset)
+    return read_dataset(spark, dataset).drop(RUN_COLUMN)
 
 
 def schema_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from pyspark.sql import functions as F
 
-from vitalake.sources.lake import SNAPSHOT_COLUMN, as_date, snapshot_path
+from vitalake.sources.lake import RUN_COLUMN, SNAPSHOT_COLUMN, as_date, snapshot_path
 
 
 def write_dataset(
@@ -42,26 +42,32 @@ def write_dataset(
     writer.format(fmt).save(path)
 
 
-def write_snapshots(df: DataFrame, dataset: str, date_col: str, mode: str = "overwrite") -> None:
+def write_snapshots(df: DataFrame, dataset: str, date_col: str, mode: str = "overwrite", run_id: str | None = None) -> None:
     """Write rows into the dated snapshots named by ``date_col``, in one job.
 
     ``overwrite`` replaces exactly the dates present in ``df`` (dynamic
     partition overwrite) and leaves other dates untouched; ``append`` adds
-    rows to those dates.  ``date_col`` is stored only in folder names.
+    rows to those dates.  ``date_col`` is stored only in folder names.  With a
+    ``run_id``, rows go to a folder of that run inside each date, so that
+    ``overwrite`` replaces only what the same run wrote before.
     """
     out = df.withColumnRenamed(date_col, SNAPSHOT_COLUMN).hint("rebalance", SNAPSHOT_COLUMN)
+    keys = [SNAPSHOT_COLUMN]
+    if run_id is not None:
+        out = out.withColumn(RUN_COLUMN, F.lit(run_id))
+        keys.append(RUN_COLUMN)
     (
         out.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(SNAPSHOT_COLUMN)
+        .partitionBy(*keys)
         .parquet(dataset)
     )
 
 
-def write_snapshot(df: DataFrame, dataset: str, run_date: dt.date, mode: str = "overwrite") -> str:
+def write_snapshot(df: DataFrame, dataset: str, run_date: dt.date, mode: str = "overwrite", run_id: str | None = None) -> str:
     """Write ``df`` as the snapshot of ``run_date``; other dates are untouched.
 
     Returns the snapshot's folder.
     """
-    write_snapshots(df.withColumn("_vl_date", F.lit(as_date(run_date))), dataset, "_vl_date", mode=mode)
+    write_snapshots(df.withColumn("_vl_date", F.lit(as_date(run_date))), dataset, "_vl_date", mode=mode, run_id=run_id)
     return snapshot_path(dataset, run_date)

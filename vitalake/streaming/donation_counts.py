@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from vitalake.operators import first_per_key, join_small
+from vitalake.operators import first_per_key
 from vitalake.operators.upsert import VersionedTable
 from vitalake.sources.readers import path_exists
 
@@ -43,12 +43,18 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_ro
     firsts = firsts.persist()
     new = firsts
     if path_exists(spark, receipts_path):
-        earlier = spark.read.parquet(receipts_path).where(F.col("batch_id") < batch_id).select("donation_id")
-        seen = join_small(earlier, firsts.select("donation_id"), "donation_id", how="left_semi")
+        # Receipts are sorted by donation_id, so the batch's id range skips most of their files.
+        low, high = firsts.agg(F.min("donation_id"), F.max("donation_id")).first()
+        earlier = spark.read.parquet(receipts_path).where(
+            (F.col("batch_id") < batch_id) & F.col("donation_id").between(F.lit(low), F.lit(high))
+        )
+        earlier = earlier.select("donation_id")
+        seen = earlier.join(firsts.select("donation_id"), "donation_id", how="left_semi")
         new = firsts.join(seen, "donation_id", "left_anti")
     new = new.withColumn("batch_id", F.lit(batch_id)).persist()
     (
-        new.write.mode("overwrite")
+        new.sortWithinPartitions("batch_id", "donation_id")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
         .parquet(receipts_path)

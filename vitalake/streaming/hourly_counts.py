@@ -31,6 +31,8 @@ def start_hourly_counts(
 ) -> StreamingQuery:
     """Count donations per facility and hour of ``donated_at``.
 
+    A donation sent again counts once: its id is remembered until the
+    watermark has passed it, after which a copy is too late to count.
     The watermark trails the largest event time seen by ``watermark``; an
     hour is finalised and appended once the watermark passes its end, and
     records for already finalised hours are dropped as too late.  State is
@@ -43,6 +45,7 @@ def start_hourly_counts(
     counts = (
         stream.withColumn("_vl_event", event)
         .withWatermark("_vl_event", watermark)
+        .dropDuplicatesWithinWatermark(["donation_id"])
         .groupBy(F.window("_vl_event", "1 hour"), "facility_id")
         .agg(F.count(F.lit(1)).alias("donations"))
         .select(
