@@ -26,8 +26,9 @@ from vitalake.llm.common import stored
 LEAST_SCORE = 0.6  # share of an item's own BM25 score that a passage must reach
 LEAST_OVERLAP = 0.8  # share of the shingles of question and answer that it must hold
 SHINGLE_WORDS = 5
-INDEX_ITEMS = 20_000  # items of one index; a larger benchmark is searched index by index
+INDEX_ITEMS = 4_000  # items of one index; a larger benchmark is searched index by index
 BLOCK = 64  # postings that share an upper bound
+RANGES = 128  # ranges of items for which whole passages are bounded first
 K1, B = 1.2, 0.75
 
 _WORD = re.compile(r"\w+")
@@ -60,7 +61,8 @@ class ItemIndex:
     """Inverted index of test items with an upper bound for each block of postings."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        items = sorted((i, text) for i, text in items if words_of(text))
+        # Items of like length stand together: their weights, and so the bounds of a range, are alike.
+        items = sorted(((i, text) for i, text in items if words_of(text)), key=lambda item: (len(words_of(item[1])), item))
         self.ids = [i for i, _ in items]
         self.parts = [question_and_answer(text) for _, text in items]
         counts = [Counter(words_of(text)) for _, text in items]
@@ -82,7 +84,13 @@ class ItemIndex:
         self.items = [[i for i, _ in p] for p in postings.values()]
         self.weights = [[w for _, w in p] for p in postings.values()]
         self.block_max = [[max(w[i : i + BLOCK]) for i in range(0, len(w), BLOCK)] for w in self.weights]
-        self.most = np.array([max(b) for b in self.block_max] + [0.0])
+        self.most = [max(b) for b in self.block_max]
+        # The largest weight of each term in each range of items; the last row is for other words.
+        self.range_max = np.zeros((len(postings) + 1, RANGES), "float32")
+        for t, posting in enumerate(postings.values()):
+            for item, weight in posting:
+                k = item * RANGES // len(items)
+                self.range_max[t, k] = max(self.range_max[t, k], weight)
 
     def search(self, terms: list[int], least: float) -> Iterator[tuple[int, float]]:
         """All items that score at least ``least`` for a set of terms: (item, score)."""
@@ -121,19 +129,25 @@ class ItemIndex:
         """Items found in a text: item -> (score, question overlap, answer overlap), the best passage's."""
         words = words_of(text)
         found: dict[int, tuple[float, float, float]] = {}
+        if not words or not self.ids:
+            return found
         terms = np.fromiter(map(self.terms.get, words, repeat(-1)), "int64", len(words))
-        # Passages of twice the longest item's words, half overlapping: each item lies whole in one.
+        # Passages are pairs of neighbouring stretches, each as long as the longest item: every item lies whole in one.
         step = self.longest
-        bounds = np.r_[0.0, np.cumsum(self.most[terms])]
-        starts = np.arange(0, max(1, len(words) - step), step)
-        ends = np.minimum(starts + 2 * step, len(words))
-        for k in np.flatnonzero(bounds[ends] - bounds[starts] >= least - 1e-9):
-            known = np.unique(terms[starts[k] : ends[k]])
-            known = known[known >= 0]
-            if self.most[known].sum() < least - 1e-9:
-                continue
-            passage = words[starts[k] : ends[k]]
-            for item, score in self.search(known.tolist(), least - 1e-9):
+        known = np.flatnonzero(terms >= 0)
+        pairs = np.unique((known // step) * len(self.terms) + terms[known])  # a term counts once in a stretch
+        stretch, term = np.divmod(pairs, len(self.terms))
+        first = np.searchsorted(stretch, np.arange(-(-len(words) // step) + 1))
+        bounds = np.add.reduceat(self.range_max[np.r_[term, -1]], first[:-1], axis=0)
+        bounds[first[:-1] == first[1:]] = 0
+        if len(bounds) > 1:
+            bounds = bounds[:-1] + bounds[1:]
+        for k in np.flatnonzero(bounds.max(axis=1) >= least - 1e-5):
+            inside = np.unique(term[first[k] : first[min(k + 2, len(first) - 1)]])
+            if self.range_max[inside].sum(axis=0).max() < least - 1e-5:
+                continue  # only terms that stand in both stretches brought it this far
+            passage = words[k * step : (k + 2) * step]
+            for item, score in self.search(inside.tolist(), least - 1e-9):
                 shares = tuple(overlap(part, passage) for part in self.parts[item])
                 if min(shares) >= least_overlap:
                     found[item] = max(found.get(item, (0.0, 0.0, 0.0)), (score, *shares))
