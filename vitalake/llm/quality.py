@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from vitalake.llm.common import stored
 
-SAMPLE_ROWS = 20_000  # labelled documents that the model is fitted on, at most
+SAMPLE_ROWS = 10_000  # labelled documents that the model is fitted on, at most
 LEAST_DOCS = 8  # sampled documents that a feature must occur in
 LEAST_SIGNAL = 5.0  # standard errors by which the mean grade of its documents must be lower
 TOP_GRADE = 2
@@ -53,7 +53,7 @@ def features(text: str | None) -> np.ndarray:
         repeats = sum(map(eq, tokens, islice(tokens, 1, None)))
         found.add(crc32(b"repeats %d" % repeats.bit_length(), 2))
         found.add(crc32(b"recurrence %d" % (len(tokens) // len(distinct)).bit_length(), 2))
-    return np.fromiter(found, "int64", len(found))
+    return np.fromiter(found, "uint32", len(found))
 
 
 def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
@@ -134,19 +134,19 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Ordina
 
     def featurize(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"grade": batch["grade"], "features": [features(t) for t in batch["text"]]})
+            yield pd.DataFrame({"grade": batch["grade"], "features": [features(t).tobytes() for t in batch["text"]]})
 
     sample = (
         docs.where("text is not null")
         .select("doc_id", "text")
         .join(F.broadcast(graded), "doc_id")
         .select("grade", "text")
-        .mapInPandas(featurize, "grade int, features array<long>")
+        .mapInPandas(featurize, "grade int, features binary")
         .toPandas()
     )
     if sample.empty:
         return None
-    return fit([np.asarray(f, "int64") for f in sample["features"]], sample["grade"].to_numpy())
+    return fit([np.frombuffer(f, "uint32") for f in sample["features"]], sample["grade"].to_numpy())
 
 
 def _score(model):
