@@ -19,6 +19,7 @@ from vitalake.session import new_workspace, table_path
 # Members of one key that are compared in one go; a larger key is cut into
 # pieces of this many members, and every pair of pieces is compared.
 PIECE = 1024
+SLICES = 4096  # parts into which the rows of one key are dealt for a lookup
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -37,6 +38,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_looked_up(rows: DataFrame, entries: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Left join ``rows`` with ``entries``, which has at most one row per ``key``.
+
+    The rows of a key are dealt into slices by ``row_id``, and each slice gets
+    its own copy of the entry, so neither a frequent key nor rows without a
+    key meet in one task.
+    """
+    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(row_id), F.lit(SLICES)))
+    copies = sliced.select(key, "_slice").distinct().join(entries, key)
+    return sliced.join(copies, [key, "_slice"], "left").drop("_slice")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Close links into groups: (a, b) -> (node, component).
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.llm.common import stored
+from vitalake.llm.common import stored, with_looked_up
 from vitalake.session import new_workspace
 
 LEAST_REVISIT_BYTES = 100  # smaller payloads are always written in full
@@ -60,8 +60,16 @@ def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = LEAST
     pages = pages.where("page_id is not null").select(F.col("page_id").cast("long").alias("page_id"), "url", html.alias("html"))
     size, digest = F.octet_length("html"), F.sha2(F.col("html").cast("binary"), 256)
     marks = stored(pages.select("page_id", size.alias("size"), digest.alias("digest")), "page-digests")
-    first = marks.where(F.col("size") >= least_revisit_bytes).groupBy("digest").agg(F.min("page_id").alias("first"))
-    marked = marks.join(first, "digest", "left").select("page_id", "digest", F.coalesce("first", "page_id").alias("first"))
+    first = (
+        marks.where(F.col("size") >= least_revisit_bytes)
+        .groupBy("digest")
+        .agg(F.min("page_id").alias("first"), F.max("page_id").alias("last"))
+        .where("first <> last")
+        .drop("last")
+    )
+    marked = with_looked_up(marks, first, "digest", "page_id").select(
+        "page_id", "digest", F.coalesce("first", "page_id").alias("first")
+    )
     uri = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     capture = _id("capture", F.col("page_id").cast("string"), F.col("digest"))
     original = _id("capture", F.col("first").cast("string"), F.col("digest"))
@@ -170,18 +178,22 @@ def assemble_captures(records: DataFrame) -> DataFrame:
             F.col("concurrent_to").alias("capture_id"), F.struct("record_id", "block").alias(kind)
         )
 
+    responses = unique.where("record_type in ('response', 'revisit')").withColumn("capture_id", F.col("record_id"))
+    originals = (
+        responses.where("record_type = 'response'")
+        .join(part("metadata"), "capture_id", "left")
+        .select(
+            F.col("capture_id").alias("refers_to"),
+            F.struct("capture_id", "metadata", "payload_bytes").alias("original"),
+        )
+    )
     response = F.struct("record_id", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload")
-    captures = (
-        unique.where("record_type in ('response', 'revisit')")
-        .select(F.col("record_id").alias("capture_id"), "uri", response.alias("response"))
+    return (
+        with_looked_up(responses, originals, "refers_to", "record_id")
+        .select("capture_id", "uri", response.alias("response"), "original")
         .join(part("request"), "capture_id", "left")
         .join(part("metadata"), "capture_id", "left")
     )
-    originals = captures.where("response.record_type = 'response'").select(
-        F.col("capture_id").alias("original_id"),
-        F.struct("capture_id", "metadata", F.col("response.payload_bytes").alias("payload_bytes")).alias("original"),
-    )
-    return captures.join(originals, F.col("response.refers_to") == F.col("original_id"), "left").drop("original_id")
 
 
 def archive_round_trip(pages: DataFrame) -> DataFrame:
