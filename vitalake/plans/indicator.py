@@ -37,7 +37,7 @@ from vitalake.plans import sql_text as q
 from vitalake.session import new_workspace, read_table
 from vitalake.operators.ordering import count_before
 from vitalake.operators.upsert import VersionedTable
-from vitalake.sources import read_dataset, read_delimited_lines, read_headerless, read_partition, write_dataset
+from vitalake.sources import read_dataset, read_delimited_lines, read_headerless, read_partition, write_dataset, write_routed
 from vitalake.sources.lake import Lake
 from vitalake.sources.readers import MissingDatasetError, partition_exists, path_exists
 
@@ -331,7 +331,8 @@ def gold_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _gold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gold_build(spark, tables_dir)
+    """The rows of gold, worked out from the landed lines without writing the layers."""
+    return gold_rows(silver_rows(_feed(spark, tables_dir)))
 
 
 def point_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -512,48 +513,45 @@ def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_file_rows(feed: DataFrame) -> DataFrame:
     """Late files of a feed and how many later exports overtook each.
 
-    A file j overtakes a late file i when e_j > e_i and a_j < a_i (e export,
-    a arrival).  Split the candidates by where e_j falls:
-
-    * e_j <= a_i: j was exported inside i's delay window, so candidates come
-      from an equi-join on export day over the days of that window (a
-      bucketed range join bounded by the delay), then an exact filter;
-    * e_j > a_i: then a_j < a_i < e_j, so j was recorded as arriving before
-      its export, and the count is #{a_j < a_i} - #{e_j <= a_i} over such
-      files, two one-dimensional counts from global numberings.
-
-    No pair of files is compared outside a delay window.  The second part
-    runs only when such files exist (a one-row probe).
+    A file overtakes a late one if it was exported later and arrived earlier.
+    With files ranked from the newest export on, the later exports of a file
+    are the first ranks, and those are made up of a few blocks whose lengths
+    are powers of two.  Every file is listed once for each length, in order of
+    block and arrival, so a place in that order tells how many files of a
+    block arrived before.  No two files are compared with each other.
     """
-    files = _file_times(feed).persist()
-    delay = _hours_between("exported_at", "arrived_at")
-    late = files.withColumn("delay_hours", delay).where(F.col("delay_hours") > 24)
-    windows = late.select(
-        F.col("feed_file").alias("_vl_i"),
-        F.col("exported_at").alias("_vl_ie"),
-        F.col("arrived_at").alias("_vl_ia"),
-        F.explode(F.sequence(F.to_date("exported_at"), F.to_date("arrived_at"))).alias("_vl_day"),
+    ranked = number_rows(
+        _file_times(feed).where("exported_at is not null and arrived_at is not null"),
+        [F.desc("exported_at"), "feed_file"],
+        name="_vl_rank",
+    )
+    n_files = ranked.count()
+    lengths = F.explode(F.sequence(F.lit(0), F.lit(max(0, n_files.bit_length() - 1))))
+    listed = ranked.withColumn("_vl_bits", lengths).select(
+        F.struct("_vl_bits", F.expr("shiftright(_vl_rank - 1, _vl_bits)").alias("block"), "arrived_at").alias("_vl_place")
     )
-    candidates = files.withColumn("_vl_day", F.to_date("exported_at"))
-    inside = (
-        windows.join(candidates, "_vl_day")
-        .where(
-            (F.col("exported_at") > F.col("_vl_ie"))
-            & (F.col("exported_at") <= F.col("_vl_ia"))
-            & (F.col("arrived_at") < F.col("_vl_ia"))
+    later = ranked.groupBy("exported_at").agg((F.min("_vl_rank") - 1).alias("_vl_later"))
+    late = ranked.withColumn("delay_hours", _hours_between("exported_at", "arrived_at")).where("delay_hours > 24")
+    blocks = (
+        late.join(later, "exported_at")
+        .withColumn("_vl_bits", lengths)
+        .withColumn("_vl_blocks", F.expr("shiftright(_vl_later, _vl_bits)"))
+        .where("_vl_blocks % 2 = 1")
+        .select(
+            F.struct("feed_file", "_vl_bits", (F.col("_vl_blocks") - 1).alias("block")).alias("_vl_part"),
+            F.struct("_vl_bits", (F.col("_vl_blocks") - 1).alias("block"), "arrived_at").alias("_vl_place"),
         )
-        .groupBy("_vl_i")
-        .agg(F.count(F.lit(1)).alias("_vl_inside"))
     )
-    out = late.join(inside, late["feed_file"] == inside["_vl_i"], "left")
-    overtaken = F.coalesce("_vl_inside", F.lit(0))
-    reversed_files = files.where(F.col("arrived_at") < F.col("exported_at"))
-    if reversed_files.limit(1).count() > 0:
-        arrived_before = count_before(late, "feed_file", "arrived_at", reversed_files, "arrived_at", strict=True, name="_vl_a")
-        exported_by = count_before(late, "feed_file", "arrived_at", reversed_files, "exported_at", strict=False, name="_vl_e")
-        out = out.join(arrived_before, "feed_file", "left").join(exported_by, "feed_file", "left")
-        overtaken = overtaken + F.coalesce("_vl_a", F.lit(0)) - F.coalesce("_vl_e", F.lit(0))
-    return out.select("feed_file", "exported_at", "arrived_at", "delay_hours", overtaken.cast("long").alias("overtaken_by"))
+    # Listed ahead of a block are all files for each shorter length, and the blocks before it.
+    ahead = F.expr(f"_vl_part._vl_bits * {n_files}L + shiftleft(_vl_part.block, _vl_part._vl_bits)")
+    overtaken = (
+        count_before(blocks, "_vl_part", "_vl_place", listed, "_vl_place", name="_vl_before")
+        .groupBy("_vl_part.feed_file")
+        .agg(F.sum(F.col("_vl_before") - ahead).alias("overtaken_by"))
+    )
+    return late.join(overtaken, "feed_file", "left").select(
+        "feed_file", "exported_at", "arrived_at", "delay_hours", F.coalesce("overtaken_by", F.lit(0)).cast("long").alias("overtaken_by")
+    )
 
 
 def file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -690,25 +688,11 @@ def validation_status(feed: DataFrame) -> DataFrame:
     return feed.withColumn("status", status)
 
 
-def route_lines(spark: SparkSession, feed: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write valid lines to the clean dataset and the rest, with their reason, to quarantine.
-
-    The status is computed once and checkpointed, so both writes see the
-    same rows.  Returns (feed_file, line_no, status) of both datasets as
-    read back.
-    """
-    checked = validation_status(feed).checkpoint(eager=True)
-    write_dataset(checked.where(F.col("status") == "valid").drop("status"), clean_path)
-    write_dataset(checked.where(F.col("status") != "valid"), quarantine_path)
-    clean = read_dataset(spark, clean_path).select("feed_file", "line_no", F.lit("valid").alias("status"))
-    held = read_dataset(spark, quarantine_path).select("feed_file", "line_no", "status")
-    return clean.unionByName(held)
-
-
 def validation_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate every feed line into a clean dataset and a quarantine."""
     lake, feed = _layers(spark, tables_dir, "indicator-validation")
-    return route_lines(spark, feed, lake.path("silver", "indicator_clean"), lake.path("silver", "indicator_quarantine"))
+    routed = write_routed(validation_status(feed), lake.path("silver", "indicator_checked"))
+    return routed.select("feed_file", "line_no", "status")
 
 
 # --- yearly vaccine series per country --------------------------------------

@@ -20,7 +20,7 @@ from vitalake.functions import trim_space
 from vitalake.operators import latest_per_key, number_rows, with_neighbors
 from vitalake.operators.upsert import VersionedTable
 from vitalake.session import new_workspace, read_table
-from vitalake.sources import read_dataset, read_delimited, read_snapshot, write_dataset, write_snapshot, write_snapshots
+from vitalake.sources import read_delimited, read_snapshot, write_routed, write_snapshot, write_snapshots
 from vitalake.sources.lake import SNAPSHOT_COLUMN, Lake, as_date
 from vitalake.sources.readers import MissingDatasetError, read_dates, read_snapshots
 
@@ -343,14 +343,8 @@ def quality_status(feed: DataFrame) -> DataFrame:
 def quality_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route valid records to a clean dataset and the rest, with a reason, to quarantine."""
     lake = Lake.under(new_workspace(spark, "marketing-quality"))
-    checked = quality_status(_feed(spark, tables_dir)).checkpoint(eager=True)
-    clean_path, held_path = lake.path("silver", "marketing_clean"), lake.path("silver", "marketing_quarantine")
-    write_dataset(checked.where(F.col("status") == "valid").drop("status"), clean_path)
-    write_dataset(checked.where(F.col("status") != "valid"), held_path)
-    keys = ["customer_id", "delivery_date", "extracted_at"]
-    clean = read_dataset(spark, clean_path).select(*keys, F.lit("valid").alias("status"))
-    held = read_dataset(spark, held_path).select(*keys, "status")
-    return clean.unionByName(held)
+    routed = write_routed(quality_status(_feed(spark, tables_dir)), lake.path("silver", "marketing_checked"))
+    return routed.select("customer_id", "delivery_date", "extracted_at", "status")
 
 
 def income_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:

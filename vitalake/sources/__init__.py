@@ -11,7 +11,7 @@ from vitalake.sources.readers import (
     infer_schema,
     schema_rows,
 )
-from vitalake.sources.writers import write_dataset, write_snapshot, write_snapshots
+from vitalake.sources.writers import write_dataset, write_routed, write_snapshot, write_snapshots
 from vitalake.sources.lake import Lake, snapshot_path
 
 __all__ = [
@@ -25,6 +25,7 @@ __all__ = [
     "infer_schema",
     "schema_rows",
     "write_dataset",
+    "write_routed",
     "write_snapshot",
     "write_snapshots",
     "Lake",

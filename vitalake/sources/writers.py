@@ -42,6 +42,17 @@ def write_dataset(
     writer.format(fmt).save(path)
 
 
+def write_routed(checked: DataFrame, path: str) -> DataFrame:
+    """Write rows whose ``status`` is ``valid`` apart from the others; return both as read back.
+
+    Valid rows go to the folder ``dataset=clean`` and the rest to
+    ``dataset=quarantine``, in one pass and without a shuffle.
+    """
+    routed = checked.withColumn("dataset", F.when(F.col("status") == "valid", "clean").otherwise("quarantine"))
+    routed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("dataset").parquet(path)
+    return routed.sparkSession.read.schema(routed.schema).parquet(path)
+
+
 def write_snapshots(df: DataFrame, dataset: str, date_col: str, mode: str = "overwrite", run_id: str | None = None) -> None:
     """Write rows into the dated snapshots named by ``date_col``, in one job.
 

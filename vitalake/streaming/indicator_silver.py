@@ -3,27 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from vitalake.plans.indicator import SILVER_SCHEMA, silver_rows
 
-# Tasks sharing one indicator's rows in a micro-batch.
-SALTS = 4
-
-
-def salted_silver(lines: DataFrame) -> DataFrame:
-    """Silver rows grouped on (OBSERVATION, salt) for writing.
-
-    The salt is a hash of the whole landed line, so it is stable on retry.
-    Each indicator is written by at most ``SALTS`` tasks per micro-batch
-    (few files), and an indicator holding most rows still spreads.
-    """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in lines.columns]), F.lit(SALTS)).alias("_vl_salt")
-    rows = silver_rows(lines.select("*", salt), keep=("_vl_salt",))
-    return rows.repartition("OBSERVATION", "_vl_salt").drop("_vl_salt")
-
 
 def start_silver_stream(
     spark: SparkSession,
@@ -40,11 +24,13 @@ def start_silver_stream(
     micro-batch.  The Parquet file sink appends partitioned by OBSERVATION
     and commits each batch in its metadata log together with the source
     offsets in ``checkpoint``, so a restart resumes without losing or
-    repeating a line.
+    repeating a line.  Rows are rebalanced on OBSERVATION first: adaptive
+    execution gives a small indicator one file and splits a large one by size.
     """
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
     writer = (
-        salted_silver(stream)
+        silver_rows(stream)
+        .hint("rebalance", "OBSERVATION")
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .partitionBy("OBSERVATION")
