@@ -2,7 +2,7 @@ import random
 
 import pandas as pd
 
-from vitalake.llm.common import connected_components, members_of_keys
+from vitalake.llm.common import connected_components, members_of_keys, with_looked_up
 
 
 def test_components_of_chains_and_stars(spark):
@@ -25,3 +25,11 @@ def test_every_pair_of_a_key_meets_across_batches_and_pieces():
         assert len(members) <= 10
         met |= {(key, a, b) for a in members for b in members if a < b}
     assert met == {(4, a, b) for a in range(23) for b in range(a + 1, 23)} | {(5, 1, 2)}
+
+
+def test_lookup_keeps_every_row_once(spark):
+    rows = spark.createDataFrame([(i, None if i % 3 == 0 else i % 3) for i in range(300)], "id long, ref long")
+    entries = spark.createDataFrame([(1, "one"), (5, "unused")], "ref long, name string")
+    found = {r["id"]: r["name"] for r in with_looked_up(rows, entries, "ref", "id").collect()}
+    assert found == {i: "one" if i % 3 == 1 else None for i in range(300)}
+    assert with_looked_up(rows, entries, "ref", "id").count() == 300
