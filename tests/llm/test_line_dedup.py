@@ -62,3 +62,10 @@ def test_texts_without_repeats(make_docs):
     other = "another line of sufficient length"
     assert rows == {0: (first, len(first)), 2: (other, len(other)), 3: (None, None), 4: ("", 0), 5: ("ok\nok", 5)}
     assert drop_repeated_lines(make_docs([])).count() == 0
+
+
+def test_copies_leave_no_short_lines_behind(make_docs):
+    text = "Contents\na line that is long enough to count\n\n- end"
+    texts = [text, text, text + "\nnew here", "- end", "Contents\nanother line of sufficient length"]
+    rows = {r["doc_id"]: r["text"] for r in drop_repeated_lines(make_docs(texts)).collect()}
+    assert rows == {0: text, 2: "Contents\n\n- end\nnew here", 3: texts[3], 4: texts[4]}

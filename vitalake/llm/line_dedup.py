@@ -212,13 +212,23 @@ def _without_repeats(texts: pd.Series, kept: pd.Series) -> pd.Series:
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """Remove repeated and nearly repeated lines, all but the first of each group.
 
-    Documents that had text and have none left are dropped: all they held
-    stands in earlier documents.  Columns stay as they are; ``n_chars``, if
-    there, follows the new text.
+    Lines under ``LEAST_CHARS`` characters stay in documents that stay.  A
+    document is dropped if it had longer lines, none of them stays, and each
+    of its short lines also stands in an earlier document.  Columns stay as
+    they are; ``n_chars``, if there, follows the new text.
     """
     kept = kept_lines(docs).groupBy("doc_id").agg(F.collect_list("line_no").alias("_kept_lines"))
-    cleaned = docs.join(kept, "doc_id", "left").withColumn("_text", _without_repeats("text", "_kept_lines"))
-    cleaned = cleaned.where("text is null or text = '' or trim(_text) <> ''").withColumn("text", F.col("_text"))
+    short = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).where(
+        (F.char_length("line") < LEAST_CHARS) & (F.trim("line") != "")
+    )
+    new_short = short.groupBy("line").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
+    long_lines = F.exists(F.split("text", "\n"), lambda line: F.char_length(line) >= LEAST_CHARS)
+    cleaned = (
+        docs.join(kept, "doc_id", "left")
+        .join(new_short.withColumn("_new_short", F.lit(True)), "doc_id", "left")
+        .where(F.coalesce(~long_lines, F.lit(True)) | F.expr("_kept_lines is not null or _new_short"))
+        .withColumn("text", _without_repeats("text", "_kept_lines"))
+    )
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         cleaned = cleaned.withColumn("n_chars", F.char_length("text").cast(kind))
