@@ -1,6 +1,15 @@
 import random
 
-from vitalake.llm.line_dedup import LEAST_CHARS, drop_repeated_lines, duplicate_line_report, kept_lines, segment_keys, within_edits
+from vitalake.llm.line_dedup import (
+    LEAST_CHARS,
+    drop_repeated_lines,
+    duplicate_line_report,
+    kept_lines,
+    segment_keys,
+    within_edits,
+    within_word_edits,
+    word_keys,
+)
 
 
 def edit_distance(a, b):
@@ -69,3 +78,27 @@ def test_copies_leave_no_short_lines_behind(make_docs):
     texts = [text, text, text + "\nnew here", "- end", "Contents\nanother line of sufficient length"]
     rows = {r["doc_id"]: r["text"] for r in drop_repeated_lines(make_docs(texts)).collect()}
     assert rows == {0: text, 2: "Contents\n\n- end\nnew here", 3: texts[3], 4: texts[4]}
+
+
+def test_word_edits_and_keys():
+    draw = random.Random(6)
+    words = [b"w%d" % i for i in range(30)]
+    for _ in range(3000):
+        a = draw.choices(words, k=draw.randint(5, 90))
+        b = list(a)
+        for _ in range(draw.randint(0, len(a) // 14 + 1)):
+            at = draw.randrange(len(b))
+            b[at : at + draw.randint(0, 1)] = draw.choices(words, k=draw.randint(0, 1))
+        limit = max(len(a), len(b)) // 14
+        near = limit > 0 and edit_distance(a, b) <= limit
+        assert within_word_edits(a, b) == near
+        assert not near or set(word_keys(a)) & set(word_keys(b))
+
+
+def test_long_lines_may_differ_in_more_words(make_docs):
+    words = [f"word{i}" for i in range(60)]
+    near, far = list(words), list(words)
+    near[5:50:15] = ["replaced", "by", "others"]
+    far[5:50:5] = ["many"] * 9
+    texts = [" ".join(words), " ".join(near), " ".join(far), " ".join(words[:12]), " ".join(["another", *words[1:12]])]
+    assert {r["doc_id"] for r in kept_lines(make_docs(texts)).collect()} == {0, 2, 3, 4}

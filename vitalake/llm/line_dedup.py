@@ -1,16 +1,26 @@
 """Near-duplicate lines across documents.
 
+Two lines are nearly equal if one becomes the other by ``MAX_EDITS`` inserted,
+deleted or replaced characters, or by one such word for every
+``WORDS_PER_EDIT`` words of the longer line.  So the limit grows with the line.
+
 Two lines within ``MAX_EDITS`` edits share at least one of the segments into
 which one of them is cut, if there is one segment more than edits.  Every line
 gives a key for each of its segments, and for each substring of the right
 length that could match a segment of a line as long or slightly shorter.
+
+Words are cut into segments in the same way as long as few word edits are
+allowed.  ``LONG_EDITS`` or more leave a run of at least ``SHARED_WORDS`` equal
+words.  Of any three neighbouring shingles in such a run the one with the
+smallest hash is a key of both lines, so keys grow only as fast as lines do.
+
 Lines that meet on a key are compared by a banded bit-parallel edit distance.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate, groupby
 
 import numpy as np
 import pandas as pd
@@ -22,11 +32,17 @@ from xxhash import xxh64_intdigest
 from vitalake.llm.common import connected_components, members_of_keys, merge_labels, shared_keys, stored
 
 MAX_EDITS = 2
+WORDS_PER_EDIT = 14
+LONG_EDITS = 3  # word edits from which shingles give fewer keys than segments
+SHARED_WORDS = -(LONG_EDITS * (WORDS_PER_EDIT - 1) // -(LONG_EDITS + 1))  # more edits leave longer runs
+SHINGLE_WORDS = SHARED_WORDS - 2  # so that a run holds three shingles
 LEAST_CHARS = 20  # shorter lines are headings, list marks and the like: they always stay
 HELD = 1_000_000  # lines that a task remembers, so that it sends the keys of a common line once
 
 
-def segment_keys(line: str, edits: int = MAX_EDITS) -> Iterator[int]:
+def segment_keys(
+    line: Sequence, edits: int = MAX_EDITS, encode: Callable[[Sequence], bytes] = str.encode
+) -> Iterator[int]:
     """Keys of a line's segments and of the substrings that may match one."""
     size = len(line)
     for shorter in range(edits + 1):
@@ -39,10 +55,27 @@ def segment_keys(line: str, edits: int = MAX_EDITS) -> Iterator[int]:
             high = min(size - width, cuts[i] + i, cuts[i] + shorter + (edits - i))
             seed = length * (edits + 1) + i
             for at in range(low, high + 1):
-                yield xxh64_intdigest(line[at : at + width].encode(), seed)
+                yield xxh64_intdigest(encode(line[at : at + width]), seed)
+
+
+def shingle_keys(words: list[bytes]) -> set[int]:
+    """The smallest hash of every three neighbouring word shingles."""
+    joined = b" ".join(words)
+    ends = list(accumulate(len(w) + 1 for w in words))
+    hashes = [xxh64_intdigest(joined[a : b - 1]) for a, b in zip([0, *ends], ends[SHINGLE_WORDS - 1 :])]
+    return set(map(min, hashes, hashes[1:], hashes[2:]))
 
 
-def _shared_start(a: str, b: str) -> int:
+def word_keys(words: list[bytes]) -> Iterator[int]:
+    """Keys that two lines share if they are within the word edits of the longer one."""
+    for edits in range(1, LONG_EDITS):
+        if edits * (WORDS_PER_EDIT - 1) <= len(words) < (edits + 1) * WORDS_PER_EDIT:
+            yield from segment_keys(words, edits, b" ".join)
+    if len(words) >= LONG_EDITS * (WORDS_PER_EDIT - 1):
+        yield from shingle_keys(words)
+
+
+def _shared_start(a: Sequence, b: Sequence) -> int:
     low, high = 0, min(len(a), len(b))
     while low < high:
         half = (low + high + 1) // 2
@@ -53,7 +86,7 @@ def _shared_start(a: str, b: str) -> int:
     return low
 
 
-def within_edits(a: str, b: str, edits: int = MAX_EDITS) -> bool:
+def within_edits(a: Sequence, b: Sequence, edits: int = MAX_EDITS) -> bool:
     """True if ``a`` becomes ``b`` by at most ``edits`` insertions, deletions or replacements.
 
     ``reached[k]`` has a bit for each diagonal of the band that a path with k
@@ -85,6 +118,13 @@ def within_edits(a: str, b: str, edits: int = MAX_EDITS) -> bool:
     return bool(reached[edits] >> (len(a) - len(b) + edits) & 1)
 
 
+def within_word_edits(a: list[bytes], b: list[bytes]) -> bool:
+    """True if the words ``a`` become ``b`` by one edit for every ``WORDS_PER_EDIT`` words of the longer."""
+    edits = max(len(a), len(b)) // WORDS_PER_EDIT
+    # Each word that only one of them has takes an edit.
+    return edits > 0 and len(set(a).difference(b)) <= edits and within_edits(a, b, edits)
+
+
 def _keys(edits: int, least_chars: int):
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
@@ -100,6 +140,7 @@ def _keys(edits: int, least_chars: int):
                     seen.add(member)
                     before = len(keys)
                     keys.extend(segment_keys(line, edits))
+                    keys.extend(word_keys(line.encode().split()))
                     members.append(member)
                     sizes.append(len(keys) - before)
             if len(seen) > HELD:
@@ -115,21 +156,22 @@ def _keys(edits: int, least_chars: int):
 
 
 def _groups(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    piece = 0
-    for key, members in members_of_keys(batches):
-        piece += 1
-        yield pd.DataFrame({"key": key, "piece": piece, "member": members})
+    for _, members in members_of_keys(batches):
+        # Named by its members, so that lines that share many keys are compared once.
+        yield pd.DataFrame({"group": np.uint64(xxh64_intdigest(members.tobytes())).view("int64"), "member": members})
 
 
 def _links(edits: int):
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (row for b in batches for row in zip(b["key"], b["piece"], b["digest"], b["line"]))
-        for _, group in groupby(rows, key=lambda row: row[:2]):
-            lines = [row[2:] for row in group]
+        rows = (row for b in batches for row in zip(b["group"], b["digest"], b["line"]))
+        for _, group in groupby(rows, key=lambda row: row[0]):
+            lines = [(digest, line, line.encode().split()) for _, digest, line in group]
             labels = np.arange(len(lines))
-            for i, (_, line) in enumerate(lines):
+            for i, (_, line, words) in enumerate(lines):
                 for j in range(i):
-                    if labels[i] != labels[j] and within_edits(line, lines[j][1], edits):
+                    if labels[i] != labels[j] and (
+                        within_edits(line, lines[j][1], edits) or within_word_edits(words, lines[j][2])
+                    ):
                         labels = merge_labels(labels, np.array([i]), np.array([j]))
             linked = np.flatnonzero(labels != np.arange(len(lines)))
             if len(linked):
@@ -143,7 +185,8 @@ def _links(edits: int):
 def kept_lines(docs: DataFrame, edits: int = MAX_EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
     """The first line of each group of equal or nearly equal lines: doc_id, line_no.
 
-    Lines are linked if they are within ``edits`` edits; groups follow links.
+    Lines are linked if they are within ``edits`` edits, or within the word
+    edits that their length allows; groups follow links.
     First means the smallest doc_id, then the smallest line number (from 0).
     Lines under ``least_chars`` characters are in no group and not returned.
     Null and empty texts have no lines.  Other columns are not read.
@@ -161,13 +204,13 @@ def kept_lines(docs: DataFrame, edits: int = MAX_EDITS, least_chars: int = LEAST
         "lines",
     )
     keys = texts.select("text").mapInPandas(_keys(edits, least_chars), "key long, member long")
-    groups = stored(shared_keys(keys).mapInPandas(_groups, "key long, piece long, member long"), "line-groups")
+    groups = stored(shared_keys(keys).mapInPandas(_groups, "group long, member long").distinct(), "line-groups")
     wanted = groups.select("member").distinct().join(first, "member").select("member", "digest", "first.*")
     candidates = stored(wanted, "line-candidates").join(lines, ["doc_id", "line_no"]).select("member", "digest", "line")
     links = (
         groups.join(candidates, "member")
-        .repartition("key", "piece")
-        .sortWithinPartitions("key", "piece")
+        .repartition("group")
+        .sortWithinPartitions("group")
         .mapInPandas(_links(edits), "a binary, b binary")
     )
     components = connected_components(links)
