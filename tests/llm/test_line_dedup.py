@@ -102,3 +102,12 @@ def test_long_lines_may_differ_in_more_words(make_docs):
     far[5:50:5] = ["many"] * 9
     texts = [" ".join(words), " ".join(near), " ".join(far), " ".join(words[:12]), " ".join(["another", *words[1:12]])]
     assert {r["doc_id"] for r in kept_lines(make_docs(texts)).collect()} == {0, 2, 3, 4}
+
+
+def test_rows_without_or_with_repeated_doc_id(make_docs):
+    lines = [f"line {name} that is long enough to count" for name in ("one", "two", "three", "four")]
+    docs = make_docs([(None, lines[0]), (None, lines[1]), (7, lines[1]), (7, lines[2]), (7, lines[2]), (8, lines[3])])
+    rows = sorted(((r["doc_id"], r["text"]) for r in drop_repeated_lines(docs).collect()), key=lambda r: r[1])
+    assert rows == sorted([(None, lines[0]), (7, lines[1]), (7, lines[2]), (8, lines[3])], key=lambda r: r[1])
+    report = duplicate_line_report(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["n_repeated"]) for r in report) == [(0, 0), (0, 1), (7, 0), (7, 0), (7, 1), (8, 0)]

@@ -59,5 +59,11 @@ def test_groups_equal_brute_force(spark, make_docs):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(expected))
 
 
+def test_one_row_stays_without_or_with_repeated_doc_id(make_docs):
+    docs = make_docs([(None, "one text"), (3, "one text"), (3, "one text"), (None, "other words"), (None, "other words")])
+    kept = [(r["doc_id"], r["text"]) for r in keep_one_per_group(docs).collect()]
+    assert sorted(kept, key=lambda r: r[1]) == [(3, "one text"), (None, "other words")]
+
+
 def test_empty_table(make_docs):
     assert near_duplicates(make_docs([])).count() == 0

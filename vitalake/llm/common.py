@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake.session import new_workspace, table_path
@@ -38,6 +38,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Store documents with a key for each row, ``_row``, as a doc_id may be null or repeated."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
+def earliest_row(*further: str) -> Column:
+    """Aggregate: the row with the smallest doc_id, then the smallest ``_row``; rows without a doc_id come last."""
+    return F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row", *further))
+
+
 def with_looked_up(rows: DataFrame, entries: DataFrame, key: str, row_id: str) -> DataFrame:
     """Left join ``rows`` with ``entries``, which has at most one row per ``key``.
 

@@ -29,7 +29,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 from xxhash import xxh64_intdigest
 
-from vitalake.llm.common import connected_components, members_of_keys, merge_labels, shared_keys, stored
+from vitalake.llm.common import (
+    connected_components,
+    earliest_row,
+    members_of_keys,
+    merge_labels,
+    shared_keys,
+    stored,
+    with_row_keys,
+)
 
 MAX_EDITS = 2
 WORDS_PER_EDIT = 14
@@ -188,25 +196,31 @@ def kept_lines(docs: DataFrame, edits: int = MAX_EDITS, least_chars: int = LEAST
     Lines are linked if they are within ``edits`` edits, or within the word
     edits that their length allows; groups follow links.
     First means the smallest doc_id, then the smallest line number (from 0).
+    Rows that repeat a doc_id are documents of their own, and rows without one
+    come last.
     Lines under ``least_chars`` characters are in no group and not returned.
     Null and empty texts have no lines.  Other columns are not read.
     """
-    texts = docs.where("doc_id is not null and text is not null").select(
-        F.col("doc_id").cast("long").alias("doc_id"), "text"
-    )
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(
+    rows = with_row_keys(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    return _kept_lines(rows, edits, least_chars).select("doc_id", "line_no")
+
+
+def _kept_lines(rows: DataFrame, edits: int = MAX_EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
+    """The same for documents with row keys: doc_id, _row, line_no."""
+    texts = rows.where("text is not null").select("doc_id", "_row", "text")
+    lines = texts.select("doc_id", "_row", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(
         F.char_length("line") >= least_chars
     )
     first = stored(
         lines.groupBy(F.unhex(F.md5("line")).alias("digest"), F.xxhash64("line").alias("member")).agg(
-            F.min(F.struct("doc_id", "line_no")).alias("first")
+            earliest_row("line_no").alias("first")
         ),
         "lines",
     )
     keys = texts.select("text").mapInPandas(_keys(edits, least_chars), "key long, member long")
     groups = stored(shared_keys(keys).mapInPandas(_groups, "group long, member long").distinct(), "line-groups")
     wanted = groups.select("member").distinct().join(first, "member").select("member", "digest", "first.*")
-    candidates = stored(wanted, "line-candidates").join(lines, ["doc_id", "line_no"]).select("member", "digest", "line")
+    candidates = stored(wanted, "line-candidates").join(lines, ["_row", "line_no"]).select("member", "digest", "line")
     links = (
         groups.join(candidates, "member")
         .repartition("group")
@@ -218,21 +232,22 @@ def kept_lines(docs: DataFrame, edits: int = MAX_EDITS, least_chars: int = LEAST
         first.join(components, first["digest"] == components["node"], "left")
         .groupBy(F.coalesce("component", "digest").alias("group"))
         .agg(F.min("first").alias("first"))
-        .select("first.*")
+        .select("first.doc_id", "first._row", "first.line_no")
     )
 
 
 def duplicate_line_report(docs: DataFrame) -> DataFrame:
-    """Per document: lines, lines that repeat an earlier one, and the numbers of the lines that stay.
+    """Per row: lines, lines that repeat an earlier one, and the numbers of the lines that stay.
 
     Counted are lines of at least ``LEAST_CHARS`` characters; a document
     without any has zeros and an empty list.
     """
-    kept = kept_lines(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("kept_lines"))
+    rows = with_row_keys(docs.select("doc_id", "text"))
+    kept = _kept_lines(rows).groupBy("_row").agg(F.sort_array(F.collect_list("line_no")).alias("kept_lines"))
     counted = F.filter(F.split("text", "\n"), lambda line: F.char_length(line) >= LEAST_CHARS)
-    sizes = docs.select("doc_id", F.coalesce(F.size(counted), F.lit(0)).alias("n_lines"))
+    sizes = rows.select("doc_id", "_row", F.coalesce(F.size(counted), F.lit(0)).alias("n_lines"))
     kept_or_none = F.coalesce("kept_lines", F.array().cast("array<int>"))
-    return sizes.join(kept, "doc_id", "left").select(
+    return sizes.join(kept, "_row", "left").select(
         "doc_id",
         F.greatest("n_lines", F.lit(0)).alias("n_lines"),
         (F.greatest("n_lines", F.lit(0)) - F.size(kept_or_none)).alias("n_repeated"),
@@ -260,15 +275,16 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     of its short lines also stands in an earlier document.  Columns stay as
     they are; ``n_chars``, if there, follows the new text.
     """
-    kept = kept_lines(docs).groupBy("doc_id").agg(F.collect_list("line_no").alias("_kept_lines"))
-    short = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).where(
+    rows = with_row_keys(docs)
+    kept = _kept_lines(rows).groupBy("_row").agg(F.collect_list("line_no").alias("_kept_lines"))
+    short = rows.select("doc_id", "_row", F.explode(F.split("text", "\n")).alias("line")).where(
         (F.char_length("line") < LEAST_CHARS) & (F.trim("line") != "")
     )
-    new_short = short.groupBy("line").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
+    new_short = short.groupBy("line").agg(earliest_row().alias("first")).select("first._row").distinct()
     long_lines = F.exists(F.split("text", "\n"), lambda line: F.char_length(line) >= LEAST_CHARS)
     cleaned = (
-        docs.join(kept, "doc_id", "left")
-        .join(new_short.withColumn("_new_short", F.lit(True)), "doc_id", "left")
+        rows.join(kept, "_row", "left")
+        .join(new_short.withColumn("_new_short", F.lit(True)), "_row", "left")
         .where(F.coalesce(~long_lines, F.lit(True)) | F.expr("_kept_lines is not null or _new_short"))
         .withColumn("text", _without_repeats("text", "_kept_lines"))
     )

@@ -23,7 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from vitalake.llm.common import connected_components, members_of_keys, merge_labels, shared_keys, stored
+from vitalake.llm.common import (
+    connected_components,
+    earliest_row,
+    members_of_keys,
+    merge_labels,
+    shared_keys,
+    stored,
+    with_row_keys,
+)
 
 MAX_BITS = 2  # what the Golay keys cover
 SHINGLE_WORDS = 3
@@ -162,6 +170,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group."""
-    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(stored(copies, "near-copies"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each near-duplicate group, that with the smallest doc_id.
+
+    Rows that repeat a doc_id are documents of their own.  One without a
+    doc_id stays only if its group has none with one.
+    """
+    rows = with_row_keys(docs)
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    members = rows.select("doc_id", "_row").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+    first = members.groupBy("component_id").agg(earliest_row().alias("first")).select("first._row")
+    return rows.join(stored(first, "first-copies"), "_row", "left_semi").select(*docs.columns)
