@@ -43,3 +43,24 @@ def test_leaks(spark, make_docs):
 
 def test_words_ignore_case_and_marks():
     assert words_of("It's A-b, É!") == ["it", "s", "a", "b", "é"] and words_of(None) == []
+
+
+def test_scores_do_not_depend_on_the_number_of_indexes(spark, make_docs):
+    draw = random.Random(10)
+    items = [(i, f"{sentence(draw, 20)} {sentence(draw, 8)}") for i in range(60)]
+    docs = make_docs([f"{sentence(draw, 40)} {text} {sentence(draw, 40)}" for _, text in items[::7]])
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = [
+        sorted((r["doc_id"], r["item_id"], round(r["score"], 9)) for r in contaminated(docs, benchmark, index_items=n).collect())
+        for n in (1000, 13)
+    ]
+    assert found[0] == found[1] and [r[:2] for r in found[0]] == [(k, 7 * k) for k in range(9)]
+    assert drop_contaminated(docs, benchmark, index_items=13).count() == 0
+
+
+def test_documents_are_judged_by_their_own_text(spark, make_docs):
+    draw = random.Random(11)
+    item, clean = f"{sentence(draw, 20)} {sentence(draw, 8)}", sentence(draw, 60)
+    docs = make_docs([(None, item), (None, clean), (5, item), (5, clean)])
+    kept = drop_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, clean), (5, clean)]

@@ -30,12 +30,19 @@ def test_held_out_accuracy(spark, small_tables):
 
 def test_odd_texts(make_docs):
     labelled = make_docs(["the cat sat"] * 3).withColumn("lang", F.lit("en"))
-    texts = [None, "", "12 !!", "the cat", "THE CAT", "cat " * 50_000]
+    texts = [None, "", "12 !! ½ ² Ⅷ", "the cat", "THE CAT", "cat " * 50_000]
     rows = predict_language(make_docs(texts), learn(labelled)).orderBy("doc_id").collect()
     assert [r["lang_pred"] for r in rows] == ["und", "und", "und", "en", "en", "en"]
     assert all(0 <= r["score"] <= 1 for r in rows)
 
 
+def test_words_are_drawn_from_whole_texts(make_docs):
+    header = " ".join("abcdefgh"[i % 8] + "xyz"[i % 3] * (i // 8 + 1) for i in range(200))
+    docs = make_docs([f"{header} ending{'abcdefghij'[i]}" for i in range(10)] + [" ".join(f"{'q' * i}end" for i in range(400))])
+    ((_, words),) = learn(docs.withColumn("lang", F.lit("en")), 11, 11 * 400)
+    assert any("q" * i + "end" in words for i in range(350, 400))
+
+
 def test_nothing_learned(make_docs):
     nothing = learn(make_docs([None, "text without language"]))
     assert nothing == ()

@@ -1,15 +1,19 @@
 import random
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from vitalake.llm.line_dedup import (
     LEAST_CHARS,
+    comparison_groups,
     drop_repeated_lines,
     duplicate_line_report,
     kept_lines,
-    segment_keys,
     within_edits,
     within_word_edits,
-    word_keys,
+    word_map,
 )
+from vitalake.llm.line_keys import ANYWHERE, Sequences, line_keys, reach, segment_keys
 
 
 def edit_distance(a, b):
@@ -34,13 +38,20 @@ def edited(draw, text, edits, letters="abc"):
 
 def test_distance_and_keys():
     draw = random.Random(4)
+    texts = []
     for _ in range(4000):
-        a = "".join(draw.choices("abc", k=draw.randint(0, 12)))
-        b = edited(draw, a, draw.randint(0, 4))
-        for edits in range(4):
-            near = edit_distance(a, b) <= edits
-            assert within_edits(a, b, edits) == near
-            assert not near or set(segment_keys(a, edits)) & set(segment_keys(b, edits))
+        texts.append("".join(draw.choices("abc", k=draw.randint(0, 12))))
+        texts.append(edited(draw, texts[-1], draw.randint(0, 4)))
+    sizes = np.array([len(t) for t in texts])
+    lines = Sequences(np.array([ord(c) for t in texts for c in t]), np.cumsum(sizes) - sizes, sizes)
+    for edits in range(4):
+        held = [set() for _ in texts]
+        for key, owner in zip(*segment_keys(lines, np.arange(len(texts)), edits)):
+            held[owner].add(key)
+        for i in range(0, len(texts), 2):
+            near = edit_distance(texts[i], texts[i + 1]) <= edits
+            assert within_edits(texts[i], texts[i + 1], edits) == near
+            assert not near or held[i] & held[i + 1]
 
 
 def test_kept_lines_equal_brute_force(make_docs):
@@ -80,19 +91,47 @@ def test_copies_leave_no_short_lines_behind(make_docs):
     assert rows == {0: text, 2: "Contents\n\n- end\nnew here", 3: texts[3], 4: texts[4]}
 
 
-def test_word_edits_and_keys():
+def test_nearly_equal_lines_share_a_key_within_reach():
     draw = random.Random(6)
-    words = [b"w%d" % i for i in range(30)]
-    for _ in range(3000):
-        a = draw.choices(words, k=draw.randint(5, 90))
+    words = [f"w{i}" for i in range(30)]
+    lines = []
+    for _ in range(1500):
+        a = draw.choices(words[: draw.choice([2, 30])], k=draw.randint(5, 130))
         b = list(a)
         for _ in range(draw.randint(0, len(a) // 14 + 1)):
             at = draw.randrange(len(b))
             b[at : at + draw.randint(0, 1)] = draw.choices(words, k=draw.randint(0, 1))
+        lines += [" ".join(a), " ".join(b) if draw.random() < 0.7 else edited(draw, " ".join(a), 2, "w 1")]
+    held = [{} for _ in lines]
+    for key, owner, size, place in zip(*line_keys(lines)):
+        held[owner][key] = (size, place)
+    met = 0
+    for i in range(0, len(lines), 2):
+        a, b = (line.encode().split() for line in lines[i : i + 2])
         limit = max(len(a), len(b)) // 14
-        near = limit > 0 and edit_distance(a, b) <= limit
-        assert within_word_edits(a, b) == near
-        assert not near or set(word_keys(a)) & set(word_keys(b))
+        by_words = limit > 0 and edit_distance(a, b) <= limit
+        assert within_word_edits(a, b) == by_words
+        if by_words or within_edits(lines[i], lines[i + 1]):
+            met += 1
+            far = reach(np.array([max(len(a), len(b))]))[0]
+            assert np.bitwise_count(word_map(a) ^ word_map(b)).sum() <= 2 * max(far, 3)
+            assert abs(len(a) - len(b)) <= far
+            shared = [(held[i][k][1], held[i + 1][k][1]) for k in held[i].keys() & held[i + 1].keys()]
+            assert any(ANYWHERE in pair or abs(pair[0] - pair[1]) <= far for pair in shared)
+    assert met > 750
+
+
+def test_lines_of_a_frequent_key_all_meet(spark):
+    rows = [(k, w, ANYWHERE if m % 2 else p, m) for k, w, p, ms in [(1, 20, 0, range(150)), (2, 30, 5, [7, 8]), (3, 9, 0, [9])] for m in ms]
+    rows += [(4, 20, 0, 500), (4, 90, 0, 502), (5, 100, 0, 600), (5, 100, 40, 602)]  # too unlike to meet
+    keys = spark.createDataFrame(rows, "key long, words long, place long, member long")
+    for piece in (16, 512):
+        groups = comparison_groups(keys, piece).groupBy("group", "low", "high").agg(F.collect_set("member").alias("m"))
+        met = set()
+        for (members,) in groups.select("m").collect():
+            assert len(members) <= max(2 * piece, 150 * (piece == 512))
+            met |= {(a, b) for a in members for b in members if a < b}
+        assert met == {(a, b) for b in range(150) for a in range(b)}
 
 
 def test_long_lines_may_differ_in_more_words(make_docs):
@@ -104,6 +143,15 @@ def test_long_lines_may_differ_in_more_words(make_docs):
     assert {r["doc_id"] for r in kept_lines(make_docs(texts)).collect()} == {0, 2, 3, 4}
 
 
+def test_columns_with_clashing_names(make_docs):
+    docs = make_docs(["a line that is long enough to count", "a line that is long enough to count"])
+    for name in ("_row", "doc", "kept_lines", "new_short", "_metadata", "line", "first"):
+        docs = docs.withColumn(name, F.lit(name))
+    cleaned = drop_repeated_lines(docs).collect()
+    assert [r["doc_id"] for r in cleaned] == [0]
+    assert all(cleaned[0][name] == name for name in docs.columns[8:])
+
+
 def test_rows_without_or_with_repeated_doc_id(make_docs):
     lines = [f"line {name} that is long enough to count" for name in ("one", "two", "three", "four")]
     docs = make_docs([(None, lines[0]), (None, lines[1]), (7, lines[1]), (7, lines[2]), (7, lines[2]), (8, lines[3])])

@@ -42,3 +42,13 @@ def test_without_labels_everything_stays(spark, make_docs):
     kept = keep_good_documents(docs, labels)
     assert kept.columns == docs.columns and kept.count() == 3
     assert keep_good_documents(make_docs([]), labels).count() == 0
+
+
+def test_documents_are_judged_by_their_own_text(spark, make_docs):
+    texts, labels = corpus(600, 3)
+    good = [t for t, (_, q, toxic) in zip(texts, labels) if q and not toxic]
+    bad = [t for t, (_, q, toxic) in zip(texts, labels) if toxic]
+    docs = make_docs(list(enumerate(texts)) + [(None, good[0]), (None, bad[0]), (7000, good[1]), (7000, bad[1])])
+    kept = keep_good_documents(docs, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    assert [r["text"] for r in kept.where("doc_id is null").collect()] == [good[0]]
+    assert [r["text"] for r in kept.where("doc_id = 7000").collect()] == [good[1]]

@@ -35,12 +35,35 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_workspace(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
+    back.stored_at = path
+    return back
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` wrote, once nothing reads them any more."""
+    for df in tables:
+        spark = df.sparkSession
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(df.stored_at)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
-    """Store documents with a key for each row, ``_row``, as a doc_id may be null or repeated."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    """Give each row a key, as a doc_id may be null or repeated: columns ``doc`` (the row) and ``_row``.
+
+    The key is the row's place in its Parquet file.  Rows that do not come
+    straight from files are stored first, so that keys stay as they are
+    whenever rows are read again.
+    """
+    # Filters and generators may pass on the place of a row that they repeat.
+    if docs._jdf.queryExecution().analyzed().nodeName() != "LogicalRelation" or "_metadata" in docs.columns:
+        docs = stored(docs.select(F.struct("*").alias("doc")), "rows")
+        doc = F.col("doc")
+    else:
+        doc = F.struct("*")
+    place = docs.metadataColumn("_metadata")
+    key = F.struct(F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("at"))
+    return docs.select(doc.alias("doc"), key.alias("_row"))
 
 
 def earliest_row(*further: str) -> Column:

@@ -18,7 +18,8 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalake.llm.common import stored
@@ -58,9 +59,19 @@ def overlap(part: list[str], passage: list[str]) -> float:
 
 
 class ItemIndex:
-    """Inverted index of test items with an upper bound for each block of postings."""
+    """Inverted index of test items with an upper bound for each block of postings.
 
-    def __init__(self, items: list[tuple[int, str]]):
+    How rare a word is, and how long an item is on average, is a matter of the
+    whole benchmark.  If ``items`` are a part of it, both are given.
+    """
+
+    def __init__(
+        self,
+        items: list[tuple[int, str]],
+        holders: dict[str, int] | None = None,
+        all_items: int | None = None,
+        mean_words: float | None = None,
+    ):
         # Items of like length stand together: their weights, and so the bounds of a range, are alike.
         items = sorted(((i, text) for i, text in items if words_of(text)), key=lambda item: (len(words_of(item[1])), item))
         self.ids = [i for i, _ in items]
@@ -68,12 +79,12 @@ class ItemIndex:
         counts = [Counter(words_of(text)) for _, text in items]
         sizes = [sum(c.values()) for c in counts]
         self.longest = max(sizes, default=0)
-        seen = Counter(word for c in counts for word in c)
-        mean = sum(sizes) / max(1, len(sizes))
+        seen = holders or Counter(word for c in counts for word in c)
+        known, mean = all_items or len(items), mean_words or sum(sizes) / max(1, len(sizes))
         postings: dict[str, list[tuple[int, float]]] = defaultdict(list)
         for item, (count, size) in enumerate(zip(counts, sizes)):
             weights = {
-                word: math.log(1 + (len(items) - seen[word] + 0.5) / (seen[word] + 0.5))
+                word: math.log(1 + (known - seen[word] + 0.5) / (seen[word] + 0.5))
                 * n * (K1 + 1) / (n + K1 * (1 - B + B * size / mean))
                 for word, n in count.items()
             }
@@ -169,30 +180,73 @@ def _search(shared, least: float, least_overlap: float):
     return run
 
 
+def _distinct_words(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        split = [(item, text, words_of(text)) for item, text in zip(batch["item_id"], batch["text"])]
+        rows = [(item, text, len(words), word) for item, text, words in split for word in set(words)]
+        yield pd.DataFrame(rows, columns=["item_id", "text", "words", "word"])
+
+
+def _indexes(benchmark: DataFrame, index_items: int) -> Iterator[Broadcast]:
+    """Indexes of about ``index_items`` items each, ready for all tasks."""
+    spark = benchmark.sparkSession
+    words = (
+        benchmark.where("item_id is not null and text is not null")
+        .select(F.col("item_id").cast("long").alias("item_id"), "text")
+        .distinct()
+        .mapInPandas(_distinct_words, "item_id long, text string, words long, word string")
+    )
+    holders = words.groupBy("word").agg(F.count("*").alias("holders"))
+    items = stored(
+        words.join(holders, "word")
+        .groupBy("item_id", "text", "words")
+        .agg(F.collect_list(F.struct("word", "holders")).alias("holders")),
+        "benchmark-items",
+    )
+    count, mean = items.agg(F.count("*"), F.avg("words")).first()
+    parts = -(-count // index_items)
+    for part in range(parts):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
+        known = {word: n for r in rows for word, n in r["holders"]}
+        yield spark.sparkContext.broadcast(ItemIndex([(r["item_id"], r["text"]) for r in rows], known, count, mean))
+
+
 def contaminated(
-    docs: DataFrame, benchmark: DataFrame, least: float = LEAST_SCORE, least_overlap: float = LEAST_OVERLAP
+    docs: DataFrame,
+    benchmark: DataFrame,
+    least: float = LEAST_SCORE,
+    least_overlap: float = LEAST_OVERLAP,
+    index_items: int = INDEX_ITEMS,
 ) -> DataFrame:
     """Find test items in documents: doc_id, item_id, score, question_overlap, answer_overlap.
 
     ``benchmark`` has item_id and text.  One row for each document and item
     that it holds.  Items without words, null texts and documents without
     text match nothing; case and punctuation do not matter.  A benchmark of
-    more than ``INDEX_ITEMS`` items is cut into indexes of about that size,
-    each sent to the executors in turn.
+    more than ``index_items`` items is cut into indexes of about that size,
+    each sent to the executors in turn; scores do not depend on the cut.
     """
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
-    spark, texts = docs.sparkSession, docs.where("text is not null").select("doc_id", "text")
-    items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
-    found = spark.createDataFrame([], schema)
-    indexes = -(-items.count() // INDEX_ITEMS)
-    for part in range(indexes):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(indexes)) == part).collect()
-        shared = spark.sparkContext.broadcast(ItemIndex([(r["item_id"], r["text"]) for r in rows]))
-        found = found.union(texts.mapInPandas(_search(shared, least, least_overlap), schema))
+    texts = docs.where("text is not null").select("doc_id", "text")
+    found = docs.sparkSession.createDataFrame([], schema)
+    for index in _indexes(benchmark, index_items):
+        found = found.union(texts.mapInPandas(_search(index, least, least_overlap), schema))
     return found
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Drop the documents that hold a test item."""
-    leaks = contaminated(docs, benchmark).select("doc_id").distinct()
-    return docs.join(stored(leaks, "contaminated"), "doc_id", "left_anti").select(*docs.columns)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, index_items: int = INDEX_ITEMS) -> DataFrame:
+    """Drop the documents that hold a test item.
+
+    Each row is judged by its own text, whatever its doc_id.
+    """
+
+    def clean_of(index: Broadcast) -> Column:
+        @F.pandas_udf("boolean")
+        def clean(texts: pd.Series) -> pd.Series:
+            return pd.Series([not index.value.matches(text, LEAST_SCORE, LEAST_OVERLAP) for text in texts], dtype="bool")
+
+        return clean("text")
+
+    for index in _indexes(benchmark, index_items):
+        docs = docs.where(clean_of(index))
+    return docs

@@ -23,8 +23,10 @@ AXES_FROM = 20_000  # vectors that the axes are fitted on; they decide the speed
 
 
 def principal_axes(vectors: DataFrame, rows: int = AXES_FROM) -> np.ndarray:
-    """Orthogonal axes of at most ``rows`` unit vectors, the strongest first."""
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(rows).select("embedding").toPandas()["embedding"]
+    """Orthogonal axes of about ``rows`` unit vectors, drawn by a hash of their id, the strongest first."""
+    share = min(1.0, rows / max(1, vectors.count()))
+    drawn = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)) + 1)
+    sample = vectors.where(drawn).select("embedding").toPandas()["embedding"]
     x = np.array([np.asarray(v, "float64") for v in sample])
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     return np.linalg.eigh(x.T @ x)[1][:, ::-1]
@@ -99,6 +101,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> D
     zeros.  Equal vectors are compared once, as one.  Each pair of tiles is
     compared, so the work grows with the square of the distinct vectors, while
     what leaves a pair of tiles grows with its vectors, not with its links.
+    Rows without a vec_id are left out.
     """
     rows = vectors.where("vec_id is not null").select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     usable = F.forall(

@@ -10,6 +10,7 @@ and reused wherever the word recurs.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -23,7 +24,9 @@ SAMPLE_DOCS = 60  # labelled documents that teach one language, about
 SAMPLE_CHARS = 40_000  # characters of distinct words kept for one language
 WORDS_HELD = 400_000  # words whose phrase counts a task keeps
 
-_WORD = re.compile(r"[^\W\d_]+")
+# Signs such as fractions count as word characters, but are no letters.
+_NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not (c.isalpha() or c.isdecimal()))
+_WORD = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]+")
 
 
 class SuffixAutomaton:
@@ -82,17 +85,17 @@ def learn(labelled: DataFrame, docs_per_language: int = SAMPLE_DOCS, chars: int
     ``labelled`` has ``doc_id``, ``text`` and ``lang``.  About
     ``docs_per_language`` documents are drawn by a hash of their id, whatever
     the size of the table, and ``chars`` characters of their distinct words
-    are kept, spread evenly over them.
+    are kept, spread evenly over them.  A document's words are drawn by hash
+    from its whole text.
     """
     known = labelled.where("text is not null and lang is not null").select("doc_id", "lang", "text")
     sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
     draw = (F.xxhash64("doc_id").bitwiseAND(F.lit((1 << 40) - 1)) / F.lit(float(1 << 40))) * F.col("n")
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")))
+    shuffled = F.array_sort(F.transform(words, lambda w: F.struct(F.xxhash64("doc_id", w).alias("h"), w.alias("word"))))
     drawn = known.join(F.broadcast(sizes), "lang").where(draw < 2 * docs_per_language)
     share = max(1, chars // docs_per_language)
-    picked = drawn.select("lang", "doc_id", words.alias("words")).select(
-        "lang", "doc_id", F.slice("words", 1, share // 4 + 1).alias("words")
-    )
+    picked = drawn.select("lang", "doc_id", F.slice(shuffled, 1, share // 4 + 1)["word"].alias("words"))
     samples: dict[str, dict[str, None]] = {}
     used: Counter = Counter()
     for row in picked.orderBy("lang", F.xxhash64("doc_id"), "doc_id").toLocalIterator():

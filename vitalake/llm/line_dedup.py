@@ -4,23 +4,18 @@ Two lines are nearly equal if one becomes the other by ``MAX_EDITS`` inserted,
 deleted or replaced characters, or by one such word for every
 ``WORDS_PER_EDIT`` words of the longer line.  So the limit grows with the line.
 
-Two lines within ``MAX_EDITS`` edits share at least one of the segments into
-which one of them is cut, if there is one segment more than edits.  Every line
-gives a key for each of its segments, and for each substring of the right
-length that could match a segment of a line as long or slightly shorter.
-
-Words are cut into segments in the same way as long as few word edits are
-allowed.  ``LONG_EDITS`` or more leave a run of at least ``SHARED_WORDS`` equal
-words.  Of any three neighbouring shingles in such a run the one with the
-smallest hash is a key of both lines, so keys grow only as fast as lines do.
-
-Lines that meet on a key are compared by a banded bit-parallel edit distance.
+``line_keys`` gives every line keys, of which nearly equal lines share at
+least one.  Lines that meet on a key are first compared by their numbers of
+words and by where the shared shingle stands; only the others' texts are
+fetched and compared by a banded bit-parallel edit distance.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import accumulate, groupby
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, groupby
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -29,58 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 from xxhash import xxh64_intdigest
 
-from vitalake.llm.common import (
-    connected_components,
-    earliest_row,
-    members_of_keys,
-    merge_labels,
-    shared_keys,
-    stored,
-    with_row_keys,
-)
-
-MAX_EDITS = 2
-WORDS_PER_EDIT = 14
-LONG_EDITS = 3  # word edits from which shingles give fewer keys than segments
-SHARED_WORDS = -(LONG_EDITS * (WORDS_PER_EDIT - 1) // -(LONG_EDITS + 1))  # more edits leave longer runs
-SHINGLE_WORDS = SHARED_WORDS - 2  # so that a run holds three shingles
+from vitalake.llm.common import connected_components, discard, earliest_row, merge_labels, stored, with_row_keys
+from vitalake.llm.line_keys import ANYWHERE, MAX_EDITS, SPREAD, WORDS_PER_EDIT, line_keys, reach
+
 LEAST_CHARS = 20  # shorter lines are headings, list marks and the like: they always stay
-HELD = 1_000_000  # lines that a task remembers, so that it sends the keys of a common line once
-
-
-def segment_keys(
-    line: Sequence, edits: int = MAX_EDITS, encode: Callable[[Sequence], bytes] = str.encode
-) -> Iterator[int]:
-    """Keys of a line's segments and of the substrings that may match one."""
-    size = len(line)
-    for shorter in range(edits + 1):
-        length = size - shorter
-        cuts = [i * length // (edits + 1) for i in range(edits + 2)]
-        for i in range(edits + 1):
-            width = cuts[i + 1] - cuts[i]
-            # Edits left of the segment shift it by at most i, edits right of it by at most the rest.
-            low = max(0, cuts[i] - i, cuts[i] + shorter - (edits - i))
-            high = min(size - width, cuts[i] + i, cuts[i] + shorter + (edits - i))
-            seed = length * (edits + 1) + i
-            for at in range(low, high + 1):
-                yield xxh64_intdigest(encode(line[at : at + width]), seed)
-
-
-def shingle_keys(words: list[bytes]) -> set[int]:
-    """The smallest hash of every three neighbouring word shingles."""
-    joined = b" ".join(words)
-    ends = list(accumulate(len(w) + 1 for w in words))
-    hashes = [xxh64_intdigest(joined[a : b - 1]) for a, b in zip([0, *ends], ends[SHINGLE_WORDS - 1 :])]
-    return set(map(min, hashes, hashes[1:], hashes[2:]))
-
-
-def word_keys(words: list[bytes]) -> Iterator[int]:
-    """Keys that two lines share if they are within the word edits of the longer one."""
-    for edits in range(1, LONG_EDITS):
-        if edits * (WORDS_PER_EDIT - 1) <= len(words) < (edits + 1) * WORDS_PER_EDIT:
-            yield from segment_keys(words, edits, b" ".join)
-    if len(words) >= LONG_EDITS * (WORDS_PER_EDIT - 1):
-        yield from shingle_keys(words)
+HELD = 200_000  # lines that a task remembers, so that it sends the keys of a common line once
+CHARS_AT_ONCE = 500_000  # characters of the lines whose keys are worked out together
+PIECE = 512  # lines of one key that are compared in one go; a larger key is cut into pieces
+MAP_BITS = 256  # of a line's map of hashed words
 
 
 def _shared_start(a: Sequence, b: Sequence) -> int:
@@ -107,15 +58,13 @@ def within_edits(a: Sequence, b: Sequence, edits: int = MAX_EDITS) -> bool:
     a, b = a[start:], b[start:]
     end = _shared_start(a[::-1], b[::-1])
     a, b = a[: len(a) - end], b[: len(b) - end]
+    places: dict = defaultdict(int)
+    for at, letter in enumerate(a):
+        places[letter] |= 1 << at
     band = (1 << (2 * edits + 1)) - 1
     reached = [((2 << k) - 1) << edits & band for k in range(edits + 1)]
     for at, letter in enumerate(b):
-        match = 0
-        for d in range(max(0, edits - at), 2 * edits + 1):
-            place = at + d - edits
-            if place >= len(a):
-                break
-            match |= (a[place] == letter) << d
+        match = (places.get(letter, 0) << edits >> at) & band
         before, reached[0] = reached[0], reached[0] & match
         for k in range(1, edits + 1):
             old = reached[k]
@@ -130,14 +79,26 @@ def within_word_edits(a: list[bytes], b: list[bytes]) -> bool:
     """True if the words ``a`` become ``b`` by one edit for every ``WORDS_PER_EDIT`` words of the longer."""
     edits = max(len(a), len(b)) // WORDS_PER_EDIT
     # Each word that only one of them has takes an edit.
-    return edits > 0 and len(set(a).difference(b)) <= edits and within_edits(a, b, edits)
+    if not edits or len(set(a).difference(b)) > edits:
+        return False
+    few = 1
+    while few < edits:  # most near copies differ in few words
+        if within_edits(a, b, few):
+            return True
+        few *= 4
+    return within_edits(a, b, edits)
+
 
+def _keys(least_chars: int):
+    def frame(lines: list[str], members: list[int]) -> pd.DataFrame:
+        keys, owners, words, places = line_keys(lines)
+        members = np.array(members, "uint64").view("int64")[owners]
+        return pd.DataFrame({"key": keys.view("int64"), "words": words, "place": places, "member": members})
 
-def _keys(edits: int, least_chars: int):
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
+        lines, members, chars = [], [], 0
         for batch in batches:
-            keys, members, sizes = [], [], []
             for text in batch["text"]:
                 for line in text.split("\n"):
                     if len(line) < least_chars:
@@ -146,68 +107,144 @@ def _keys(edits: int, least_chars: int):
                     if member in seen:
                         continue
                     seen.add(member)
-                    before = len(keys)
-                    keys.extend(segment_keys(line, edits))
-                    keys.extend(word_keys(line.encode().split()))
+                    lines.append(line)
                     members.append(member)
-                    sizes.append(len(keys) - before)
+                    chars += len(line)
+                    if chars > CHARS_AT_ONCE:
+                        yield frame(lines, members)
+                        lines, members, chars = [], [], 0
             if len(seen) > HELD:
                 seen = set()
-            yield pd.DataFrame(
-                {
-                    "key": np.array(keys, "uint64").view("int64"),
-                    "member": np.repeat(np.array(members, "uint64").view("int64"), np.array(sizes, "int64")),
-                }
-            )
+        if lines:
+            yield frame(lines, members)
 
     return run
 
 
-def _groups(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for _, members in members_of_keys(batches):
-        # Named by its members, so that lines that share many keys are compared once.
-        yield pd.DataFrame({"group": np.uint64(xxh64_intdigest(members.tobytes())).view("int64"), "member": members})
+def _meeting(words: np.ndarray, place: np.ndarray, chains: np.ndarray) -> np.ndarray:
+    """Label the rows of each chain that may be of nearly equal lines: the smallest index of their group."""
+    labels, at, step = np.arange(len(chains)), np.arange(len(chains)), 0
+    while len(at):
+        step += 1
+        at = at[at + step < len(chains)]
+        at = at[chains[at] == chains[at + step]]
+        far = reach(words[at + step])
+        one, other = place[at], place[at + step]
+        near = (words[at + step] - words[at] <= far) & (
+            (np.abs(one - other) <= far) | (one == ANYWHERE) | (other == ANYWHERE)
+        )
+        labels = merge_labels(labels, at[near], at[near] + step)
+    return labels
 
 
-def _links(edits: int):
+def _groups(piece: int):
+    """From rows sorted by key and words, make groups in which all lines that may be nearly equal meet."""
+
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (row for b in batches for row in zip(b["group"], b["digest"], b["line"]))
-        for _, group in groupby(rows, key=lambda row: row[0]):
-            lines = [(digest, line, line.encode().split()) for _, digest, line in group]
-            labels = np.arange(len(lines))
-            for i, (_, line, words) in enumerate(lines):
-                for j in range(i):
-                    if labels[i] != labels[j] and (
-                        within_edits(line, lines[j][1], edits) or within_word_edits(words, lines[j][2])
-                    ):
-                        labels = merge_labels(labels, np.array([i]), np.array([j]))
-            linked = np.flatnonzero(labels != np.arange(len(lines)))
-            if len(linked):
+        held = np.empty((4, 0), "int64")
+        going, passed = None, 0  # name of a large group whose rows are passed on as they come, and their number
+        for batch in chain(batches, [None]):
+            rows = held if batch is None else np.c_[held, batch[["key", "words", "place", "member"]].to_numpy("int64").T]
+            if not rows.shape[1]:
+                continue
+            key, words, place, member = rows
+            # A chain ends where the key changes or no longer line can be nearly equal.
+            new = np.r_[True, (key[1:] != key[:-1]) | (words[1:] - words[:-1] > reach(words[1:]))]
+            starts = np.flatnonzero(new)
+            sizes = np.diff(np.r_[starts, len(key)])
+            chains = np.repeat(np.arange(len(starts)), sizes)
+            at = np.arange(len(key)) - starts[chains]
+            names = key[starts] ^ words[starts]
+            large = sizes > piece
+            if going is not None:
+                names[0], large[0] = going, True
+                at[: sizes[0]] += passed
+            last = len(starts) - 1
+            wait = batch is not None and not large[last]
+            passing = np.flatnonzero(large[chains])
+            yield pd.DataFrame({"group": names[chains[passing]], "piece": at[passing] // piece, "member": member[passing]})
+            small = np.flatnonzero(~large[chains] & (sizes[chains] > 1) & ~(wait & (chains == last)))
+            labels = _meeting(words[small], place[small], chains[small])
+            order = np.argsort(labels, kind="stable")
+            firsts = np.flatnonzero(np.r_[True, np.diff(labels[order]) != 0][: len(order)])
+            if len(firsts):
+                # Named by its members, so that lines that share many keys are compared once.
+                members = member[small][order].view("uint64")
+                sums = np.add.reduceat((members ^ (members >> np.uint64(29))) * SPREAD, firsts)
+                counts = np.diff(np.r_[firsts, len(order)])
+                use = np.repeat(counts > 1, counts)
                 yield pd.DataFrame(
-                    {"a": [lines[i][0] for i in linked], "b": [lines[labels[i]][0] for i in linked]}
+                    {"group": np.repeat(sums.view("int64"), counts)[use], "piece": 0, "member": members.view("int64")[use]}
                 )
+            if large[last] and batch is not None:
+                # The last row stays, so that the next one can continue its chain.
+                going, passed, held = names[last], at[-1], rows[:, -1:]
+            else:
+                going, passed, held = None, 0, rows[:, starts[last] :]
 
     return run
 
 
-def kept_lines(docs: DataFrame, edits: int = MAX_EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
+def comparison_groups(keys: DataFrame, piece: int = PIECE) -> DataFrame:
+    """Groups of lines to compare: (key, words, place, member) -> (group, low, high, member).
+
+    More than ``piece`` lines that share a key are cut into pieces and give a
+    group (low, high) for every two of them, each a task's input of its own.
+    """
+    ordered = keys.repartition("key").sortWithinPartitions("key", "words", "member")
+    pieces = stored(ordered.mapInPandas(_groups(piece), "group long, piece long, member long").distinct(), "line-groups")
+    last = pieces.where("piece > 0").groupBy("group").agg(F.max("piece").alias("last"))
+    others = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("last", F.lit(0)))).alias("other")
+    groups = pieces.join(last, "group", "left").select("group", "piece", "member", others)
+    found = groups.select("group", F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high"), "member")
+    found.stored_at = pieces.stored_at
+    return found
+
+
+def word_map(words: list[bytes]) -> np.ndarray:
+    """One bit for each word hash: is the number of words with it odd?  An edited word changes two bits at most."""
+    odd = 0
+    for word in words:
+        odd ^= 1 << (crc32(word) % MAP_BITS)
+    return np.frombuffer(odd.to_bytes(MAP_BITS // 8, "little"), "uint64")
+
+
+def _links(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    rows = (row for b in batches for row in zip(b["group"], b["low"], b["high"], b["digest"], b["line"]))
+    for _, group in groupby(rows, key=lambda row: row[:3]):
+        digests, lines = zip(*(row[3:] for row in group))
+        words = [line.encode().split() for line in lines]
+        maps, sizes = np.array([word_map(w) for w in words]), np.array([len(w) for w in words])
+        labels = np.arange(len(lines))
+        for i in range(1, len(lines)):
+            # An edited space changes two words into one, or one into two.
+            most = 2 * np.maximum(reach(np.maximum(sizes[:i], sizes[i])), MAX_EDITS + 1)
+            close = np.bitwise_count(maps[:i] ^ maps[i]).sum(axis=1) <= most
+            for j in np.flatnonzero(close).tolist():
+                if labels[i] != labels[j] and (within_edits(lines[i], lines[j]) or within_word_edits(words[i], words[j])):
+                    labels = merge_labels(labels, np.array([i]), np.array([j]))
+        linked = np.flatnonzero(labels != np.arange(len(lines)))
+        if len(linked):
+            yield pd.DataFrame({"a": [digests[i] for i in linked], "b": [digests[labels[i]] for i in linked]})
+
+
+def kept_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
     """The first line of each group of equal or nearly equal lines: doc_id, line_no.
 
-    Lines are linked if they are within ``edits`` edits, or within the word
-    edits that their length allows; groups follow links.
+    Lines are linked if they are within ``MAX_EDITS`` edits, or within the
+    word edits that their length allows; groups follow links.
     First means the smallest doc_id, then the smallest line number (from 0).
     Rows that repeat a doc_id are documents of their own, and rows without one
     come last.
     Lines under ``least_chars`` characters are in no group and not returned.
     Null and empty texts have no lines.  Other columns are not read.
     """
-    rows = with_row_keys(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
-    return _kept_lines(rows, edits, least_chars).select("doc_id", "line_no")
+    return _kept_lines(with_row_keys(docs), least_chars).select("doc_id", "line_no")
 
 
-def _kept_lines(rows: DataFrame, edits: int = MAX_EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
+def _kept_lines(rows: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
     """The same for documents with row keys: doc_id, _row, line_no."""
-    texts = rows.where("text is not null").select("doc_id", "_row", "text")
+    texts = rows.where("doc.text is not null").select(F.col("doc.doc_id").cast("long").alias("doc_id"), "_row", "doc.text")
     lines = texts.select("doc_id", "_row", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(
         F.char_length("line") >= least_chars
     )
@@ -217,17 +254,19 @@ def _kept_lines(rows: DataFrame, edits: int = MAX_EDITS, least_chars: int = LEAS
         ),
         "lines",
     )
-    keys = texts.select("text").mapInPandas(_keys(edits, least_chars), "key long, member long")
-    groups = stored(shared_keys(keys).mapInPandas(_groups, "group long, member long").distinct(), "line-groups")
+    keys = texts.select("text").mapInPandas(_keys(least_chars), "key long, words long, place long, member long")
+    groups = comparison_groups(keys)
     wanted = groups.select("member").distinct().join(first, "member").select("member", "digest", "first.*")
-    candidates = stored(wanted, "line-candidates").join(lines, ["_row", "line_no"]).select("member", "digest", "line")
+    wanted = stored(wanted, "line-candidates")
+    candidates = wanted.join(lines, ["_row", "line_no"]).select("member", "digest", "line")
     links = (
         groups.join(candidates, "member")
-        .repartition("group")
-        .sortWithinPartitions("group")
-        .mapInPandas(_links(edits), "a binary, b binary")
+        .repartition("group", "low", "high")
+        .sortWithinPartitions("group", "low", "high")
+        .mapInPandas(_links, "a binary, b binary")
     )
     components = connected_components(links)
+    discard(groups, wanted)
     return (
         first.join(components, first["digest"] == components["node"], "left")
         .groupBy(F.coalesce("component", "digest").alias("group"))
@@ -242,16 +281,13 @@ def duplicate_line_report(docs: DataFrame) -> DataFrame:
     Counted are lines of at least ``LEAST_CHARS`` characters; a document
     without any has zeros and an empty list.
     """
-    rows = with_row_keys(docs.select("doc_id", "text"))
+    rows = with_row_keys(docs)
     kept = _kept_lines(rows).groupBy("_row").agg(F.sort_array(F.collect_list("line_no")).alias("kept_lines"))
-    counted = F.filter(F.split("text", "\n"), lambda line: F.char_length(line) >= LEAST_CHARS)
-    sizes = rows.select("doc_id", "_row", F.coalesce(F.size(counted), F.lit(0)).alias("n_lines"))
+    counted = F.filter(F.split("doc.text", "\n"), lambda line: F.char_length(line) >= LEAST_CHARS)
+    sizes = rows.select("doc.doc_id", "_row", F.greatest(F.coalesce(F.size(counted), F.lit(0)), F.lit(0)).alias("n_lines"))
     kept_or_none = F.coalesce("kept_lines", F.array().cast("array<int>"))
     return sizes.join(kept, "_row", "left").select(
-        "doc_id",
-        F.greatest("n_lines", F.lit(0)).alias("n_lines"),
-        (F.greatest("n_lines", F.lit(0)) - F.size(kept_or_none)).alias("n_repeated"),
-        kept_or_none.alias("kept_lines"),
+        "doc_id", "n_lines", (F.col("n_lines") - F.size(kept_or_none)).alias("n_repeated"), kept_or_none.alias("kept_lines")
     )
 
 
@@ -276,19 +312,19 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     they are; ``n_chars``, if there, follows the new text.
     """
     rows = with_row_keys(docs)
-    kept = _kept_lines(rows).groupBy("_row").agg(F.collect_list("line_no").alias("_kept_lines"))
-    short = rows.select("doc_id", "_row", F.explode(F.split("text", "\n")).alias("line")).where(
+    kept = _kept_lines(rows).groupBy("_row").agg(F.collect_list("line_no").alias("kept_lines"))
+    short = rows.select("doc.doc_id", "_row", F.explode(F.split("doc.text", "\n")).alias("line")).where(
         (F.char_length("line") < LEAST_CHARS) & (F.trim("line") != "")
     )
     new_short = short.groupBy("line").agg(earliest_row().alias("first")).select("first._row").distinct()
-    long_lines = F.exists(F.split("text", "\n"), lambda line: F.char_length(line) >= LEAST_CHARS)
+    stays = kept.join(new_short.withColumn("new_short", F.lit(True)), "_row", "full")
+    long_lines = F.exists(F.split("doc.text", "\n"), lambda line: F.char_length(line) >= LEAST_CHARS)
     cleaned = (
-        rows.join(kept, "_row", "left")
-        .join(new_short.withColumn("_new_short", F.lit(True)), "_row", "left")
-        .where(F.coalesce(~long_lines, F.lit(True)) | F.expr("_kept_lines is not null or _new_short"))
-        .withColumn("text", _without_repeats("text", "_kept_lines"))
+        rows.join(stays, "_row", "left")
+        .where(F.coalesce(~long_lines, F.lit(True)) | F.expr("kept_lines is not null or new_short"))
+        .select("doc", _without_repeats("doc.text", "kept_lines").alias("text"))
     )
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        cleaned = cleaned.withColumn("n_chars", F.char_length("text").cast(kind))
-    return cleaned.select(*docs.columns)
+        new["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return cleaned.select(*(new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))

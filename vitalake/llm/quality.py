@@ -21,8 +21,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalake.llm.common import stored
-
 SAMPLE_ROWS = 10_000  # labelled documents that the model is fitted on, at most
 LEAST_DOCS = 8  # sampled documents that a feature must occur in
 LEAST_SIGNAL = 5.0  # standard errors by which the mean grade of its documents must be lower
@@ -149,20 +147,10 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Ordina
     return fit([np.frombuffer(f, "uint32") for f in sample["features"]], sample["grade"].to_numpy())
 
 
-def _score(model):
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fitted = model.value
-        for batch in batches:
-            if fitted is None:
-                tails = np.full((len(batch), TOP_GRADE), np.nan)
-            else:
-                scores = np.array([fitted.score(features(t)) for t in batch["text"]], "float64")
-                tails = fitted.tails(scores)
-            yield pd.DataFrame(
-                {"doc_id": batch["doc_id"], "expected_grade": tails.sum(axis=1), "p_top_grade": tails[:, -1]}
-            )
-
-    return run
+def _tails(model: OrdinalModel | None, texts: pd.Series) -> np.ndarray:
+    if model is None:
+        return np.full((len(texts), TOP_GRADE), np.nan)
+    return model.tails(np.array([model.score(features(t)) for t in texts], "float64"))
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel | None, least: float = LEAST_TOP_CHANCE) -> DataFrame:
@@ -174,13 +162,25 @@ def grade_documents(docs: DataFrame, model: OrdinalModel | None, least: float =
     document is kept.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    graded = docs.select("doc_id", "text").mapInPandas(
-        _score(shared), "doc_id long, expected_grade double, p_top_grade double"
-    )
+
+    def score(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            tails = _tails(shared.value, batch["text"])
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "expected_grade": tails.sum(axis=1), "p_top_grade": tails[:, -1]})
+
+    graded = docs.select("doc_id", "text").mapInPandas(score, "doc_id long, expected_grade double, p_top_grade double")
     return graded.withColumn("keep", F.coalesce(F.col("p_top_grade") >= least, F.lit(True)))
 
 
-def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Drop the documents that are probably of low quality or toxic."""
-    rejected = grade_documents(docs, train(docs, labels)).where("not keep").select("doc_id")
-    return docs.join(stored(rejected, "rejected"), "doc_id", "left_anti").select(*docs.columns)
+def keep_good_documents(docs: DataFrame, labels: DataFrame, least: float = LEAST_TOP_CHANCE) -> DataFrame:
+    """Drop the documents that are probably of low quality or toxic.
+
+    Each row is judged by its own text, whatever its doc_id.
+    """
+    model = docs.sparkSession.sparkContext.broadcast(train(docs, labels))
+
+    @F.pandas_udf("boolean")
+    def good(texts: pd.Series) -> pd.Series:
+        return pd.Series(~(_tails(model.value, texts)[:, -1] < least))
+
+    return docs.where(good("text"))

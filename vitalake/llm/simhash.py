@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 from xxhash import xxh64_intdigest
 
 from vitalake.llm.common import (
@@ -30,6 +31,7 @@ from vitalake.llm.common import (
     merge_labels,
     shared_keys,
     stored,
+    with_looked_up,
     with_row_keys,
 )
 
@@ -133,6 +135,18 @@ def _links(max_bits: int):
     return run
 
 
+def print_groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Group fingerprints that differ in at most ``max_bits`` bits: print -> (print, group), one row for each."""
+    if not 0 <= max_bits <= MAX_BITS:
+        raise ValueError(f"max_bits must be from 0 to {MAX_BITS}")
+    distinct = prints.select("print").distinct()
+    keys = distinct.mapInPandas(_keys, "key long, member long")
+    components = connected_components(shared_keys(keys).mapInPandas(_links(max_bits), "a long, b long"))
+    return distinct.join(components, distinct["print"] == components["node"], "left").select(
+        "print", F.coalesce("component", "print").alias("group")
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Group documents whose fingerprints differ in at most ``max_bits`` bits.
 
@@ -144,31 +158,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     cost nothing more, and a group of close fingerprints yields one link for
     each member, not one for each pair.
     """
-    if not 0 <= max_bits <= MAX_BITS:
-        raise ValueError(f"max_bits must be from 0 to {MAX_BITS}")
     prints = stored(
         docs.where("doc_id is not null")
         .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
         .mapInPandas(_fingerprints(shingle_words), "doc_id long, print long"),
         "fingerprints",
     )
-    groups = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
-    keys = groups.select("print").mapInPandas(_keys, "key long, member long")
-    links = shared_keys(keys).mapInPandas(_links(max_bits), "a long, b long").distinct()
-    ids = (
-        links.join(groups.select(F.col("print").alias("a"), F.col("first").alias("id_a")), "a")
-        .join(groups.select(F.col("print").alias("b"), F.col("first").alias("id_b")), "b")
-        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
-    )
-    components = connected_components(ids)
-    named = groups.join(components, groups["first"] == components["node"], "left").select(
-        "print", F.coalesce("component", "first").alias("component_id")
-    )
-    return prints.join(named, "print").select(
+    firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first")).join(print_groups(prints, max_bits), "print")
+    smallest = firsts.groupBy("group").agg(F.min("first").alias("component_id"))
+    named = stored(firsts.join(smallest, "group").select("print", "component_id"), "print-groups")
+    return with_looked_up(prints, named, "print", "doc_id").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
+@F.pandas_udf(LongType())
+def _print_of(texts: pd.Series) -> pd.Series:
+    return pd.Series(np.array([fingerprint(t) for t in texts], "uint64").view("int64"))
+
+
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """Keep one document of each near-duplicate group, that with the smallest doc_id.
 
@@ -176,7 +184,18 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     doc_id stays only if its group has none with one.
     """
     rows = with_row_keys(docs)
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
-    members = rows.select("doc_id", "_row").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
-    first = members.groupBy("component_id").agg(earliest_row().alias("first")).select("first._row")
-    return rows.join(stored(first, "first-copies"), "_row", "left_semi").select(*docs.columns)
+    prints = stored(
+        rows.select(
+            F.col("doc.doc_id").cast("long").alias("doc_id"), "_row", _print_of(F.col("doc.text").cast("binary")).alias("print")
+        ),
+        "fingerprints",
+    )
+    first = (
+        prints.groupBy("print")
+        .agg(earliest_row().alias("first"))
+        .join(print_groups(prints), "print")
+        .groupBy("group")
+        .agg(F.min("first").alias("first"))
+        .select("first._row")
+    )
+    return rows.join(stored(first, "first-copies"), "_row", "left_semi").select("doc.*")

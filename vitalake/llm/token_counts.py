@@ -100,13 +100,32 @@ def _frequencies(common):
     return run
 
 
+def _most_used(pieces: DataFrame, rows: int) -> dict[str, int]:
+    """Pieces of the most used pre-tokens, ``rows`` at most.
+
+    They are cut off at a number of uses, so that no others reach Spark's
+    driver.  Which ones they are decides the speed, never the counts.
+    """
+    step = F.floor(F.log2("uses") * 5).cast("int")  # under 320 steps, whatever the uses
+    chosen, least = 0, None
+    for size, n in pieces.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        if chosen + n > rows:
+            break
+        chosen, least = chosen + n, size
+    if least is None:
+        return {}
+    top = pieces.where(step >= least).select("token", "pieces").toPandas()
+    return dict(zip(top["token"], top["pieces"].tolist()))
+
+
 def count_tokens(docs: DataFrame, model: str, common: int = COMMON) -> DataFrame:
     """Count the tokens of every whole text: ``doc_id``, ``n_bytes``, ``n_tokens``.
 
     ``model`` is the JSON of a byte-level BPE tokenizer that splits by
     ``PATTERN``.  No special tokens are added, and nothing is cut or padded.
     A null text counts as empty, with 0 bytes and 0 tokens; repeated doc_ids
-    are counted together; other columns are not read.
+    are counted together, rows without one are left out; other columns are
+    not read.
     """
     spark = docs.sparkSession
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -118,14 +137,7 @@ def count_tokens(docs: DataFrame, model: str, common: int = COMMON) -> DataFrame
         .mapInPandas(_pieces(model), "token string, uses long, pieces long"),
         "pre-tokens",
     )
-    top = (
-        pieces.where(F.octet_length("token") <= COMMON_BYTES)
-        .orderBy(F.desc("uses"), "token")
-        .limit(common)
-        .select("token", "pieces")
-        .toPandas()
-    )
-    known = spark.sparkContext.broadcast(dict(zip(top["token"], top["pieces"].tolist())))
+    known = spark.sparkContext.broadcast(_most_used(pieces.where(F.octet_length("token") <= COMMON_BYTES), common))
     rows = texts.mapInPandas(_frequencies(known), "doc_id long, token string, times long")
     sums = (
         rows.join(pieces.select("token", "pieces"), "token", "left")
