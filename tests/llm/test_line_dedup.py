@@ -9,6 +9,7 @@ from vitalake.llm.line_dedup import (
     drop_repeated_lines,
     duplicate_line_report,
     kept_lines,
+    spots,
     within_edits,
     within_word_edits,
     word_map,
@@ -114,7 +115,7 @@ def test_nearly_equal_lines_share_a_key_within_reach():
         if by_words or within_edits(lines[i], lines[i + 1]):
             met += 1
             far = reach(np.array([max(len(a), len(b))]))[0]
-            assert np.bitwise_count(word_map(a) ^ word_map(b)).sum() <= 2 * max(far, 3)
+            assert (word_map(a) ^ word_map(b)).bit_count() <= (2 * limit if by_words else 6)
             assert abs(len(a) - len(b)) <= far
             shared = [(held[i][k][1], held[i + 1][k][1]) for k in held[i].keys() & held[i + 1].keys()]
             assert any(ANYWHERE in pair or abs(pair[0] - pair[1]) <= far for pair in shared)
@@ -124,7 +125,7 @@ def test_nearly_equal_lines_share_a_key_within_reach():
 def test_lines_of_a_frequent_key_all_meet(spark):
     rows = [(k, w, ANYWHERE if m % 2 else p, m) for k, w, p, ms in [(1, 20, 0, range(150)), (2, 30, 5, [7, 8]), (3, 9, 0, [9])] for m in ms]
     rows += [(4, 20, 0, 500), (4, 90, 0, 502), (5, 100, 0, 600), (5, 100, 40, 602)]  # too unlike to meet
-    keys = spark.createDataFrame(rows, "key long, words long, place long, member long")
+    keys = spark.createDataFrame([(k, int(spots(w, p)), m) for k, w, p, m in rows * 2], "key long, spot long, member long")
     for piece in (16, 512):
         groups = comparison_groups(keys, piece).groupBy("group", "low", "high").agg(F.collect_set("member").alias("m"))
         met = set()

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, groupby
+from operator import ne
 from zlib import crc32
 
 import numpy as np
@@ -54,6 +55,8 @@ def within_edits(a: Sequence, b: Sequence, edits: int = MAX_EDITS) -> bool:
     """
     if abs(len(a) - len(b)) > edits:
         return False
+    if len(a) == len(b) and sum(map(ne, a, b)) <= edits:
+        return True  # replacements alone are enough, as in most near copies
     start = _shared_start(a, b)
     a, b = a[start:], b[start:]
     end = _shared_start(a[::-1], b[::-1])
@@ -89,11 +92,16 @@ def within_word_edits(a: list[bytes], b: list[bytes]) -> bool:
     return within_edits(a, b, edits)
 
 
+def spots(words: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A line's number of words and a key's place in it, as one number that sorts by words first."""
+    return words << 32 | places & 0xFFFFFFFF
+
+
 def _keys(least_chars: int):
     def frame(lines: list[str], members: list[int]) -> pd.DataFrame:
         keys, owners, words, places = line_keys(lines)
         members = np.array(members, "uint64").view("int64")[owners]
-        return pd.DataFrame({"key": keys.view("int64"), "words": words, "place": places, "member": members})
+        return pd.DataFrame({"key": keys.view("int64"), "spot": spots(words, places), "member": members})
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
@@ -138,16 +146,19 @@ def _meeting(words: np.ndarray, place: np.ndarray, chains: np.ndarray) -> np.nda
 
 
 def _groups(piece: int):
-    """From rows sorted by key and words, make groups in which all lines that may be nearly equal meet."""
+    """From rows sorted by key and spot, make groups in which all lines that may be nearly equal meet."""
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = np.empty((4, 0), "int64")
+        held = np.empty((3, 0), "int64")
         going, passed = None, 0  # name of a large group whose rows are passed on as they come, and their number
         for batch in chain(batches, [None]):
-            rows = held if batch is None else np.c_[held, batch[["key", "words", "place", "member"]].to_numpy("int64").T]
+            rows = held if batch is None else np.c_[held, batch[["key", "spot", "member"]].to_numpy("int64").T]
             if not rows.shape[1]:
                 continue
-            key, words, place, member = rows
+            # Copies of a line in several tasks give its keys several times.
+            rows = rows[:, np.r_[True, (rows[:, 1:] != rows[:, :-1]).any(axis=0)]]
+            key, spot, member = rows
+            words, place = spot >> 32, spot.astype("int32").astype("int64")
             # A chain ends where the key changes or no longer line can be nearly equal.
             new = np.r_[True, (key[1:] != key[:-1]) | (words[1:] - words[:-1] > reach(words[1:]))]
             starts = np.flatnonzero(new)
@@ -186,12 +197,12 @@ def _groups(piece: int):
 
 
 def comparison_groups(keys: DataFrame, piece: int = PIECE) -> DataFrame:
-    """Groups of lines to compare: (key, words, place, member) -> (group, low, high, member).
+    """Groups of lines to compare: (key, spot, member) -> (group, low, high, member).
 
     More than ``piece`` lines that share a key are cut into pieces and give a
     group (low, high) for every two of them, each a task's input of its own.
     """
-    ordered = keys.repartition("key").sortWithinPartitions("key", "words", "member")
+    ordered = keys.repartition("key").sortWithinPartitions("key", "spot", "member")
     pieces = stored(ordered.mapInPandas(_groups(piece), "group long, piece long, member long").distinct(), "line-groups")
     last = pieces.where("piece > 0").groupBy("group").agg(F.max("piece").alias("last"))
     others = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("last", F.lit(0)))).alias("other")
@@ -201,30 +212,39 @@ def comparison_groups(keys: DataFrame, piece: int = PIECE) -> DataFrame:
     return found
 
 
-def word_map(words: list[bytes]) -> np.ndarray:
+def word_map(words: list[bytes]) -> int:
     """One bit for each word hash: is the number of words with it odd?  An edited word changes two bits at most."""
     odd = 0
     for word in words:
         odd ^= 1 << (crc32(word) % MAP_BITS)
-    return np.frombuffer(odd.to_bytes(MAP_BITS // 8, "little"), "uint64")
+    return odd
+
+
+def _mapped(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        maps = [word_map(line.encode().split()).to_bytes(MAP_BITS // 8, "little") for line in batch["line"]]
+        yield batch.assign(map=maps)
 
 
 def _links(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    rows = (row for b in batches for row in zip(b["group"], b["low"], b["high"], b["digest"], b["line"]))
+    rows = (row for b in batches for row in zip(b["group"], b["low"], b["high"], b["digest"], b["line"], b["map"]))
     for _, group in groupby(rows, key=lambda row: row[:3]):
-        digests, lines = zip(*(row[3:] for row in group))
-        words = [line.encode().split() for line in lines]
-        maps, sizes = np.array([word_map(w) for w in words]), np.array([len(w) for w in words])
-        labels = np.arange(len(lines))
-        for i in range(1, len(lines)):
-            # An edited space changes two words into one, or one into two.
-            most = 2 * np.maximum(reach(np.maximum(sizes[:i], sizes[i])), MAX_EDITS + 1)
-            close = np.bitwise_count(maps[:i] ^ maps[i]).sum(axis=1) <= most
-            for j in np.flatnonzero(close).tolist():
-                if labels[i] != labels[j] and (within_edits(lines[i], lines[j]) or within_word_edits(words[i], words[j])):
-                    labels = merge_labels(labels, np.array([i]), np.array([j]))
-        linked = np.flatnonzero(labels != np.arange(len(lines)))
-        if len(linked):
+        digests, lines, maps = zip(*(row[3:] for row in group))
+        maps, words = [int.from_bytes(m, "little") for m in maps], [line.encode().split() for line in lines]
+        labels = list(range(len(lines)))
+        for i, own in enumerate(maps):
+            for j in range(i):
+                if labels[i] == labels[j]:
+                    continue
+                changed = (own ^ maps[j]).bit_count()
+                # An edited space changes two words into one, or one into two.
+                if (changed <= 2 * (max(len(words[i]), len(words[j])) // WORDS_PER_EDIT) and within_word_edits(words[i], words[j])) or (
+                    changed <= 3 * MAX_EDITS and within_edits(lines[i], lines[j])
+                ):
+                    low, high = sorted((labels[i], labels[j]))
+                    labels = [low if label == high else label for label in labels]
+        linked = [i for i, label in enumerate(labels) if label != i]
+        if linked:
             yield pd.DataFrame({"a": [digests[i] for i in linked], "b": [digests[labels[i]] for i in linked]})
 
 
@@ -254,11 +274,12 @@ def _kept_lines(rows: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
         ),
         "lines",
     )
-    keys = texts.select("text").mapInPandas(_keys(least_chars), "key long, words long, place long, member long")
+    keys = texts.select("text").mapInPandas(_keys(least_chars), "key long, spot long, member long")
     groups = comparison_groups(keys)
     wanted = groups.select("member").distinct().join(first, "member").select("member", "digest", "first.*")
     wanted = stored(wanted, "line-candidates")
     candidates = wanted.join(lines, ["_row", "line_no"]).select("member", "digest", "line")
+    candidates = candidates.mapInPandas(_mapped, "member long, digest binary, line string, map binary")
     links = (
         groups.join(candidates, "member")
         .repartition("group", "low", "high")

@@ -21,7 +21,7 @@ import numpy as np
 
 MAX_EDITS = 2
 WORDS_PER_EDIT = 14
-SHINGLE_WORDS = 4
+SHINGLE_WORDS = 3
 LONG_WORDS = 2 * (WORDS_PER_EDIT - 1)  # words from which a line is matched by shingles
 LONGEST_RUN = 2000  # words from which the shared run no longer grows
 ANYWHERE = -1
