@@ -184,7 +184,8 @@ def _distinct_words(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         split = [(item, text, words_of(text)) for item, text in zip(batch["item_id"], batch["text"])]
         rows = [(item, text, len(words), word) for item, text, words in split for word in set(words)]
-        yield pd.DataFrame(rows, columns=["item_id", "text", "words", "word"])
+        if rows:
+            yield pd.DataFrame(rows, columns=["item_id", "text", "words", "word"])
 
 
 def _indexes(benchmark: DataFrame, index_items: int) -> Iterator[Broadcast]:

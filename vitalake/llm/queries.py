@@ -21,6 +21,7 @@ from vitalake.llm import (
     sharding,
     simhash,
     token_counts,
+    toxicity,
     warc,
 )
 from vitalake.llm.common import table
@@ -104,3 +105,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     samples = language_id.learn(docs.where(~held_out))
     return language_id.predict_language(docs, samples).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, with the offending words; a fifth of the labels is held out from learning."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scored = toxicity.score_documents(docs, toxicity.train(docs, labels.where(~held_out)))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans"
+    )
