@@ -100,16 +100,13 @@ def test_indicator_distinct_keys_approx(spark, tables):
     assert all(_close(got[o][0], exact[o][0]) and _close(got[o][1], exact[o][1]) for o in exact)
 
 
-def test_preview_rows_come_from_the_table(spark, tables):
-    con = duck_connection(tables)
-    total = con.execute("SELECT count(*) FROM donations").fetchone()[0]
-    rows = d.preview(spark, tables).collect()
-    assert len(rows) == min(20, total)
-    ids = [r["donation_id"] for r in rows]
-    found = con.execute(
-        f"SELECT count(*) FROM donations WHERE donation_id IN ({','.join(str(x) for x in ids)})"
-    ).fetchone()[0]
-    assert found >= len(rows)
+def test_preview_of_a_donation_file(spark, tables, workdir):
+    table = spark.read.parquet(f"{tables}/donations.parquet")
+    writer = table.write.option("header", True).option("nullValue", "\\N").option("escape", '"')
+    writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").option("ignoreTrailingWhiteSpace", False).csv(f"{workdir}/in")
+    found = d.preview_file(spark, f"{workdir}/in")
+    assert found.dtypes == table.dtypes and found.count() == 20
+    assert found.exceptAll(table).count() == 0
 
 
 def _normal(label):

@@ -1,14 +1,16 @@
 """Stored tables keep up with new input, whatever was merged or interrupted before."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitalake.operators.upsert import VersionedTable
 from vitalake.plans import donations, indicator, marketing
 from vitalake.sources import Lake
-from vitalake.sources.readers import read_snapshot
+from vitalake.sources.readers import MissingDatasetError, read_snapshot
 
 T0 = dt.datetime(2024, 1, 1)
 CUSTOMERS = "customer_id bigint, delivery_date date, extracted_at timestamp_ntz, education string, income double"
@@ -95,11 +97,27 @@ def test_backfill_adds_to_dates_promoted_before(spark, workdir):
 
 
 def test_delivery_file_lands_as_a_snapshot(spark, workdir):
-    rows_in = deliveries(spark, [0]).drop("delivery_date")
-    rows_in.write.option("header", True).option("sep", "\t").csv(f"{workdir}/in")
-    landed = marketing.land_delivery_file(spark, f"{workdir}/in", Lake.under(workdir), T0.date())
-    assert landed.columns == rows_in.columns and landed.count() == 3
-    assert dict(landed.dtypes)["income"] == "double"
+    fields = [f.name for f in StructType.fromDDL(marketing.DELIVERY_SCHEMA)]
+    values = {"customer_id": "7", "extracted_at": "2024-01-01 10:00:00.000001", "education": '" PhD ""x"" "', "income": "1e3", "accepted_offers": "[1,3]"}
+    lines = [
+        "\t".join(fields),
+        "\t".join(values.get(f, "\\N") for f in fields),
+        "\t".join({"customer_id": "8", "education": '""', "accepted_offers": "[]"}.get(f, "\\N") for f in fields),
+    ]
+    path, lake = Path(workdir, "day.csv"), Lake.under(workdir)
+    path.write_text("\n".join(lines * 1) + "\n")
+    for _ in range(2):
+        landed = marketing.land_delivery_file(spark, str(path), lake, T0.date()).orderBy("customer_id").collect()
+    first, second = landed
+    assert (first["education"], first["income"], first["accepted_offers"]) == (' PhD "x" ', 1000.0, [1, 3])
+    assert first["extracted_at"] == dt.datetime(2024, 1, 1, 10, 0, 0, 1) and first["marital_status"] is None
+    assert (second["education"], second["accepted_offers"], second["income"]) == ("", [], None)
+    with pytest.raises(MissingDatasetError):
+        marketing.land_delivery_file(spark, f"{workdir}/none.csv", lake, dt.date(2024, 1, 2))
+    path.write_text(lines[0] + "\nseven" + lines[1][1:] + "\n")
+    with pytest.raises(Exception):
+        marketing.land_delivery_file(spark, str(path), lake, T0.date())
+    assert read_snapshot(spark, lake.path("bronze", marketing.DATASET), T0.date()).count() == 2
 
 
 def test_country_completeness_by_hand(spark):

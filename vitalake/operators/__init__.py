@@ -6,7 +6,7 @@ to one task: they range-partition on the full sort key, so a group holding a
 large share of the rows still spreads over many tasks.
 """
 
-from vitalake.operators.ordering import number_rows, with_neighbors
+from vitalake.operators.ordering import number_rows, running_max, with_neighbors
 from vitalake.operators.latest import first_per_key, latest_per_key
 from vitalake.operators.dedup import collapse_repeats
 from vitalake.operators.sessions import gap_sessions
@@ -14,6 +14,7 @@ from vitalake.operators.series import series_points, series_band, series_change,
 
 __all__ = [
     "number_rows",
+    "running_max",
     "with_neighbors",
     "first_per_key",
     "latest_per_key",

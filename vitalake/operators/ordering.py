@@ -97,6 +97,40 @@ def with_neighbors(
     return out
 
 
+def running_max(
+    df: DataFrame, group_by: Sequence[str], order_by: Sequence[str], value: Column, name: str = "running_max"
+) -> DataFrame:
+    """Append the greatest ``value`` of the group up to and including each row, in ``order_by`` order.
+
+    NULLs are passed over.  Give an order without ties.  Rows are
+    range-partitioned on group and order, so a large group spans several
+    tasks; each gets the maximum of the group's rows before it.  Only groups
+    on a partition edge need that, two for each partition at most.
+    """
+    checkpoint_root(df.sparkSession)
+    order = [*group_by, *order_by]
+    ranged = (
+        df.withColumn(name, value)
+        .repartitionByRange(target_partitions(df.sparkSession), *order)
+        .withColumn("_vl_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    here = ["_vl_part", *group_by]
+    inside = F.max(name).over(Window.partitionBy(*here).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0))
+    group = F.struct(*group_by)
+    edges = ranged.groupBy("_vl_part").agg(F.min(group).alias("low"), F.max(group).alias("high"))
+    edges = edges.select(F.explode(F.array_distinct(F.array("low", "high"))).alias("_vl_edge")).groupBy("_vl_edge").count()
+    spanning = edges.where("count > 1").select("_vl_edge")
+    totals = ranged.join(F.broadcast(spanning), group.eqNullSafe(F.col("_vl_edge"))).groupBy(*here).agg(F.max(name).alias("_vl_total"))
+    before = Window.partitionBy(*group_by).orderBy("_vl_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(
+        F.col("_vl_part").alias("_vl_to"), group.alias("_vl_group"), F.max("_vl_total").over(before).alias("_vl_carried")
+    )
+    same = (F.col("_vl_part") == F.col("_vl_to")) & group.eqNullSafe(F.col("_vl_group"))
+    joined = ranged.withColumn(name, inside).join(F.broadcast(carried), same, "left")
+    return joined.withColumn(name, F.greatest(name, "_vl_carried")).drop("_vl_part", "_vl_to", "_vl_group", "_vl_carried")
+
+
 def count_before(
     points: DataFrame,
     point_key: str,

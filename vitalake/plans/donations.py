@@ -15,8 +15,13 @@ from vitalake.functions import blood_group_norm, rhesus_norm
 from vitalake.operators import first_per_key, gap_sessions, latest_per_key, with_neighbors
 from vitalake.operators.sessions import micros_between
 from vitalake.operators.upsert import VersionedTable
-from vitalake.session import new_workspace, read_table, table_path
+from vitalake.session import new_workspace, read_table
+from vitalake.sources import read_typed
 
+DONATION_SCHEMA = """
+donation_id bigint, donor_id bigint, facility_id int, donated_at timestamp_ntz, recorded_at timestamp_ntz, blood_group string,
+rhesus string, donation_type string, deferred boolean, volume_ml int, hemoglobin_g_dl double, age_at_donation int,
+first_time boolean"""
 DONOR_ATTRIBUTES = ["birth_date", "sex", "blood_group", "rhesus", "home_state", "postcode", "sms_consent"]
 
 # Minimum whole-blood donation interval, in days.
@@ -53,13 +58,13 @@ def donations_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup_donations(_donations(spark, tables_dir))
 
 
-def preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    """At most ``n`` donation rows as landed; which rows is left open.
+def preview_file(spark: SparkSession, path: str, n: int = 20) -> DataFrame:
+    """At most ``n`` rows of a comma-delimited donation file with a header; which rows is left open.
 
-    The limit applies straight to the scan, so only the first rows of the
-    first split are read.
+    Types are inferred from the text, except for the columns of
+    ``DONATION_SCHEMA``, whose types are known.
     """
-    return spark.read.parquet(table_path(tables_dir, "donations")).limit(n)
+    return read_typed(spark, path, DONATION_SCHEMA, infer=True).limit(n)
 
 
 def daily_facility_rows(donations: DataFrame) -> DataFrame:
@@ -78,7 +83,6 @@ def daily_facility(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _with_facilities(donations: DataFrame, facilities: DataFrame) -> DataFrame:
-    # The facility list is a dimension; its size is checked before broadcast.
     return donations.join(facilities, "facility_id")
 
 
@@ -86,14 +90,22 @@ def state_group_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly donations and volume per state, normalised blood group and rhesus."""
     first = dedup_donations(_donations(spark, tables_dir))
     joined = _with_facilities(first, _facilities(spark, tables_dir).select("facility_id", "state"))
-    rows = joined.select(
-        "state",
-        _month("donated_at").alias("month"),
-        blood_group_norm("blood_group").alias("blood_group"),
-        rhesus_norm("rhesus").alias("rhesus"),
-        "deferred",
-        "volume_ml",
+    return monthly_summary(with_month_and_group(joined))
+
+
+def with_month_and_group(donations: DataFrame) -> DataFrame:
+    """Add the month of the donation and put blood group and rhesus factor into their normal spelling."""
+    return donations.withColumns(
+        {
+            "month": _month("donated_at"),
+            "blood_group": blood_group_norm("blood_group"),
+            "rhesus": rhesus_norm("rhesus"),
+        }
     )
+
+
+def monthly_summary(rows: DataFrame) -> DataFrame:
+    """Donations and collected volume per state, month, blood group and rhesus factor."""
     return rows.groupBy("state", "month", "blood_group", "rhesus").agg(
         F.count(F.lit(1)).alias("donations"),
         F.coalesce(F.sum(F.when(~F.col("deferred"), F.col("volume_ml"))), F.lit(0)).cast("long").alias("volume_ml"),

@@ -20,12 +20,18 @@ from vitalake.functions import trim_space
 from vitalake.operators import latest_per_key, number_rows, with_neighbors
 from vitalake.operators.upsert import VersionedTable
 from vitalake.session import new_workspace, read_table
-from vitalake.sources import read_delimited, read_snapshot, write_routed, write_snapshot, write_snapshots
+from vitalake.sources import read_typed, read_snapshot, write_routed, write_snapshot, write_snapshots
 from vitalake.sources.lake import SNAPSHOT_COLUMN, Lake, as_date
 from vitalake.sources.readers import MissingDatasetError, read_dates, read_snapshots
 
 FEED_TABLE = "marketing_feed"
 DATASET = "marketing_campaign"
+# Fields of a daily delivery file, in order; the delivery date is in the file's name.
+DELIVERY_SCHEMA = """
+customer_id bigint, extracted_at timestamp_ntz, birth_year int, education string, marital_status string, income double,
+kids_home int, teens_home int, enrolled_on string, recency_days int, spend_wine int, spend_fruit int, spend_meat int,
+spend_fish int, spend_sweets int, spend_premium int, purchases_deals int, purchases_web int, purchases_catalog int,
+purchases_store int, web_visits_month int, accepted_offers array<int>, complained boolean, responded int"""
 
 SPEND_COLUMNS = ["spend_wine", "spend_fruit", "spend_meat", "spend_fish", "spend_sweets", "spend_premium"]
 PURCHASE_COLUMNS = ["purchases_deals", "purchases_web", "purchases_catalog", "purchases_store"]
@@ -80,14 +86,17 @@ def bronze_snapshot(spark: SparkSession, feed: DataFrame, lake: Lake, run_date:
     return read_snapshot(spark, dataset, run_date)
 
 
-def land_delivery_file(spark: SparkSession, path: str, lake: Lake, run_date: dt.date, schema=None) -> DataFrame:
+def land_delivery_file(
+    spark: SparkSession, path: str, lake: Lake, run_date: dt.date, schema: str = DELIVERY_SCHEMA
+) -> DataFrame:
     """Land a tab-delimited delivery as the bronze snapshot of ``run_date``; read it back.
 
-    The file has a header; types are inferred unless a schema is given.  Only
-    that date is overwritten.
+    The file has a header and is read into the declared types, lists included
+    (see ``read_typed``).  Only that date is overwritten.  Without a file, or
+    with one that does not fit the types, nothing is written.
     """
     dataset = lake.path("bronze", DATASET)
-    write_snapshot(read_delimited(spark, path, sep="\t", schema=schema), dataset, run_date, mode="overwrite")
+    write_snapshot(read_typed(spark, path, schema, sep="\t"), dataset, run_date, mode="overwrite")
     return read_snapshot(spark, dataset, run_date)
 
 
@@ -262,6 +271,35 @@ def exact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def delivery_report_rows(feed: DataFrame) -> DataFrame:
+    """What each delivery brought: new customers, newer records of known ones, and stale re-sends.
+
+    Rows are first reduced to one for each customer and delivery, so the
+    window over a customer sees at most one row per calendar day, and the
+    running total at most one row per delivery.
+    """
+    seen = feed.groupBy("customer_id", "delivery_date").agg(
+        F.count(F.lit(1)).alias("records"), F.max("extracted_at").alias("extracted_at")
+    )
+    earlier = Window.partitionBy("customer_id").orderBy("delivery_date").rowsBetween(Window.unboundedPreceding, -1)
+    known = seen.withColumn("newest", F.max("extracted_at").over(earlier)).withColumn("times", F.count("delivery_date").over(earlier))
+    is_new, is_newer = F.col("times") == 0, F.coalesce(F.col("extracted_at") > F.col("newest"), F.lit(False))
+    days = known.groupBy("delivery_date").agg(
+        F.sum("records").alias("records"),
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(is_new).alias("new_customers"),
+        F.count_if(~is_new & is_newer).alias("updated"),
+        F.count_if(~is_new & ~is_newer).alias("stale"),
+    )
+    so_far = Window.orderBy("delivery_date").rowsBetween(Window.unboundedPreceding, 0)
+    return days.withColumn("known_customers", F.sum("new_customers").over(so_far))
+
+
+def delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New, updated and stale customers of each daily delivery."""
+    return delivery_report_rows(_feed(spark, tables_dir))
+
+
 def offer_acceptance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current customers accepting each of the five earlier offers, and the share.
 
@@ -492,3 +530,12 @@ SELECT CAST(floor((2024 - birth_year) / 10) * 10 AS INTEGER) AS age_band, count(
        sum(coalesce(purchases_catalog, 0))::BIGINT AS catalog, sum(coalesce(purchases_store, 0))::BIGINT AS store,
        CASE WHEN sum({_PURCHASE_SQL}) <> 0 THEN sum(coalesce(purchases_web, 0)) / sum({_PURCHASE_SQL}) END AS web_share
 FROM ({CURRENT_SQL}) c WHERE birth_year BETWEEN 1920 AND 2008 GROUP BY 1"""
+
+DELIVERY_REPORT_SQL = """
+WITH seen AS (SELECT customer_id, delivery_date, count(*) AS records, max(extracted_at) AS newest_now FROM marketing_feed GROUP BY 1, 2),
+known AS (SELECT *, max(newest_now) OVER (PARTITION BY customer_id ORDER BY delivery_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+          FROM seen)
+SELECT delivery_date, sum(records)::BIGINT AS records, count(*) AS customers, count(*) FILTER (WHERE newest IS NULL) AS new_customers,
+       count(*) FILTER (WHERE newest_now > newest) AS updated, count(*) FILTER (WHERE newest_now <= newest) AS stale,
+       sum(count(*) FILTER (WHERE newest IS NULL)) OVER (ORDER BY delivery_date)::BIGINT AS known_customers
+FROM known GROUP BY 1"""

@@ -3,6 +3,7 @@
 from vitalake.sources.readers import (
     read_delimited,
     read_delimited_lines,
+    read_typed,
     read_headerless,
     read_dataset,
     read_partition,
@@ -17,6 +18,7 @@ from vitalake.sources.lake import Lake, snapshot_path
 __all__ = [
     "read_delimited",
     "read_delimited_lines",
+    "read_typed",
     "read_headerless",
     "read_dataset",
     "read_partition",

@@ -6,12 +6,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from vitalake.operators.ordering import number_rows
 from vitalake.sources.lake import RUN_COLUMN, SNAPSHOT_COLUMN, snapshot_path
 
 
+NULL_TEXT = "\\N"
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+INFERRED_SHARE = 0.1  # of the lines, by which types are inferred where most are declared
+
+
 class MissingDatasetError(FileNotFoundError):
     """A dataset, partition or snapshot that a job needs does not exist."""
 
@@ -54,6 +59,36 @@ def read_delimited(
     return reader.csv(path)
 
 
+def read_typed(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",", infer: bool = False) -> DataFrame:
+    """Read delimited text with a header into declared types.
+
+    The file writes NULL as ``NULL_TEXT``, so that empty text stays text, lists
+    as JSON, quotes twice, and times as ``TIME_FORMAT``.  With ``infer``, only
+    columns that the schema names get its types; the others follow the text.
+    """
+    if not _exists(spark, path):
+        raise MissingDatasetError(f"file not found: {path}")
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    reader = (
+        spark.read.option("header", True)
+        .option("sep", sep)
+        .option("nullValue", NULL_TEXT)
+        .option("escape", '"')
+        .option("timestampNTZFormat", TIME_FORMAT)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+    if infer:
+        found = reader.option("inferSchema", True).option("samplingRatio", INFERRED_SHARE).csv(path).schema
+        declared = {f.name: f for f in schema.fields}
+        schema = StructType([declared.get(f.name, f) for f in found.fields])
+    lists = {f.name: f.dataType for f in schema.fields if isinstance(f.dataType, ArrayType)}
+    text = StructType([StructField(f.name, StringType() if f.name in lists else f.dataType) for f in schema.fields])
+    rows = reader.schema(text).option("enforceSchema", False).option("mode", "FAILFAST").csv(path)
+    return rows.select(*(F.from_json(c, lists[c]).alias(c) if c in lists else c for c in rows.columns))
+
+
 def read_delimited_lines(
     spark: SparkSession,
     path: str,

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake.sources.lake import RUN_COLUMN, SNAPSHOT_COLUMN, as_date, snapshot_path
@@ -22,7 +22,8 @@ def write_dataset(
     """Write a dataset.
 
     ``overwrite`` replaces the whole dataset, including partitions missing
-    from the new rows (static overwrite); ``append`` adds rows.  Partitioned
+    from the new rows; the old rows stay readable until all new ones are
+    written.  ``append`` adds rows.  Partitioned
     writes first rebalance rows on the partition key, so each key is written
     by a few tasks (few files), while AQE still splits a hot key.  CSV is
     written without a header and with field whitespace kept.
@@ -30,7 +31,7 @@ def write_dataset(
     out = df
     if partition_by:
         out = out.hint("rebalance", *partition_by)
-    writer = out.write.mode(mode).option("partitionOverwriteMode", "static")
+    writer = out.write.mode("append" if mode == "append" else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
@@ -39,7 +40,40 @@ def write_dataset(
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
         )
-    writer.format(fmt).save(path)
+    if mode != "overwrite":
+        writer.format(fmt).save(path)
+        return
+    fresh = sibling(path, "_incoming")
+    writer.format(fmt).save(fresh)
+    switch_dataset(df.sparkSession, fresh, path)
+
+
+def sibling(path: str, folder: str) -> str:
+    """A new name for a version of the dataset, in a folder beside it that readers skip."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/{folder}/{name}-{uuid.uuid4().hex}"
+
+
+def switch_dataset(spark: SparkSession, fresh: str, path: str) -> None:
+    """Put the dataset written to ``fresh`` in the place of the one at ``path``.
+
+    Both moves are renames.  What was there before is kept in ``_replaced``
+    beside it, for whatever retention rule the lake has, and comes back if the
+    new dataset can't be moved.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    new, target, old = (hadoop.Path(p) for p in (fresh, path, sibling(path, "_replaced")))
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    had_one = files.exists(target)
+    if had_one:
+        files.mkdirs(old.getParent())
+        if not files.rename(target, old):
+            raise OSError(f"could not set aside {path}")
+    if not files.rename(new, target):
+        if had_one:
+            files.rename(old, target)
+        raise OSError(f"could not move new data to {path}")
+    spark.catalog.refreshByPath(path)
 
 
 def write_routed(checked: DataFrame, path: str) -> DataFrame:
@@ -49,7 +83,9 @@ def write_routed(checked: DataFrame, path: str) -> DataFrame:
     ``dataset=quarantine``, in one pass and without a shuffle.
     """
     routed = checked.withColumn("dataset", F.when(F.col("status") == "valid", "clean").otherwise("quarantine"))
-    routed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("dataset").parquet(path)
+    fresh = sibling(path, "_incoming")
+    routed.write.partitionBy("dataset").parquet(fresh)
+    switch_dataset(checked.sparkSession, fresh, path)
     return routed.sparkSession.read.schema(routed.schema).parquet(path)
 
 
