@@ -49,9 +49,11 @@ def _shared_start(a: Sequence, b: Sequence) -> int:
 def within_edits(a: Sequence, b: Sequence, edits: int = MAX_EDITS) -> bool:
     """True if ``a`` becomes ``b`` by at most ``edits`` insertions, deletions or replacements.
 
-    ``reached[k]`` has a bit for each diagonal of the band that a path with k
-    edits has reached, so a step over one letter takes a few integer
-    operations for all diagonals at once.
+    The table of distances is worked out column by column, one letter of ``b``
+    at a time.  Only the rows within ``edits`` of the diagonal can matter.
+    Neighbouring rows differ by one at most, so two integers hold a column: a
+    bit in ``up`` or ``down`` for each row that is one more or one less than
+    the row before.  ``top`` is the distance in the row before the band.
     """
     if abs(len(a) - len(b)) > edits:
         return False
@@ -65,36 +67,34 @@ def within_edits(a: Sequence, b: Sequence, edits: int = MAX_EDITS) -> bool:
     for at, letter in enumerate(a):
         places[letter] |= 1 << at
     band = (1 << (2 * edits + 1)) - 1
-    reached = [((2 << k) - 1) << edits & band for k in range(edits + 1)]
+    last = (band + 1) >> 1
+    up, down, top, first = band, 0, 0, 0
     for at, letter in enumerate(b):
-        match = (places.get(letter, 0) << edits >> at) & band
-        before, reached[0] = reached[0], reached[0] & match
-        for k in range(1, edits + 1):
-            old = reached[k]
-            reached[k] = (old & match | before | before >> 1 | reached[k - 1] << 1) & band
-            before = old
-        if not reached[edits]:
+        equal = (places.get(letter, 0) >> first) & band
+        # Rows that are no more than the row before in the column before.
+        level = ((((equal & up) + up) ^ up) | equal | down) & band
+        more, less = down | (band & ~(level | up)), up & level
+        more, less = (more << 1 | 1) & band, (less << 1) & band
+        up, down = less | (band & ~(level | more)), more & level
+        if at < edits + 1:
+            top += 1
+        else:
+            top += 1 - (level & 1)
+            up, down, first = up >> 1 | last, down >> 1, first + 1
+        if top - down.bit_count() > edits:
             return False
-    return bool(reached[edits] >> (len(a) - len(b) + edits) & 1)
+    rows = (1 << (len(a) - first)) - 1
+    return top + (up & rows).bit_count() - (down & rows).bit_count() <= edits
 
 
 def within_word_edits(a: list[bytes], b: list[bytes]) -> bool:
     """True if the words ``a`` become ``b`` by one edit for every ``WORDS_PER_EDIT`` words of the longer."""
     edits = max(len(a), len(b)) // WORDS_PER_EDIT
-    # Each word that only one of them has takes an edit.
-    if not edits or len(set(a).difference(b)) > edits:
+    if not edits:
         return False
-    few = 1
-    while few < edits:  # most near copies differ in few words
-        if within_edits(a, b, few):
-            return True
-        few *= 4
-    return within_edits(a, b, edits)
-
-
-def spots(words: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """A line's number of words and a key's place in it, as one number that sorts by words first."""
-    return words << 32 | places & 0xFFFFFFFF
+    # Each word that only one of them has takes an edit.
+    one, other = set(a), set(b)
+    return len(one - other) <= edits and len(other - one) <= edits and within_edits(a, b, edits)
 
 
 def _keys(least_chars: int):
