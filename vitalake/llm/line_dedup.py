@@ -33,6 +33,8 @@ HELD = 200_000  # lines that a task remembers, so that it sends the keys of a co
 CHARS_AT_ONCE = 500_000  # characters of the lines whose keys are worked out together
 PIECE = 512  # lines of one key that are compared in one go; a larger key is cut into pieces
 MAP_BITS = 256  # of a line's map of hashed words
+PAIRS_HELD = 200_000  # pairs of different lines that a task remembers; others are compared again if they meet again
+LINKS_AT_ONCE = 10_000
 
 
 def _shared_start(a: Sequence, b: Sequence) -> int:
@@ -90,7 +92,7 @@ def within_edits(a: Sequence, b: Sequence, edits: int = MAX_EDITS) -> bool:
 def within_word_edits(a: list[bytes], b: list[bytes]) -> bool:
     """True if the words ``a`` become ``b`` by one edit for every ``WORDS_PER_EDIT`` words of the longer."""
     edits = max(len(a), len(b)) // WORDS_PER_EDIT
-    if not edits:
+    if not edits or abs(len(a) - len(b)) > edits:
         return False
     # Each word that only one of them has takes an edit.
     one, other = set(a), set(b)
@@ -178,7 +180,8 @@ def _groups(piece: int):
             last = len(starts) - 1
             wait = batch is not None and not large[last]
             passing = np.flatnonzero(large[chains])
-            yield pd.DataFrame({"group": names[chains[passing]], "piece": at[passing] // piece, "member": member[passing]})
+            name = names[chains[passing]]
+            yield pd.DataFrame({"home": name, "group": name, "piece": at[passing] // piece, "member": member[passing]})
             small = np.flatnonzero(~large[chains] & (sizes[chains] > 1) & ~(wait & (chains == last)))
             labels = _meeting(words[small], place[small], chains[small])
             order = np.argsort(labels, kind="stable")
@@ -189,9 +192,10 @@ def _groups(piece: int):
                 sums = np.add.reduceat((members ^ (members >> np.uint64(29))) * SPREAD, firsts)
                 counts = np.diff(np.r_[firsts, len(order)])
                 use = np.repeat(counts > 1, counts)
-                yield pd.DataFrame(
-                    {"group": np.repeat(sums.view("int64"), counts)[use], "piece": 0, "member": members.view("int64")[use]}
-                )
+                members = members.view("int64")
+                homes = np.minimum.reduceat(members, firsts)
+                home, name = (np.repeat(x, counts)[use] for x in (homes, sums.view("int64")))
+                yield pd.DataFrame({"home": home, "group": name, "piece": 0, "member": members[use]})
             if large[last] and batch is not None:
                 # The last row stays, so that the next one can continue its chain.
                 going, passed, held = names[last], at[-1], rows[:, -1:]
@@ -202,17 +206,20 @@ def _groups(piece: int):
 
 
 def comparison_groups(keys: DataFrame, piece: int = PIECE) -> DataFrame:
-    """Groups of lines to compare: (key, spot, member) -> (group, low, high, member).
+    """Groups of lines to compare: (key, spot, member) -> (home, group, low, high, member).
 
     More than ``piece`` lines that share a key are cut into pieces and give a
     group (low, high) for every two of them, each a task's input of its own.
+    Smaller groups with the same smallest member have one ``home``: they often
+    share other members too, and one task need not compare these again.
     """
     ordered = keys.repartition("key").sortWithinPartitions("key", "spot", "member")
-    pieces = stored(ordered.mapInPandas(_groups(piece), "group long, piece long, member long").distinct(), "line-groups")
+    pieces = stored(ordered.mapInPandas(_groups(piece), "home long, group long, piece long, member long").distinct(), "line-groups")
     last = pieces.where("piece > 0").groupBy("group").agg(F.max("piece").alias("last"))
     others = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("last", F.lit(0)))).alias("other")
-    groups = pieces.join(last, "group", "left").select("group", "piece", "member", others)
-    found = groups.select("group", F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high"), "member")
+    groups = pieces.join(last, "group", "left").select("home", "group", "piece", "member", others)
+    low, high = F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high")
+    found = groups.select("home", "group", low, high, "member")
     found.stored_at = pieces.stored_at
     return found
 
@@ -231,26 +238,49 @@ def _mapped(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.assign(map=maps)
 
 
+def _nearly_equal(a: tuple, b: tuple) -> bool:
+    """Compare two lines, each given as (text, words, map of words); unlike maps save the comparison."""
+    changed = (a[2] ^ b[2]).bit_count()
+    # An edited space changes two words into one, or one into two.
+    return (changed <= 2 * (max(len(a[1]), len(b[1])) // WORDS_PER_EDIT) and within_word_edits(a[1], b[1])) or (
+        changed <= 3 * MAX_EDITS and within_edits(a[0], b[0])
+    )
+
+
+def _leader(linked: dict[bytes, bytes], line: bytes) -> bytes:
+    while line in linked:
+        line = linked[line]
+    return line
+
+
 def _links(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    rows = (row for b in batches for row in zip(b["group"], b["low"], b["high"], b["digest"], b["line"], b["map"]))
-    for _, group in groupby(rows, key=lambda row: row[:3]):
-        digests, lines, maps = zip(*(row[3:] for row in group))
-        maps, words = [int.from_bytes(m, "little") for m in maps], [line.encode().split() for line in lines]
-        labels = list(range(len(lines)))
-        for i, own in enumerate(maps):
-            for j in range(i):
-                if labels[i] == labels[j]:
+    """Link nearly equal lines of each group; rows come by home, group, low, high and digest."""
+    columns = ["home", "group", "low", "high", "digest", "line", "map"]
+    rows = (row for batch in batches for row in zip(*(batch[c] for c in columns)))
+    home, linked, apart = None, {}, set()  # of one home: lines with one they are linked to, and pairs that differ
+    links: list[tuple[bytes, bytes]] = []
+    for key, group in groupby(rows, key=lambda row: row[:4]):
+        if key[0] != home:
+            home, linked, apart = key[0], {}, set()
+        lines = {row[4]: (row[5], row[5].encode().split(), int.from_bytes(row[6], "little")) for row in group}
+        digests = list(lines)
+        for i, own in enumerate(digests):
+            leader = _leader(linked, own)
+            for other in digests[:i]:
+                other_leader = _leader(linked, other)
+                if leader == other_leader or (other, own) in apart:
                     continue
-                changed = (own ^ maps[j]).bit_count()
-                # An edited space changes two words into one, or one into two.
-                if (changed <= 2 * (max(len(words[i]), len(words[j])) // WORDS_PER_EDIT) and within_word_edits(words[i], words[j])) or (
-                    changed <= 3 * MAX_EDITS and within_edits(lines[i], lines[j])
-                ):
-                    low, high = sorted((labels[i], labels[j]))
-                    labels = [low if label == high else label for label in labels]
-        linked = [i for i, label in enumerate(labels) if label != i]
-        if linked:
-            yield pd.DataFrame({"a": [digests[i] for i in linked], "b": [digests[labels[i]] for i in linked]})
+                if _nearly_equal(lines[own], lines[other]):
+                    links.append((own, other))
+                    linked[leader] = other_leader
+                    leader = other_leader
+                elif len(apart) < PAIRS_HELD:
+                    apart.add((other, own))
+        if len(links) >= LINKS_AT_ONCE:
+            yield pd.DataFrame(links, columns=["a", "b"])
+            links = []
+    if links:
+        yield pd.DataFrame(links, columns=["a", "b"])
 
 
 def kept_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
@@ -287,8 +317,8 @@ def _kept_lines(rows: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
     candidates = candidates.mapInPandas(_mapped, "member long, digest binary, line string, map binary")
     links = (
         groups.join(candidates, "member")
-        .repartition("group", "low", "high")
-        .sortWithinPartitions("group", "low", "high")
+        .repartition("home", "low", "high")
+        .sortWithinPartitions("home", "group", "low", "high", "digest")
         .mapInPandas(_links, "a binary, b binary")
     )
     components = connected_components(links)
