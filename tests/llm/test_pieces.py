@@ -2,7 +2,7 @@ import random
 
 from sentencepiece import SentencePieceProcessor
 
-from vitalake.llm.pieces import PieceCodec, decode_documents, encode_documents
+from vitalake.llm.pieces import PieceCodec, decode_documents, encode_and_check, encode_documents
 
 PARTS = ["a", "th", "the ", "in", " ", "  ", "\n", "\t", "é", " ", "1", "<s>", "中", "▁", "😀", "\x00", "."]
 
@@ -25,3 +25,11 @@ def test_documents_come_back(make_docs, tokenizer_dir):
     decoded = decode_documents(encoded, model).orderBy("doc_id").collect()
     assert [r["text"] for r in decoded] == texts
     assert encode_documents(make_docs([]), model).count() == 0
+
+
+def test_check_tells_which_texts_come_back(make_docs, tokenizer_dir):
+    model = (tokenizer_dir / "piece_bpe_32k.model").read_bytes()
+    docs = make_docs([None, "", "plain  text\n", "a\u2581b", "\u4e2d\U0001f600"])
+    checked = encode_and_check(docs, model).orderBy("doc_id").collect()
+    assert [r["restored"] for r in checked] == [None, True, True, False, True]
+    assert [r["ids"] for r in checked] == [r["ids"] for r in encode_documents(docs, model).orderBy("doc_id").collect()]

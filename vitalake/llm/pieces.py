@@ -117,19 +117,24 @@ def _codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
-def _encode(model):
+def _encode(model, with_check: bool = False):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, held = _codec(model.value), {}
         for batch in batches:
-            texts, found = batch.column("text"), []
+            texts, found, restored = batch.column("text"), [], []
             for text in texts.to_pylist():
                 found.append(NO_IDS if text is None else codec.encode(text, held))
+                if with_check:
+                    restored.append(None if text is None else codec.decode(found[-1].tolist()) == text)
                 if len(held) > WORDS_HELD:
                     held = {}
             # Ids go to Spark as one flat array, not number by number.
             ends = np.cumsum([0, *map(len, found)]).astype("int32")
             ids = pa.ListArray.from_arrays(ends, np.concatenate([NO_IDS, *found]), mask=texts.is_null())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], names=["doc_id", "ids"])
+            columns = {"doc_id": batch.column("doc_id"), "ids": ids}
+            if with_check:
+                columns["restored"] = pa.array(restored, pa.bool_())
+            yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
@@ -156,6 +161,18 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     return ids.mapInArrow(_encode(shared), "doc_id long, ids array<int>")
 
 
+def encode_and_check(docs: DataFrame, model: bytes) -> DataFrame:
+    """Encode every whole text and decode its ids again: doc_id, ids, restored.
+
+    ``restored`` tells whether the decoded text equals the original.  It does
+    not where a text holds the mark that pieces use for a space.  A null text
+    has null ids and a null ``restored``.  Otherwise as ``encode_documents``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return texts.mapInArrow(_encode(shared, with_check=True), "doc_id long, ids array<int>, restored boolean")
+
+
 def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     """Turn ids back into text: doc_id, text.  Null ids give a null text."""
     shared = encoded.sparkSession.sparkContext.broadcast(model)

@@ -64,14 +64,14 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Piece ids of every document."""
+    """Piece ids of every document, and whether they decode to its text."""
     return encode(table(spark, tables_dir, "documents"))
 
 
 def encode(docs: DataFrame) -> DataFrame:
-    """Piece ids of the given documents: doc_id, ids."""
+    """Piece ids of the given documents, and whether they decode to the text: doc_id, ids, restored."""
     model = tokenizer_file("piece_bpe_32k.model").read_bytes()
-    return pieces.encode_documents(docs, model)
+    return pieces.encode_and_check(docs, model)
 
 
 def graded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
