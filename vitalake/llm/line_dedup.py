@@ -238,13 +238,16 @@ def _mapped(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.assign(map=maps)
 
 
-def _nearly_equal(a: tuple, b: tuple) -> bool:
-    """Compare two lines, each given as (text, words, map of words); unlike maps save the comparison."""
-    changed = (a[2] ^ b[2]).bit_count()
+def _alike(lines: list[tuple]) -> list[tuple[int, int]]:
+    """Pairs of lines, each given as (text, words, map of words), whose maps do not rule them out."""
+    maps = np.frombuffer(b"".join(line[2] for line in lines), "<u8").reshape(-1, len(lines), order="F")
+    sizes = np.array([len(line[1]) for line in lines])
+    changed = sum(np.bitwise_count(part[:, None] ^ part).astype("int16") for part in maps)
     # An edited space changes two words into one, or one into two.
-    return (changed <= 2 * (max(len(a[1]), len(b[1])) // WORDS_PER_EDIT) and within_word_edits(a[1], b[1])) or (
-        changed <= 3 * MAX_EDITS and within_edits(a[0], b[0])
-    )
+    limit = np.maximum(3 * MAX_EDITS, 2 * (np.maximum(sizes[:, None], sizes) // WORDS_PER_EDIT))
+    later, earlier = np.nonzero(changed <= limit)
+    own = earlier < later
+    return list(zip(later[own].tolist(), earlier[own].tolist()))
 
 
 def _leader(linked: dict[bytes, bytes], line: bytes) -> bytes:
@@ -262,20 +265,18 @@ def _links(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for key, group in groupby(rows, key=lambda row: row[:4]):
         if key[0] != home:
             home, linked, apart = key[0], {}, set()
-        lines = {row[4]: (row[5], row[5].encode().split(), int.from_bytes(row[6], "little")) for row in group}
+        lines = {row[4]: (row[5], row[5].encode().split(), row[6]) for row in group}
         digests = list(lines)
-        for i, own in enumerate(digests):
-            leader = _leader(linked, own)
-            for other in digests[:i]:
-                other_leader = _leader(linked, other)
-                if leader == other_leader or (other, own) in apart:
-                    continue
-                if _nearly_equal(lines[own], lines[other]):
-                    links.append((own, other))
-                    linked[leader] = other_leader
-                    leader = other_leader
-                elif len(apart) < PAIRS_HELD:
-                    apart.add((other, own))
+        for i, j in _alike(list(lines.values())):
+            own, other = digests[i], digests[j]
+            leader, other_leader = _leader(linked, own), _leader(linked, other)
+            if leader == other_leader or (other, own) in apart:
+                continue
+            if within_word_edits(lines[own][1], lines[other][1]) or within_edits(lines[own][0], lines[other][0]):
+                links.append((own, other))
+                linked[leader] = other_leader
+            elif len(apart) < PAIRS_HELD:
+                apart.add((other, own))
         if len(links) >= LINKS_AT_ONCE:
             yield pd.DataFrame(links, columns=["a", "b"])
             links = []
