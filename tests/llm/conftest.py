@@ -20,3 +20,20 @@ def make_docs(spark):
 @pytest.fixture(scope="session")
 def tokenizer_dir():
     return Path(os.environ["TOKENIZER_DIR"])
+
+
+@pytest.fixture
+def plans_of_stored(monkeypatch):
+    """Note the physical plan of every table that a module stores, by the table's name."""
+
+    def watch(module):
+        plans, stored = {}, module.stored
+
+        def noting(df, name):
+            plans[name] = df._jdf.queryExecution().executedPlan().toString()
+            return stored(df, name)
+
+        monkeypatch.setattr(module, "stored", noting)
+        return plans
+
+    return watch

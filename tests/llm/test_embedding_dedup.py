@@ -28,3 +28,11 @@ def test_links_equal_brute_force(spark, monkeypatch):
 def test_no_usable_vectors(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
     assert near_duplicate_vectors(spark.createDataFrame([(1, None, 0, 0, 0)], SCHEMA)).first()["kept"]
+
+
+def test_pairs_of_tiles_are_not_shuffled(spark, monkeypatch, plans_of_stored):
+    monkeypatch.setattr(embedding_dedup, "TILE", 10)
+    plans = plans_of_stored(embedding_dedup)
+    rows = [(i, [1.0, float(i)], 0, 1, 2) for i in range(50)]
+    assert near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).count() == 50
+    assert "CartesianProduct" in plans["similar"] and "Exchange" not in plans["similar"]

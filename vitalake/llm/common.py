@@ -7,7 +7,7 @@ must be closed into groups.  All three stay distributed, whatever a key's size.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -48,6 +48,29 @@ def discard(*tables: DataFrame) -> None:
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def every_pair(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every row of ``left`` beside every row of ``right``, which are both stored.
+
+    Tasks read both sides from their files.  No pair is shuffled or broadcast,
+    so disk and the driver's memory do not grow with the number of pairs.
+    """
+    return left.crossJoin(right.hint("shuffle_replicate_nl"))
+
+
+def condensed(
+    frames: Iterable[pd.DataFrame], condense: Callable[[pd.DataFrame], pd.DataFrame], rows_at_once: int = 500_000
+) -> Iterator[pd.DataFrame]:
+    """One frame for all the ``frames`` of a task, condensed whenever ``rows_at_once`` more rows have come."""
+    held, rows = [], 0
+    for frame in frames:
+        held.append(frame)
+        rows += len(frame)
+        if rows >= rows_at_once:
+            held, rows = [condense(pd.concat(held))], 0
+    if held:
+        yield condense(pd.concat(held))
+
+
 def with_row_keys(docs: DataFrame) -> DataFrame:
     """Give each row a key, as a doc_id may be null or repeated: columns ``doc`` (the row) and ``_row``.
 

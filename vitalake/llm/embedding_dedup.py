@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalake.llm.common import connected_components, merge_labels, stored
+from vitalake.llm.common import condensed, connected_components, every_pair, merge_labels, stored
 
 LEAST_COSINE = 0.9
 TILE = 2048  # vectors of a tile
@@ -71,8 +71,17 @@ def _pack(group: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def _one_row_each(found: pd.DataFrame) -> pd.DataFrame:
+    """Add up the links of each vector, and give all vectors of a connected group the same root."""
+    ids, at = np.unique(np.r_[found["id"], found["root"]], return_inverse=True)
+    vectors, roots = np.split(at, 2)
+    links = np.zeros(len(ids), "int64")
+    np.add.at(links, vectors, found["links"].to_numpy())
+    return pd.DataFrame({"id": ids, "links": links, "root": ids[merge_labels(np.arange(len(ids)), vectors, roots)]})
+
+
 def _compare(axes: np.ndarray, least: float):
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for t in batch.itertuples():
                 a, b = (np.frombuffer(v).reshape(-1, len(axes)) for v in (t.vectors, t.vectors_b))
@@ -88,6 +97,9 @@ def _compare(axes: np.ndarray, least: float):
                 found = links > 0
                 yield pd.DataFrame({"id": ids[found], "links": links[found], "root": ids[labels[found]]})
 
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return condensed(compare(batches), _one_row_each)
+
     return run
 
 
@@ -100,7 +112,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> D
     component, link with nothing.  A shorter vector counts as continued with
     zeros.  Equal vectors are compared once, as one.  Each pair of tiles is
     compared, so the work grows with the square of the distinct vectors, while
-    what leaves a pair of tiles grows with its vectors, not with its links.
+    what leaves a task grows with its vectors, not with their links.
     Rows without a vec_id are left out.
     """
     rows = vectors.where("vec_id is not null").select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
@@ -131,10 +143,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> D
         "tiles",
     )
     others = tiles.select(*(F.col(c).alias(f"{c}_b") for c in tiles.columns))
-    pairs = tiles.withColumn("tile_b", F.explode(F.sequence("tile", F.lit(n_tiles - 1)))).join(others, "tile_b")
-    found = stored(
-        pairs.repartition("tile", "tile_b").mapInPandas(_compare(axes, least), "id long, links long, root long"), "similar"
-    )
+    pairs = every_pair(tiles, others).where("tile <= tile_b")
+    found = stored(pairs.mapInPandas(_compare(axes, least), "id long, links long, root long"), "similar")
     components = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     classes = (
         distinct.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
