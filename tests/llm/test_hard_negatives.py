@@ -4,6 +4,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from vitalake.llm import hard_negatives
 from vitalake.llm.hard_negatives import best_rows, mine_hard_negatives
 
 SCHEMA = "vec_id long, embedding array<float>, label int, `group` string, rank int"
@@ -60,3 +61,10 @@ def test_nothing_to_mine(spark):
     alone = spark.createDataFrame([(1, [1.0], 1, "g", 1), (2, [1.0], 2, "g", 1)], SCHEMA)
     assert mine_hard_negatives(alone, F.col("vec_id") % 10 == 0).count() == 0
     assert mine_hard_negatives(alone, F.lit(True)).count() == 0
+
+
+def test_blocks_are_not_sent_through_the_driver(spark, plans_of_stored):
+    plans = plans_of_stored(hard_negatives)
+    rows = [(i, [1.0, float(i)], i % 2, "g", 1) for i in range(50)]
+    assert mine_hard_negatives(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 10 == 0, block=10).count()
+    assert "CartesianProduct" in plans["positives"] and "Broadcast" not in plans["positives"]

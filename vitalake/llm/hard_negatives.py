@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalake.llm.common import stored
+from vitalake.llm.common import condensed, every_pair, stored
 
 SCALE = 256  # components become floor(SCALE * x)
 POSITIVES = 5
@@ -84,8 +84,18 @@ def _unpacked(row, name: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ids, labels, np.frombuffer(getattr(row, f"{name}_vectors"), "int64").reshape(len(ids), -1)
 
 
+def _best_of_task(keys: list[str], entry: str, score: str, count: int):
+    """Keep the best ``count`` rows of each key that a task has found in all its blocks."""
+
+    def best(found: pd.DataFrame) -> pd.DataFrame:
+        order = [True] * len(keys) + [False, True]
+        return found.sort_values([*keys, score, entry], ascending=order).groupby(keys).head(count)
+
+    return best
+
+
 def _positives(count: int):
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scan(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in (r for b in batches for r in b.itertuples()):
             (anchors, labels, vectors), (ids, others, rows) = _unpacked(row, "anchor"), _unpacked(row, "row")
             columns = np.ascontiguousarray(rows.T)
@@ -97,11 +107,14 @@ def _positives(count: int):
             if found:
                 yield pd.DataFrame(found, columns=["anchor_id", "positive_id", "positive_score"])
 
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return condensed(scan(batches), _best_of_task(["anchor_id"], "positive_id", "positive_score", count))
+
     return run
 
 
 def _negatives(count: int, least_share: int):
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scan(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in (r for b in batches for r in b.itertuples()):
             (anchors, labels, vectors), (ids, others, rows) = _unpacked(row, "anchor"), _unpacked(row, "row")
             columns = np.ascontiguousarray(rows.T)
@@ -117,11 +130,15 @@ def _negatives(count: int, least_share: int):
             if found:
                 yield pd.DataFrame(found, columns=["anchor_id", "positive_score", "negative_id", "negative_score"])
 
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = _best_of_task(["anchor_id", "positive_score"], "negative_id", "negative_score", count)
+        return condensed(scan(batches), best)
+
     return run
 
 
 def _top(found: DataFrame, keys: list[str], entry: str, score: str, count: int) -> DataFrame:
-    """The best ``count`` rows of each key, numbered from 1 in ``rank``; blocks have sent no more than that each."""
+    """The best ``count`` rows of each key, numbered from 1 in ``rank``; tasks have sent no more than that each."""
     ordered = F.sort_array(F.collect_list(F.struct((-F.col(score)).alias("less"), F.col(entry).alias("entry"))))
     best = found.groupBy(*keys).agg(F.slice(ordered, 1, count).alias("best"))
     return best.select(*keys, F.posexplode("best").alias("at", "b")).select(
@@ -172,17 +189,7 @@ def mine_hard_negatives(
     blocks = stored(_packed(rows.drop("is_anchor"), part(count, block), "row"), "row-blocks")
     anchors = stored(_packed(rows.where("is_anchor").drop("is_anchor"), part(chosen, anchors_at_once), "anchor"), "anchor-blocks")
 
-    def numbers(of: int, size: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(0, -(-of // size) - 1)).cast("long")))
-
-    sent = blocks.withColumn("anchor_group", numbers(chosen, anchors_at_once))
-
-    def with_anchors(of: DataFrame) -> DataFrame:
-        """Every block of rows beside every block of anchors, each pair under a key of its own."""
-        pair = ["row_group", "anchor_group"]
-        return sent.join(of.withColumn("row_group", numbers(count, block)), pair).repartition(*pair)
-
-    found = with_anchors(anchors).mapInPandas(_positives(positives), "anchor_id long, positive_id long, positive_score long")
+    found = every_pair(blocks, anchors).mapInPandas(_positives(positives), "anchor_id long, positive_id long, positive_score long")
     best = stored(_top(found, ["anchor_id"], "positive_id", "positive_score", positives).drop("rank"), "positives")
     wanted = best.groupBy("anchor_id").agg(F.collect_set("positive_score").alias("scores"))
     scores = (
@@ -192,7 +199,8 @@ def mine_hard_negatives(
         .agg(F.sort_array(F.collect_list(F.struct("at", F.coalesce("scores", F.array().cast("array<long>")).alias("scores")))).alias("w"))
         .select("anchor_group", F.col("w.scores").alias("wanted"))
     )
-    near = with_anchors(anchors.join(scores, "anchor_group")).mapInPandas(
+    wanting = stored(anchors.join(scores, "anchor_group"), "anchor-blocks")
+    near = every_pair(blocks, wanting).mapInPandas(
         _negatives(negatives, least_share), "anchor_id long, positive_score long, negative_id long, negative_score long"
     )
     hard = _top(near, ["anchor_id", "positive_score"], "negative_id", "negative_score", negatives)
