@@ -24,13 +24,13 @@ def tokenizer_dir():
 
 @pytest.fixture
 def plans_of_stored(monkeypatch):
-    """Note the physical plan of every table that a module stores, by the table's name."""
+    """Note the physical plan of the first table that a module stores under each name."""
 
     def watch(module):
         plans, stored = {}, module.stored
 
         def noting(df, name):
-            plans[name] = df._jdf.queryExecution().executedPlan().toString()
+            plans.setdefault(name, df._jdf.queryExecution().executedPlan().toString())
             return stored(df, name)
 
         monkeypatch.setattr(module, "stored", noting)

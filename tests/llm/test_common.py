@@ -1,8 +1,9 @@
 import random
+import time
 
 import pandas as pd
 
-from vitalake.llm.common import connected_components, members_of_keys, with_looked_up
+from vitalake.llm.common import connected_components, members_of_keys, stored, with_looked_up
 
 
 def test_components_of_chains_and_stars(spark):
@@ -33,3 +34,20 @@ def test_lookup_keeps_every_row_once(spark):
     found = {r["id"]: r["name"] for r in with_looked_up(rows, entries, "ref", "id").collect()}
     assert found == {i: "one" if i % 3 == 1 else None for i in range(300)}
     assert with_looked_up(rows, entries, "ref", "id").count() == 300
+
+
+def test_storing_a_table_leaves_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        return {name for name in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in name}
+
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, value = shuffles(), spark.conf.get(setting)
+    numbers = stored(spark.range(1000).repartition(4, "id"), "numbers")
+    assert spark.conf.get(setting) == value
+    until = time.time() + 10
+    while shuffles() - before and time.time() < until:
+        time.sleep(0.2)
+    assert not shuffles() - before
+    assert numbers.count() == 1000
