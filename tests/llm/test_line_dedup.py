@@ -3,6 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from vitalake.llm import common
 from vitalake.llm.line_dedup import (
     LEAST_CHARS,
     comparison_groups,
@@ -160,3 +161,10 @@ def test_rows_without_or_with_repeated_doc_id(make_docs):
     assert rows == sorted([(None, lines[0]), (7, lines[1]), (7, lines[2]), (8, lines[3])], key=lambda r: r[1])
     report = duplicate_line_report(docs).collect()
     assert sorted((r["doc_id"] or 0, r["n_repeated"]) for r in report) == [(0, 0), (0, 1), (7, 0), (7, 0), (7, 1), (8, 0)]
+
+
+def test_lines_are_not_shuffled_together_with_their_groups(make_docs, plans_of_stored):
+    plans = plans_of_stored(common)
+    line = "one line of text that stands in two documents with a small change"
+    assert kept_lines(make_docs([line, line + "s"])).count() == 1
+    assert "posexplode" not in plans["links"]
