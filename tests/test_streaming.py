@@ -1,6 +1,7 @@
 """Streaming jobs over files landed by the test, with a stop and a restart."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -61,6 +62,17 @@ def test_silver_stream_equals_batch_silver(spark, workdir):
     assert out.where(F.col("OBSERVATION").isNull()).count() == 0
 
 
+def test_silver_stream_takes_small_files_together(spark, workdir):
+    src, ck = f"{workdir}/in", f"{workdir}/ck"
+    rows = spark.range(1, 81).selectExpr("id AS row_index", "'A' AS indicator_display", "'2012' AS year_display", "string(id) AS numeric")
+    rows.repartitionByRange(80, "row_index").write.parquet(src)
+    out = run_silver_stream(spark, src, rows.schema, f"{workdir}/silver", ck)
+    assert sorted(r["VALUE"] for r in out.collect()) == list(range(1, 81))
+    assert [name for name in os.listdir(f"{ck}/commits") if name.isdigit()] == ["0"]
+    run_silver_stream(spark, src, rows.schema, f"{workdir}/again", f"{workdir}/ck2", bytes_per_trigger=30_000)
+    assert len([name for name in os.listdir(f"{workdir}/ck2/commits") if name.isdigit()]) > 1
+
+
 def test_daily_counts_keep_the_earliest_copy_within_a_batch(spark, workdir):
     src, table, ck = f"{workdir}/in", f"{workdir}/counts", f"{workdir}/ck"
     later = T0 + dt.timedelta(hours=5)
