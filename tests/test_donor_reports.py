@@ -73,6 +73,24 @@ def test_subtotals_of_the_dashboard(spark):
     assert {tuple(v is None for v in key) for key in cube} == set(product([True, False], repeat=4))
 
 
+def test_subtotals_of_the_dashboard_do_not_repeat_donations_for_each_level(spark):
+    draw = random.Random(3)
+    given = [(i, draw.choice([None, *range(6)]), draw.randrange(4), T0 + draw.randrange(3) * 31 * DAY, draw.choice(["plasma", "platelet"]), draw.random() < 0.2, 400) for i in range(200)]
+    donations = spark.createDataFrame(
+        given, "donation_id long, donor_id long, facility_id int, donated_at timestamp_ntz, donation_type string, deferred boolean, volume_ml int"
+    )
+    sites = [(0, "Kedah", "clinic"), (1, "Kedah", "mobile"), (2, "Perak", "clinic"), (3, "Perak", "mobile")]
+    cube = donor_reports.dashboard_cube_rows(donations, spark.createDataFrame(sites, "facility_id int, state string, facility_type string"))
+    expected = {}
+    for _, donor, site, at, kind, deferred, _ in given:
+        for up in product([True, False], repeat=4):
+            group = tuple(None if u else v for u, v in zip(up, (at.date().replace(day=1), *sites[site][1:], kind)))
+            expected.setdefault(group, set()).update([donor] if donor is not None and not deferred else [])
+    assert {tuple(r)[:4]: r["donors"] for r in cube.collect()} == {group: len(donors) for group, donors in expected.items()}
+    repeated = [line for line in cube._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in line]
+    assert repeated and not any("donor#" in line or "donor_id#" in line for line in repeated)
+
+
 def test_new_newer_and_stale_records_of_a_delivery(spark):
     rows = [(1, 0, 5), (1, 0, 5), (2, 0, 5), (1, 1, 4), (2, 1, 6), (3, 1, 1), (1, 2, 5), (2, 2, 6), (3, 2, 2), (3, 2, 0)]
     feed = spark.createDataFrame([(c, (T0 + d * DAY).date(), T0 + at * DAY) for c, d, at in rows], "customer_id long, delivery_date date, extracted_at timestamp_ntz")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake.functions import blood_group_norm, rhesus_norm
@@ -64,30 +64,51 @@ def donor_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return donor_as_of_rows(donations, read_table(spark, tables_dir, "donor_changes"))
 
 
+def _cube_group(cell: Column, level: int) -> Column:
+    """The group that a combination of dimensions falls in at a level, whose bits name the summed-up dimensions as ``grouping_id`` does."""
+    last = len(CUBE_DIMENSIONS) - 1
+    kept = [F.when(F.lit(not level >> (last - i) & 1), cell[name]).alias(name) for i, name in enumerate(CUBE_DIMENSIONS)]
+    return F.struct(F.lit(level).cast("long").alias("level"), *kept)
+
+
+def _donor_groups(cells: str) -> Column:
+    """Every group of all levels that a donor counts in, once each, from the donor's distinct combinations of dimensions."""
+    levels = range(2 ** len(CUBE_DIMENSIONS))
+    return F.flatten(F.array(*(F.array_distinct(F.transform(cells, lambda cell: _cube_group(cell, level))) for level in levels)))
+
+
 def dashboard_cube_rows(donations: DataFrame, facilities: DataFrame) -> DataFrame:
     """Donations, deferrals, volume and distinct donors for every choice of summed-up dimensions.
 
-    NULL in a dimension means all its values.  Rows are first reduced to one
-    for each donor and combination of dimensions; only those are repeated for
-    the 16 groupings.  ``donors`` counts those who gave blood.
+    NULL in a dimension means all its values.  ``donors`` counts those who
+    gave blood.  Sums are made once for each combination of dimensions and
+    then added up.  Distinct donors can't be added up: each donor's
+    combinations are brought together, and the donor counts once in every
+    group that they fall in, so no task holds all donors of all groups.
     """
     joined = donations.join(facilities.select("facility_id", "state", "facility_type"), "facility_id")
-    gave = ~F.col("deferred")
-    reduced = (
-        joined.withColumn("month", F.trunc(F.to_date("donated_at"), "month"))
-        .groupBy(*CUBE_DIMENSIONS, F.when(gave, F.col("donor_id")).alias("donor"))
+    joined = joined.withColumn("month", F.trunc(F.to_date("donated_at"), "month"))
+    sums = ["donations", "deferrals", "volume_ml"]
+    totals = (
+        joined.groupBy(*CUBE_DIMENSIONS)
         .agg(
             F.count(F.lit(1)).alias("donations"),
             F.count_if("deferred").alias("deferrals"),
-            F.sum(F.when(gave, F.col("volume_ml"))).alias("volume_ml"),
+            F.sum(F.when(~F.col("deferred"), F.col("volume_ml"))).alias("volume_ml"),
         )
+        .cube(*CUBE_DIMENSIONS)
+        .agg(F.grouping_id().alias("level"), *(F.sum(name).alias(name) for name in sums))
     )
-    return reduced.cube(*CUBE_DIMENSIONS).agg(
-        F.sum("donations").alias("donations"),
-        F.sum("deferrals").alias("deferrals"),
-        F.coalesce(F.sum("volume_ml"), F.lit(0).cast("long")).alias("volume_ml"),
-        F.count_distinct("donor").alias("donors"),
+    donors = (
+        joined.where(~F.col("deferred") & F.col("donor_id").isNotNull())
+        .groupBy("donor_id")
+        .agg(F.collect_set(F.struct(*CUBE_DIMENSIONS)).alias("cells"))
+        .select(F.inline(_donor_groups("cells")))
+        .groupBy("level", *CUBE_DIMENSIONS)
+        .agg(F.count(F.lit(1)).alias("donors"))
     )
+    both = totals.unionByName(donors, allowMissingColumns=True).groupBy("level", *CUBE_DIMENSIONS)
+    return both.agg(*(F.coalesce(F.sum(name), F.lit(0).cast("long")).alias(name) for name in [*sums, "donors"])).drop("level")
 
 
 def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
