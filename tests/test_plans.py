@@ -13,6 +13,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _while_reading(df) -> list[str]:
+    """For each scan of a file, the steps that run in its tasks, before rows are shuffled."""
+    return [branch.rpartition("Exchange")[2] for branch in _plan(df).split("FileScan")[:-1]]
+
+
 def _silver(spark, small_tables, workdir):
     lake = Lake.under(workdir)
     feed = spark.read.parquet(os.path.join(small_tables, "indicator_feed.parquet"))
@@ -79,3 +84,8 @@ def test_sorted_reports_are_in_order(spark, small_tables):
     assert len(set(years)) > 1 and years == sorted(years, key=lambda y: (y is not None, y))
     keys = [(r["Immunization_Type"], r["YEAR"]) for r in indicator.gold_sorted(spark, small_tables).collect()]
     assert len(set(keys)) > 3 and keys == sorted(keys, key=lambda k: (k[0], k[1] is not None, k[1]))
+
+
+def test_lines_are_not_collapsed_in_the_tasks_that_read_them(spark, small_tables):
+    (steps,) = _while_reading(indicator.exact_dedup(spark, small_tables))
+    assert "Aggregate" not in steps and "Sort" not in steps

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalake.session import brought_together
+
 
 def collapse_repeats(
     df: DataFrame,
@@ -18,10 +20,10 @@ def collapse_repeats(
     """One row per group of rows equal in ``fields`` (NULL equals NULL).
 
     Adds ``copies`` (group size) and, when ``first_of`` is given, the smallest
-    value of that column in the group.  Grouping aggregates map-side, so a
-    value repeated across a large share of the table costs no single task.
+    value of that column in the group.  Equal rows meet in one task, which
+    holds one row for all of them.
     """
     aggs = [F.count(F.lit(1)).alias(copies_name)]
     if first_of is not None:
         aggs.insert(0, F.min(first_of).alias(first_name))
-    return df.groupBy(*fields).agg(*aggs)
+    return brought_together(df, fields).groupBy(*fields).agg(*aggs)
