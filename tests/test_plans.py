@@ -89,3 +89,10 @@ def test_sorted_reports_are_in_order(spark, small_tables):
 def test_lines_are_not_collapsed_in_the_tasks_that_read_them(spark, small_tables):
     (steps,) = _while_reading(indicator.exact_dedup(spark, small_tables))
     assert "Aggregate" not in steps and "Sort" not in steps
+
+
+def test_revision_log_shuffles_lines_once(spark, small_tables):
+    log = indicator.revision_log(spark, small_tables)
+    (steps,) = _while_reading(log)
+    assert "Aggregate" not in steps and "Sort" not in steps
+    assert _plan(log).count("Exchange") == 1 and "Expand" not in _plan(log)
