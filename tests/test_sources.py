@@ -2,6 +2,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from vitalake.sources import (
@@ -12,6 +13,7 @@ from vitalake.sources import (
     read_partition,
     read_snapshot,
     write_dataset,
+    write_routed,
     write_snapshot,
 )
 from vitalake.sources.readers import MissingDatasetError
@@ -89,3 +91,14 @@ def test_snapshots_touch_only_their_date(spark, workdir):
     assert read_snapshot(spark, ds, d2).count() == 4
     with pytest.raises(MissingDatasetError):
         read_snapshot(spark, ds, dt.date(2024, 1, 3))
+
+
+def test_routed_rows_are_written_without_sorting_them_by_folder(spark, workdir):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    open_files = F.udf(lambda _: TaskContext.get().getLocalProperty(name))
+    rows = spark.range(20).select("id", F.when(F.col("id") % 3 == 0, "valid").otherwise("bad").alias("status"), open_files("id").alias("open"))
+    written = write_routed(rows, f"{workdir}/checked").collect()
+    assert sorted((r["id"], r["dataset"]) for r in written) == [(i, "quarantine" if i % 3 else "clean") for i in range(20)]
+    assert {r["open"] for r in written} == {"2"}  # both folders at once; with fewer, Spark sorts all rows of a task
+    assert spark.conf.get(name) == before

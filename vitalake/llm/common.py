@@ -8,14 +8,14 @@ must be closed into groups.  All three stay distributed, whatever a key's size.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.session import new_workspace, table_path
+from vitalake.session import new_workspace, setting, table_path
 
 # Members of one key that are compared in one go; a larger key is cut into
 # pieces of this many members, and every pair of pieces is compared.
@@ -28,20 +28,13 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-@contextmanager
-def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+def shuffles_freed(spark: SparkSession) -> AbstractContextManager[None]:
     """Let Spark delete the shuffle files of each query when it ends; the session's own setting is put back.
 
     Otherwise they stay until the driver collects garbage, so that the files
     of all steps of a job add up.
     """
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

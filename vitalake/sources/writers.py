@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalake.session import setting
 from vitalake.sources.lake import RUN_COLUMN, SNAPSHOT_COLUMN, as_date, snapshot_path
 
 
@@ -80,11 +81,13 @@ def write_routed(checked: DataFrame, path: str) -> DataFrame:
     """Write rows whose ``status`` is ``valid`` apart from the others; return both as read back.
 
     Valid rows go to the folder ``dataset=clean`` and the rest to
-    ``dataset=quarantine``, in one pass and without a shuffle.
+    ``dataset=quarantine``, in one pass and without a shuffle.  Each task keeps
+    both files open, so it need not sort its rows by folder.
     """
     routed = checked.withColumn("dataset", F.when(F.col("status") == "valid", "clean").otherwise("quarantine"))
     fresh = sibling(path, "_incoming")
-    routed.write.partitionBy("dataset").parquet(fresh)
+    with setting(checked.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "2"):
+        routed.write.partitionBy("dataset").parquet(fresh)
     switch_dataset(checked.sparkSession, fresh, path)
     return routed.sparkSession.read.schema(routed.schema).parquet(path)
 
