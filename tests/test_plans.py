@@ -91,6 +91,12 @@ def test_lines_are_not_collapsed_in_the_tasks_that_read_them(spark, small_tables
     assert "Aggregate" not in steps and "Sort" not in steps
 
 
+def test_file_profile_holds_no_whole_lines_while_reading(spark, small_tables):
+    branches = _while_reading(indicator.file_profile(spark, small_tables))
+    grouped = [step for steps in branches for step in steps.splitlines() if "Aggregate" in step]
+    assert len(branches) == 2 and grouped and not any("indicator_url#" in step for step in grouped)
+
+
 def test_revision_log_shuffles_lines_once(spark, small_tables):
     log = indicator.revision_log(spark, small_tables)
     (steps,) = _while_reading(log)
