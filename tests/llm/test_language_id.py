@@ -1,8 +1,10 @@
 import random
+import sys
+from time import process_time
 
 from pyspark.sql import functions as F
 
-from vitalake.llm.language_id import SuffixAutomaton, learn, predict_language
+from vitalake.llm.language_id import SuffixAutomaton, learn, letter_runs, predict_language
 
 
 def test_phrases_are_longest_matches():
@@ -19,6 +21,16 @@ def test_phrases_are_longest_matches():
         assert SuffixAutomaton(known).phrases(text) == phrases
 
 
+def test_words_are_runs_of_letters_and_found_fast():
+    every = "".join(map(chr, range(sys.maxunicode + 1)))
+    texts = [every, "a".join(every), "", "one two  3rd"]
+    start = process_time()
+    found = [letter_runs(text) for text in texts]
+    between = process_time()
+    assert found == ["".join(c if c.isalpha() else " " for c in text).split() for text in texts]
+    assert between - start < process_time() - between
+
+
 def test_held_out_accuracy(spark, small_tables):
     docs = spark.read.parquet(f"{small_tables}/documents.parquet")
     held_out = F.col("doc_id") % 3 == 1

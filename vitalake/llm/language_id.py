@@ -9,7 +9,6 @@ and reused wherever the word recurs.
 
 from __future__ import annotations
 
-import re
 import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -24,9 +23,13 @@ SAMPLE_DOCS = 60  # labelled documents that teach one language, about
 SAMPLE_CHARS = 40_000  # characters of distinct words kept for one language
 WORDS_HELD = 400_000  # words whose phrase counts a task keeps
 
-# Signs such as fractions count as word characters, but are no letters.
-_NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not (c.isalpha() or c.isdecimal()))
-_WORD = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]+")
+_LETTER = np.fromiter((chr(c).isalpha() for c in range(sys.maxunicode + 1)), "bool", sys.maxunicode + 1)
+
+
+def letter_runs(text: str) -> list[str]:
+    """The words of a text: its longest runs of letters, in order."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    return np.where(_LETTER[codes], codes, np.uint32(ord(" "))).tobytes().decode("utf-32-le").split()
 
 
 class SuffixAutomaton:
@@ -114,7 +117,7 @@ def _predict(samples: tuple):
         counts = np.zeros((0, len(automata)), "int32")
         for batch in batches:
             langs, scores = [], []
-            tallies = [Counter(_WORD.findall((text or "").lower())) for text in batch["text"]]
+            tallies = [Counter(letter_runs((text or "").lower())) for text in batch["text"]]
             if len(places) > WORDS_HELD:
                 places, counts = {}, counts[:0]
             new = {word for tally in tallies for word in tally if word not in places}
