@@ -10,6 +10,7 @@ from vitalake.llm.line_dedup import (
     drop_repeated_lines,
     duplicate_line_report,
     kept_lines,
+    shared_keys_of_lines,
     spots,
     within_edits,
     within_word_edits,
@@ -136,6 +137,19 @@ def test_lines_of_a_frequent_key_all_meet(spark):
         assert met == {(a, b) for b in range(150) for a in range(b)}
 
 
+def test_only_keys_of_several_lines_are_sorted(make_docs):
+    draw = random.Random(7)
+    lines = [" ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(n)) for n in (8, 20, 60) for _ in range(20)]
+    docs = make_docs([*lines, lines[0], lines[5] + "s", "another " + lines[45]])
+    every = {tuple(r) for r in shared_keys_of_lines(docs, held=0).collect()}
+    shared = {tuple(r) for r in shared_keys_of_lines(docs).collect()}
+    members = {}
+    for key, _, member in every:
+        members.setdefault(key, set()).add(member)
+    assert shared == {row for row in every if len(members[row[0]]) > 1}
+    assert len({member for _, _, member in shared}) == 4 and len(every) > 10 * len(shared)
+
+
 def test_long_lines_may_differ_in_more_words(make_docs):
     words = [f"word{i}" for i in range(60)]
     near, far = list(words), list(words)
